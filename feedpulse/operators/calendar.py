@@ -68,3 +68,13 @@ def campaign_days(campaigns: DataFrame, kind: str | None, last_day: F.Column | N
 
 def with_event_date(df: DataFrame, name: str = "date") -> DataFrame:
     return df.withColumn(name, event_date("time"))
+
+
+def last_event_time(*events: DataFrame):
+    """The latest event timestamp over tables (one distributed max), as
+    'yyyy-MM-dd HH:mm:ss' text in the session time zone."""
+    parts = [e.agg(F.max("time").alias("t")) for e in events]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.agg(F.date_format(F.max("t"), "yyyy-MM-dd HH:mm:ss").alias("t")).first()["t"]
