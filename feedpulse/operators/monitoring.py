@@ -210,3 +210,92 @@ def intraday_comparison(feed: DataFrame, messages: DataFrame, as_of,
                  .fillna(0, subset=counts)
                  .select("period", "feed_users", "views", "likes",
                          ratio("likes", "views").alias("ctr"), "senders", "messages"))
+
+
+# ------------------------------------------------ fixed windows ------------
+
+def window_start(time: str | Column = "time", minutes: int = 15) -> Column:
+    """Start of the half-open window of ``minutes`` aligned to the hour."""
+    t = F.col(time) if isinstance(time, str) else time
+    secs = minutes * 60
+    return F.timestamp_seconds(F.floor(F.unix_seconds(t) / secs) * secs)
+
+
+def second_activity(feed: DataFrame, messages: DataFrame, by: Sequence[str] = ("os",)
+                    ) -> DataFrame:
+    """Per (time, ``by``, user_id): views, likes, messages sent with a
+    receiver, and whether the user acted in the feed or sent that second."""
+    by = list(by)
+    f = (feed.groupBy("time", *by, "user_id")
+             .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"),
+                  F.lit(0).cast("bigint").alias("sends"),
+                  F.lit(True).alias("in_feed"), F.lit(False).alias("in_mess")))
+    m = (messages.groupBy("time", *by, "user_id")
+                 .agg(F.lit(0).cast("bigint").alias("views"),
+                      F.lit(0).cast("bigint").alias("likes"),
+                      F.count("receiver_id").alias("sends"),
+                      F.lit(False).alias("in_feed"), F.lit(True).alias("in_mess")))
+    return f.unionByName(m)
+
+
+def merge_activity(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine activity rows of the same keys (for example from several
+    micro-batches) by summing counts and or-ing flags."""
+    return activity.groupBy(*keys).agg(
+        F.sum("views").cast("bigint").alias("views"), F.sum("likes").cast("bigint").alias("likes"),
+        F.sum("sends").cast("bigint").alias("sends"),
+        F.bool_or("in_feed").alias("in_feed"), F.bool_or("in_mess").alias("in_mess"))
+
+
+def second_metrics(activity: DataFrame, by: Sequence[str] = ("os",)) -> DataFrame:
+    """Per (time, ``by``): the six alert metrics from per-user activity."""
+    by = list(by)
+    per_user = merge_activity(activity, ["time", *by, "user_id"])
+    return (per_user.groupBy("time", *by)
+                    .agg(F.count_if("in_feed").alias("dau_feed"),
+                         F.count_if("in_mess").alias("dau_mess"),
+                         F.sum("views").cast("bigint").alias("views"),
+                         F.sum("likes").cast("bigint").alias("likes"),
+                         F.sum("sends").cast("bigint").alias("send_mess"))
+                    .withColumn("ctr", ratio("likes", "views"))
+                    .select("time", *by, *METRICS))
+
+
+def window_alerts(seconds: DataFrame, alpha: float = 1.0, minutes: int = 15,
+                  offset_days: int = 1, by: Sequence[str] = ("os",),
+                  segments: Sequence[str] | None = ("iOS", "Android")) -> DataFrame:
+    """The sigma rule for every fixed window W at once: the per-second
+    values of W form the band and the mean of the window ``offset_days``
+    earlier is tested. One row per alerting (window_start, ``by``, metric)
+    with both means, the deviation and the shown values."""
+    by = list(by)
+    if segments is not None:
+        seconds = seconds.where(F.col(by[-1]).isin(list(segments)))
+    w = window_start("time", minutes)
+    shift = F.expr(f"INTERVAL {offset_days} DAYS")
+    cur = seconds.withColumn("window_start", w).withColumn("period", F.lit("current"))
+    prev = (seconds.withColumn("window_start", w + shift)
+                   .withColumn("period", F.lit("previous")))
+    both = cur.unionByName(prev)
+    keys = ["window_start", *by]
+    stats = window_stats(both.drop("time").withColumn("time", F.lit(0)), keys)
+    alerts = sigma_rule(stats, alpha, "current")
+    totals = window_totals(both, keys)
+    return (alerts.join(totals, [*keys, "metric"], "left")
+                  .select(*keys, "metric", "current_mean", "current_sd", "previous_mean",
+                          "current_value", "previous_value"))
+
+
+def window_activity_metrics(activity: DataFrame, minutes: int = 15) -> DataFrame:
+    """Per (window_start, os) of fixed windows: feed users, senders, views,
+    likes, ctr and messages, from per-user activity rows keyed by window."""
+    per_user = merge_activity(activity, ["window_start", "os", "user_id"])
+    return (per_user.groupBy("window_start", "os")
+                    .agg(F.count_if("in_feed").alias("feed_users"),
+                         F.count_if("in_mess").alias("mess_users"),
+                         F.sum("views").cast("bigint").alias("views"),
+                         F.sum("likes").cast("bigint").alias("likes"),
+                         F.sum("sends").cast("bigint").alias("messages"))
+                    .withColumn("ctr", ratio("likes", "views"))
+                    .select("window_start", "os", "feed_users", "mess_users", "views", "likes",
+                            "ctr", "messages"))
