@@ -120,20 +120,18 @@ def window_totals(wm: DataFrame, by: Sequence[str] = ("os",), places: int = 3) -
         for c in COUNT_METRICS:
             aggs.append(F.sum(F.when(F.col("period") == p, F.col(c))).alias(f"{p}_{c}"))
     tot = wm.groupBy(*by).agg(*aggs)
-    rows = []
+    items = []
     for metric in METRICS:
-        cols = []
+        vals = []
         for p in ("current", "previous"):
             if metric == "ctr":
                 val = ratio(f"{p}_likes", f"{p}_views")
             else:
                 val = F.coalesce(F.col(f"{p}_{metric}"), F.lit(0)).cast("double")
-            cols.append(round_half_even(val, places).alias(f"{p}_value"))
-        rows.append(tot.select(*by, F.lit(metric).alias("metric"), *cols))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+            vals.append(round_half_even(val, places).alias(f"{p}_value"))
+        items.append(F.struct(F.lit(metric).alias("metric"), *vals))
+    # one pass over the totals: each row expands into its six metrics
+    return tot.select(*by, F.explode(F.array(*items)).alias("_m")).select(*by, "_m.*")
 
 
 def metric_alerts(wm: DataFrame, alpha: float = 1.0, by: Sequence[str] = ("os",),

@@ -133,9 +133,14 @@ def aa_samples(units: DataFrame, groups: Sequence[int], n: int, iterations: int,
     cols = ["iteration", "exp_group", "user_id", "ctr", "_u"]
     pool = (cand.select(*cols).join(F.broadcast(short), ["iteration", "exp_group"], "left_anti")
                 .unionByName(fallback.select(*cols)))
+    # a group no larger than n is taken whole in every iteration: no ranking
+    whole = thr.where(F.col("_size") <= n).select("exp_group")
+    taken = pool.join(F.broadcast(whole), "exp_group", "left_semi")
+    ranked = pool.join(F.broadcast(whole), "exp_group", "left_anti")
     rn = F.row_number().over(Window.partitionBy("iteration", "exp_group")
                              .orderBy("_u", "user_id"))
-    return pool.withColumn("_rn", rn).where(F.col("_rn") <= n).drop("_rn", "_u")
+    picked = ranked.withColumn("_rn", rn).where(F.col("_rn") <= n).drop("_rn")
+    return taken.unionByName(picked).drop("_u")
 
 
 def aa_pvalues(units: DataFrame, group_a: int, group_b: int, n: int = 500,

@@ -33,9 +33,13 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_date") -> None:
     """Write ``df`` into the table at ``path``, replacing only the partitions
-    it contains. Rows are clustered by partition first so each day lands in
-    few files."""
-    (df.repartition(partition_by)
+    it contains.
+
+    A rebalance on the partition column clusters each day into few files,
+    and adaptive execution splits any day too large for one task, so a
+    heavy day is written by several tasks instead of one.
+    """
+    (df.hint("rebalance", partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by)

@@ -237,7 +237,8 @@ def alert_stream(events: DataFrame, state: str, alerts: str, checkpoint: str,
         needed = touched.unionByName(touched.select(F.date_sub("day", 1).alias("day"))).distinct()
         st = read_state(spark, seconds_state, _SECOND_STATE).join(
             F.broadcast(needed), "day", "left_semi")
-        secs = mon.second_metrics(st.drop("batch_id", "day"))
+        # the per-second metrics feed both the band and the shown totals
+        secs = mon.second_metrics(st.drop("batch_id", "day")).persist()
         out = mon.window_alerts(secs, alpha, minutes)
         end = F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
         closed = out.where(end <= F.lit(now)).withColumn("window_day", F.to_date("window_start"))
@@ -250,6 +251,7 @@ def alert_stream(events: DataFrame, state: str, alerts: str, checkpoint: str,
             F.col("day").alias("window_day"))
         rows = closed.select(*[f.name for f in ALERT_SCHEMA.fields]).unionByName(markers)
         overwrite_partitions(rows, alerts, "window_day")
+        secs.unpersist()
 
     w = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(w, available_now)
