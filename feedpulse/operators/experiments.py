@@ -111,19 +111,26 @@ def ctr_distribution(units: DataFrame, decimals: int = 2) -> DataFrame:
                   .select("ctr", "users", (F.col("users") / F.col("_n")).alias("p")))
 
 
-def histogram(units: DataFrame, value: str, bins: int = 50, by: Sequence[str] = ("exp_group",)
-              ) -> DataFrame:
-    """Equal-width bins over the pooled range of ``value``.
+def histogram(units: DataFrame, value: str, bins: int = 50, by: Sequence[str] = ("exp_group",),
+              lo: float | None = None, hi: float | None = None) -> DataFrame:
+    """Equal-width bins over the pooled range of ``value`` (or the fixed
+    range ``lo``..``hi``).
 
     Bin b holds [lo + (b-1)w, lo + b w); the maximum goes into the last bin
     and a constant column puts everything into bin 1. One row per (by, bin)
     with users.
     """
+    by = list(by)
     v = units.where(F.col(value).isNotNull())
     rng = v.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    if lo is not None:
+        rng = rng.withColumn("_lo", F.lit(float(lo)))
+    if hi is not None:
+        rng = rng.withColumn("_hi", F.lit(float(hi)))
     w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     raw = F.floor((F.col(value) - F.col("_lo")) / w) + 1
-    b = F.when(w == 0, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
+    b = (F.when(w == 0, F.lit(1))
+          .otherwise(F.greatest(F.lit(1), F.least(raw, F.lit(bins)))).cast("int"))
     binned = v.crossJoin(F.broadcast(rng)).withColumn("bin", b)  # rng is one row
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("users"),
                                             F.first("_lo").alias("_lo"),

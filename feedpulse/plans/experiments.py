@@ -259,6 +259,32 @@ def aa_test_welch(spark: SparkSession, folder: str, n: int = 500, iterations: in
     return rs.aa_summary(p, n)
 
 
+def aa_pvalues(spark: SparkSession, folder: str, n: int = 500, iterations: int = 10000,
+               seed: int = SEED) -> DataFrame:
+    """The rank-test p-value of every A/A iteration, with the sizes of both
+    samples."""
+    return _aa(spark, folder, "mann_whitney", n, iterations, seed).select(
+        "iteration", "n_control", "n_treatment", "p_value")
+
+
+def aa_pvalue_histogram(spark: SparkSession, folder: str, n: int = 500,
+                        iterations: int = 10000, seed: int = SEED, bins: int = 20) -> DataFrame:
+    """Histogram of the A/A p-values over [0, 1]; flat when the split is fair."""
+    p = _aa(spark, folder, "mann_whitney", n, iterations, seed)
+    return (ops.histogram(p, "p_value", bins, by=(), lo=0.0, hi=1.0)
+            .withColumnRenamed("users", "iterations"))
+
+
+def bootstrap_histogram(spark: SparkSession, folder: str, start=AB_START, end=AB_END,
+                        control=CONTROL, treatment=TREATMENT, replicates: int = 2000,
+                        seed: int = SEED, bins: int = 50) -> DataFrame:
+    """Histogram of the bootstrap CTR differences (control minus treatment)."""
+    units = _units(spark, folder, start, end, (control, treatment))
+    boot = rs.poisson_bootstrap(units, control, treatment, replicates, seed)
+    return (ops.histogram(boot, "diff", bins, by=())
+            .withColumnRenamed("users", "replicates"))
+
+
 def experiment_power(spark: SparkSession, folder: str, iterations: int = 20000,
                      threshold: int = 50, seed: int = SEED) -> DataFrame:
     """Simulated power at half the week's users per arm."""

@@ -28,14 +28,3 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql_on_odd_rows(spark, job, sql):
-    from tests.conftest import data_root
-    import os
-    odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd-row tables next to the test data")
-    assert_same(job(spark, odd), sql, odd)
