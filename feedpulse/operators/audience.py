@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_text, event_date, in_days
 from feedpulse.operators.calendar import calendar, day_span
+from feedpulse.operators.common import with_row
 
 
 def active_user_days(feed: DataFrame, messages: DataFrame, start=None, end=None) -> DataFrame:
@@ -123,7 +124,7 @@ def retention(feed: DataFrame, messages: DataFrame, max_n: int = 30) -> DataFram
                   .agg(F.count(F.lit(1)).alias("retained")))
     sizes = first.groupBy("cohort_date", "source").agg(F.count(F.lit(1)).alias("cohort_users"))
     last = day_span(feed, messages).select("last_day")
-    grid = (sizes.crossJoin(F.broadcast(last))
+    grid = (with_row(sizes, last)
                  .select("*", F.explode(F.sequence(F.lit(0), F.lit(max_n))).alias("n"))
                  .where(F.date_add("cohort_date", F.col("n")) <= F.col("last_day"))
                  .drop("last_day"))
@@ -141,13 +142,13 @@ def campaign_cohort_retention(feed: DataFrame, messages: DataFrame, campaigns: D
     'organic' ('organic'), for n = 0..``max_n``."""
     span = day_span(feed, messages)
     camp = (campaigns.where(F.col("campaign_id") == F.lit(campaign_id))
-                     .crossJoin(F.broadcast(span))
+                     .transform(lambda c: with_row(c, span))
                      .select("start_date",
                              F.coalesce("end_date", "last_day").alias("end_date"), "last_day"))
     first = first_activity(feed, messages)
     grp = (F.when(F.col("source") == "ads", "campaign")
             .when(F.col("source") == "organic", "organic"))
-    members = (first.crossJoin(F.broadcast(camp))
+    members = (with_row(first, camp)
                     .where(F.col("cohort_date").between(F.col("start_date"), F.col("end_date")))
                     .withColumn("grp", grp).where(F.col("grp").isNotNull())
                     .select("user_id", "grp", "cohort_date", "last_day"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import event_date
 
 
 def day_span(*events: DataFrame) -> DataFrame:
@@ -66,10 +65,6 @@ def campaign_days(campaigns: DataFrame, kind: str | None, last_day: F.Column | N
                     .alias("date"))
 
 
-def with_event_date(df: DataFrame, name: str = "date") -> DataFrame:
-    return df.withColumn(name, event_date("time"))
-
-
 def last_event_time(*events: DataFrame):
     """The latest event timestamp over tables (one distributed max), as
     'yyyy-MM-dd HH:mm:ss' text in the session time zone."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import (
@@ -20,6 +20,7 @@ from feedpulse.functions.columns import (
     legacy_bucket,
     ratio,
 )
+from feedpulse.operators.common import with_row
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
 
 
@@ -71,7 +72,7 @@ def linearize(units: DataFrame, control: int, by: Sequence[str] = ()) -> DataFra
     if by:
         joined = units.join(F.broadcast(g), list(by), "left")
     else:
-        joined = units.crossJoin(F.broadcast(g))  # g is one row
+        joined = with_row(units, g)
     return (joined.withColumn("linearized", F.col("likes") - F.col("_g") * F.col("views"))
                   .drop("_g"))
 
@@ -97,7 +98,7 @@ def views_distribution(units: DataFrame) -> DataFrame:
     """``(views, users, p)`` over users; p sums to 1."""
     counts = units.groupBy("views").agg(F.count(F.lit(1)).alias("users"))
     total = units.agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))  # total is one row
+    return (with_row(counts, total)
                   .select("views", "users", (F.col("users") / F.col("_n")).alias("p")))
 
 
@@ -107,7 +108,7 @@ def ctr_distribution(units: DataFrame, decimals: int = 2) -> DataFrame:
                      .select(floor_to("ctr", decimals).alias("ctr")))
     counts = with_ctr.groupBy("ctr").agg(F.count(F.lit(1)).alias("users"))
     total = with_ctr.agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))  # total is one row
+    return (with_row(counts, total)
                   .select("ctr", "users", (F.col("users") / F.col("_n")).alias("p")))
 
 
@@ -131,7 +132,7 @@ def histogram(units: DataFrame, value: str, bins: int = 50, by: Sequence[str] =
     raw = F.floor((F.col(value) - F.col("_lo")) / w) + 1
     b = (F.when(w == 0, F.lit(1))
           .otherwise(F.greatest(F.lit(1), F.least(raw, F.lit(bins)))).cast("int"))
-    binned = v.crossJoin(F.broadcast(rng)).withColumn("bin", b)  # rng is one row
+    binned = with_row(v, rng).withColumn("bin", b)
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("users"),
                                             F.first("_lo").alias("_lo"),
                                             F.first("_hi").alias("_hi"))
@@ -161,7 +162,7 @@ def ab_tests(units: DataFrame, control: int, treatment: int, buckets: int = 50,
             F.avg(F.when(F.col("exp_group") == control, F.col(value))).alias("mean_control"),
             F.avg(F.when(F.col("exp_group") == treatment, F.col(value))).alias("mean_treatment"))
         mw = mann_whitney(df, value, "exp_group", control, treatment, by)
-        joined = mw.crossJoin(means) if not by else mw.join(means, by, "left")
+        joined = with_row(mw, means) if not by else mw.join(means, by, "left")
         return joined.select(*by, F.lit(name).alias("test"), "n_control", "n_treatment",
                              "mean_control", "mean_treatment", F.col("u1").alias("statistic"),
                              F.lit(None).cast("double").alias("df"), "p_value")
@@ -245,7 +246,3 @@ def experiment_summary(feed: DataFrame, experiments: DataFrame,
                    "mean_control", "mean_treatment", F.col("u1").alias("statistic"),
                    F.when(~small, F.col("p_value")).alias("p_value"))
     return w.unionByName(mw)
-
-
-def sample_rank_window(keys: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy("_u", "user_id")

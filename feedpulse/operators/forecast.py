@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.operators import forecast_models as fm
+from feedpulse.operators.common import with_row
 
 MIN_NONZERO_DAYS = 14
 
@@ -56,7 +57,7 @@ def forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = 28, sea
         bounds = bounds.withColumn("_first", F.lit(str(first)).cast("date"))
     if last is not None:
         bounds = bounds.withColumn("_last", F.lit(str(last)).cast("date"))
-    s = s.crossJoin(F.broadcast(bounds))  # bounds is one row
+    s = with_row(s, bounds)
     schema = T.StructType(_key_fields(series, keys) + [
         T.StructField("date", T.DateType()), T.StructField("prediction", T.DoubleType()),
         T.StructField("lower", T.DoubleType()), T.StructField("upper", T.DoubleType()),
@@ -114,7 +115,7 @@ def backtest(series: DataFrame, model: str = "plain", regressor: str | None = No
     cols = ["date", "y"] + ([regressor] if regressor else [])
     s = series.select(*cols)
     info = s.agg(F.min("date").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    s = s.crossJoin(F.broadcast(info)).withColumn("_i", F.datediff("date", "_first"))  # one row
+    s = with_row(s, info).withColumn("_i", F.datediff("date", "_first"))
     n_folds = F.floor((F.col("_n") - min_train - horizon) / step) + 1
     f_min = F.greatest(F.lit(0), F.floor((F.col("_i") - min_train - horizon) / step) + 1)
     rows = s.select("*", F.explode(F.when(f_min <= n_folds - 1, F.sequence(
@@ -169,7 +170,7 @@ def scores(bt: DataFrame, series: DataFrame) -> DataFrame:
         (F.sum(F.abs(e)) / F.sum(F.abs(a))).alias("wmape"),
         F.avg(F.when(a != 0, F.abs(e / a))).alias("mape"),
         F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"))
-    return (agg.crossJoin(F.broadcast(scale))  # scale is one row
+    return (with_row(agg, scale)
                .select("model", "smape", "wmape", "mape", "mse", "mae",
                        F.sqrt(F.col("mse") / F.col("_scale")).alias("rmsse")))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import event_date, in_days, is_like, is_view, ratio
 from feedpulse.operators.calendar import calendar, campaign_days, day_span
+from feedpulse.operators.common import with_row
 
 
 def daily_feed_kpis(feed: DataFrame, start=None, end=None,
@@ -87,33 +88,26 @@ def dau_by_source(events: DataFrame, start=None, end=None,
 
 
 def daily_active_users(feed: DataFrame, campaigns: DataFrame | None = None,
-                       campaign_kind: str = "flashmob", end=None,
-                       by: Sequence[str] = ()) -> DataFrame:
-    """Calendar-filled daily distinct feed users, with an optional 0/1 column
-    (named after the campaign kind) for days inside a campaign of that kind."""
+                       campaign_kind: str = "flashmob", end=None) -> DataFrame:
+    """Calendar-filled daily distinct feed users, sorted by date, with an
+    optional 0/1 column (named after the campaign kind) for days inside a
+    campaign of that kind."""
     span = day_span(feed)
     if end is not None:
         span = span.select("first_day", F.lit(str(end)).cast("date").alias("last_day"))
-    days = calendar(span)
     daily = (feed.where(in_days(None, end))
-                 .groupBy(event_date().alias("date"), *by)
+                 .groupBy(event_date().alias("date"))
                  .agg(F.count_distinct("user_id").alias("users")))
-    if by:
-        keys = daily.select(*by).distinct()
-        grid = days.crossJoin(keys)
-        out = grid.join(daily, ["date", *by], "left")
-    else:
-        out = days.join(daily, "date", "left")
-    out = out.fillna(0, subset=["users"])
+    out = calendar(span).join(daily, "date", "left").fillna(0, subset=["users"])
     if campaigns is not None:
         # campaigns x the one-row span: every campaign learns the last day
-        with_last = campaigns.crossJoin(F.broadcast(span.select("last_day")))
+        with_last = with_row(campaigns, span.select("last_day"))
         marks = (campaign_days(with_last, campaign_kind, last_day=F.col("last_day"))
                  .select("date").distinct().withColumn("_in", F.lit(1)))
         out = (out.join(marks, "date", "left")
                   .withColumn(campaign_kind, F.coalesce(F.col("_in"), F.lit(0)).cast("int"))
                   .drop("_in"))
-    return out.orderBy(*by, "date") if not by else out
+    return out.orderBy("date")
 
 
 def daily_active_posts(feed: DataFrame, end=None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from feedpulse.functions.columns import hash_uniform, poisson1
 from feedpulse.functions.stats import welch_columns, welch_p
+from feedpulse.operators.common import with_row
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
 
 
@@ -66,7 +67,7 @@ def bootstrap_interval(boot: DataFrame, units: DataFrame, control: int, treatmen
         (F.sum(F.when(is_c, F.col("likes"))) / F.sum(F.when(is_c, F.col("views")))
          - F.sum(F.when(is_t, F.col("likes"))) / F.sum(F.when(is_t, F.col("views"))))
         .alias("point"))
-    return p.crossJoin(b).select(  # two one-row frames
+    return with_row(p, b).select(
         "point", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"),
         "share_positive")
 

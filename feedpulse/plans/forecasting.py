@@ -9,6 +9,7 @@ from feedpulse.functions.columns import event_date
 from feedpulse.operators import forecast as fc
 from feedpulse.operators import metrics
 from feedpulse.operators.calendar import calendar, day_span
+from feedpulse.operators.common import with_row
 from feedpulse.sources.tables import load_tables
 
 HORIZON = 28
@@ -79,7 +80,7 @@ def dau_forecast_study(spark: SparkSession, folder: str) -> DataFrame:
     campaign model finds on the full history."""
     comp = forecast_model_comparison(spark, folder)
     coef = dau_forecast_with_campaign(spark, folder).agg(F.first("coef").alias("campaign_coef"))
-    return comp.crossJoin(coef)  # coef is one row
+    return with_row(comp, coef)
 
 
 def multi_segment_forecast(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:

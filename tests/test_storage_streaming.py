@@ -53,7 +53,10 @@ def test_cube_backfill_resumes_without_duplicates(spark, sf001):
     t = load_tables(spark, sf001)
     base = tempfile.mkdtemp(prefix="cube-")
     target, progress = os.path.join(base, "cube"), os.path.join(base, "_progress")
-    build = lambda a, b: cube_ops.dimension_cube(t.feed, t.messages, a, b)
+
+    def build(a, b):
+        return cube_ops.dimension_cube(t.feed, t.messages, a, b)
+
     first, last = dt.date(2024, 4, 1), dt.date(2024, 4, 20)
     # a run that stops after two chunks, then a restart
     part = cube_table.backfill(spark, build, target, progress, first, last, 5, stop_after_chunks=2)
