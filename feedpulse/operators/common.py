@@ -14,3 +14,18 @@ def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     map-side projection of a constant, not a pairing of two tables.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def spread_groups(df: DataFrame, keys, groups: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` by the group keys of a grouped Python step into
+    enough tasks for the groups to run in parallel.
+
+    The inputs of such steps are small (a row per iteration, day or fold), so
+    adaptive execution would merge them into one task and run every group in
+    sequence; an explicit partition count keeps them apart. ``groups`` caps
+    the count when the number of groups is known.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism * 2
+    if groups is not None:
+        n = max(1, min(n, groups))
+    return df.repartition(n, *[F.col(k) if isinstance(k, str) else k for k in keys])

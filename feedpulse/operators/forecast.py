@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.operators import forecast_models as fm
-from feedpulse.operators.common import with_row
+from feedpulse.operators.common import spread_groups, with_row
 
 MIN_NONZERO_DAYS = 14
 
@@ -93,7 +93,7 @@ def forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = 28, sea
         # a single series: one group
         s = s.withColumn("_all", F.lit(1))
         return s.groupBy("_all").applyInPandas(lambda p: run(p.drop(columns=["_all"])), schema)
-    return s.groupBy(*keys).applyInPandas(run, schema)
+    return spread_groups(s, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def folds(n_days: int, min_train: int, step: int, horizon: int) -> int:
@@ -143,7 +143,7 @@ def backtest(series: DataFrame, model: str = "plain", regressor: str | None = No
         return pd.DataFrame({"model": model, "fold": fold, "date": test["date"].to_numpy(),
                              "train_end": train["date"].iloc[-1], "predicted": pred})
 
-    return rows.groupBy("fold").applyInPandas(run, schema)
+    return spread_groups(rows, ["fold"]).groupBy("fold").applyInPandas(run, schema)
 
 
 def with_actuals(bt: DataFrame, series: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def causal_impact(series: DataFrame, pre_start, pre_end, post_start, post_end,
             out.insert(i, k, v)
         return out
 
-    fitted = tagged.groupBy(*keys).applyInPandas(run, schema)
+    fitted = spread_groups(tagged, keys).groupBy(*keys).applyInPandas(run, schema)
     joined = fitted.join(post.select(*keys, "date", F.col("y").cast("double").alias("actual")),
                          [*keys, "date"], "left")
     eff = F.col("actual") - F.col("predicted")
@@ -276,4 +276,4 @@ def _forecast_skip_missing(hist: DataFrame, keys, horizon, season, damping) -> D
             out.insert(i, k, v)
         return out
 
-    return hist.groupBy(*keys).applyInPandas(run, schema)
+    return spread_groups(hist, keys).groupBy(*keys).applyInPandas(run, schema)

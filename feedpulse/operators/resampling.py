@@ -10,7 +10,7 @@ the same numbers.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from feedpulse.functions.columns import hash_uniform, poisson1
 from feedpulse.functions.stats import welch_columns, welch_p
-from feedpulse.operators.common import with_row
+from feedpulse.operators.common import spread_groups, with_row
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
 
 
@@ -199,6 +199,11 @@ def _collect_distribution(dist: DataFrame, value: str) -> tuple[np.ndarray, np.n
     return vals, p / p.sum()
 
 
+# Iterations simulated together; each block has its own generator, so the
+# result depends on the seed and the block, never on how work is split.
+SIM_BLOCK = 256
+
+
 def _simulator(views: tuple, ctrs: tuple, scenarios: dict, seed: int):
     vv, vp = views
     cv, cp = ctrs
@@ -209,33 +214,36 @@ def _simulator(views: tuple, ctrs: tuple, scenarios: dict, seed: int):
         idx = np.searchsorted(cdf, rng.random(shape), side="right")
         return vals[np.minimum(idx, len(vals) - 1)]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for sc, it in zip(batch["scenario"].to_numpy(), batch["iteration"].to_numpy()):
-                n, threshold, effect = scenarios[int(sc)]
-                rng = np.random.default_rng([seed, int(sc), int(it)])
-                stats = []
-                for arm in (0, 1):
-                    v = draw(rng, vcdf, vv, n)
-                    c = np.clip(draw(rng, ccdf, cv, n), 0.0, 1.0)
-                    if arm == 1 and effect:
-                        extra = (1 + rng.binomial(1, 0.5, n)) * rng.binomial(1, 0.9, n)
-                        v = v + (v >= threshold) * extra
-                    likes = rng.binomial(v.astype(np.int64), c)
-                    stats.append((n, float(likes.mean()), float(likes.var(ddof=1))
-                                  if n > 1 else float("nan")))
-                out.append((int(sc), int(it), stats[0][0], stats[0][1], stats[0][2],
-                            stats[1][0], stats[1][1], stats[1][2]))
-            yield pd.DataFrame(out, columns=[f.name for f in SIM_SCHEMA.fields])
+    def moments(x: np.ndarray):
+        n = x.shape[1]
+        var = x.var(axis=1, ddof=1) if n > 1 else np.full(x.shape[0], np.nan)
+        return np.full(x.shape[0], n, dtype=np.int64), x.mean(axis=1), var
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        sc, blk = int(block["scenario"].iloc[0]), int(block["block"].iloc[0])
+        its = np.sort(block["iteration"].to_numpy())
+        n, threshold, effect = scenarios[sc]
+        rng = np.random.default_rng([seed, sc, blk])
+        k = len(its)
+        arms = []
+        for arm in (0, 1):
+            v = draw(rng, vcdf, vv, (k, n))
+            c = np.clip(draw(rng, ccdf, cv, (k, n)), 0.0, 1.0)
+            if arm == 1 and effect:
+                extra = (1 + rng.binomial(1, 0.5, (k, n))) * rng.binomial(1, 0.9, (k, n))
+                v = v + (v >= threshold) * extra
+            arms.append(moments(rng.binomial(v.astype(np.int64), c).astype(float)))
+        (n0, m0, v0), (n1, m1, v1) = arms
+        return pd.DataFrame({"scenario": sc, "iteration": its.astype(np.int32),
+                             "n_control": n0, "mean_control": m0, "_var_control": v0,
+                             "n_treatment": n1, "mean_treatment": m1, "_var_treatment": v1})
 
     return run
 
 
 def power_simulation(units: DataFrame, sizes: Sequence[int], thresholds: Sequence[int],
                      iterations: int = 20000, seed: int = 0, alpha: float = 0.05,
-                     effect: bool = True, ctr_decimals: int = 2,
-                     partitions: int | None = None) -> DataFrame:
+                     effect: bool = True, ctr_decimals: int = 2) -> DataFrame:
     """Power of the planned experiment for each (n, threshold) by simulation.
 
     Per iteration and arm, n view counts and n CTRs are drawn independently
@@ -246,9 +254,9 @@ def power_simulation(units: DataFrame, sizes: Sequence[int], thresholds: Sequenc
     p < ``alpha``.
 
     The two distributions are aggregates with a proven size bound and go to
-    every task; the iterations are rows of a Spark frame spread over
-    ``partitions`` tasks, each simulating its iterations with NumPy and
-    emitting only per-arm moments, from which the JVM computes the tests.
+    every task; the iterations are rows of a Spark frame grouped into blocks
+    of ``SIM_BLOCK``, each block simulated as NumPy matrices in one task and
+    reduced to per-arm moments, from which the JVM computes the tests.
     """
     from feedpulse.functions.columns import floor_to
     spark = units.sparkSession
@@ -260,11 +268,13 @@ def power_simulation(units: DataFrame, sizes: Sequence[int], thresholds: Sequenc
     ctrs = _collect_distribution(cdist, "ctr")
     grid = [(int(n), int(t)) for n in sizes for t in thresholds]
     scenarios = {i: (n, t, effect) for i, (n, t) in enumerate(grid)}
-    parts = partitions or max(1, spark.sparkContext.defaultParallelism * 2)
     it = (spark.range(len(grid)).select(F.col("id").cast("int").alias("scenario"))
           .select("scenario", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration"))
-          .repartition(parts, "scenario", "iteration"))
-    sim = it.mapInPandas(_simulator(views, ctrs, scenarios, seed), SIM_SCHEMA)
+          .withColumn("block", F.floor((F.col("iteration") - 1) / SIM_BLOCK).cast("int")))
+    n_blocks = len(grid) * (-(-iterations // SIM_BLOCK))
+    sim = (spread_groups(it, ["scenario", "block"], n_blocks)
+           .groupBy("scenario", "block")
+           .applyInPandas(_simulator(views, ctrs, scenarios, seed), SIM_SCHEMA))
     tests = sim.select("scenario", "iteration", "n_control", "n_treatment", "mean_control",
                        "mean_treatment", "_var_control", "_var_treatment", *welch_columns())
     tests = tests.select("scenario", "iteration", welch_p())
