@@ -71,6 +71,44 @@ def in_days(start, end, time: str | Column = "time") -> Column:
     return cond
 
 
+def in_period(df, start, end, time: str = "time"):
+    """Rows of ``df`` on days ``start`` to ``end`` (inclusive; None is open).
+
+    When the table is partitioned by ``event_date`` the same bounds are also
+    put on that column, so whole day folders are pruned before any file is
+    opened; on other tables the time range reaches the Parquet row groups.
+    """
+    cond = in_days(start, end, time)
+    if "event_date" in df.columns:
+        d = F.col("event_date")
+        if start is not None:
+            cond = cond & (d >= F.lit(str(start)).cast("date"))
+        if end is not None:
+            cond = cond & (d <= F.lit(str(end)).cast("date"))
+    return df.where(cond)
+
+
+def on_days(df, days) -> Column:
+    """True for rows on any of ``days``; prunes day folders of a table
+    partitioned by ``event_date`` and row groups by ``time`` otherwise."""
+    cond = None
+    for d in days:
+        c = in_days(d, d)
+        cond = c if cond is None else cond | c
+    if "event_date" in df.columns:
+        cond = cond & F.col("event_date").isin([F.lit(str(d)).cast("date") for d in days])
+    return cond
+
+
+def in_time_range(df, lo: Column, hi: Column, time: str = "time") -> Column:
+    """``lo <= time <= hi``, with the matching day bounds on ``event_date``
+    when the table is partitioned by it."""
+    cond = F.col(time).between(lo, hi)
+    if "event_date" in df.columns:
+        cond = cond & F.col("event_date").between(F.to_date(lo), F.to_date(hi))
+    return cond
+
+
 # Spark chains xxhash64 over its arguments starting from seed 42; hashing this
 # constant first leaves a running seed of 0, so the second argument is hashed
 # exactly as XXH64 with seed 0 hashes its 8 little-endian bytes.

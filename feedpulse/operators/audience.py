@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_text, event_date, in_days
+from feedpulse.functions.columns import as_text, event_date, in_period, on_days
 from feedpulse.operators.calendar import calendar, day_span
 from feedpulse.operators.common import with_row
 
 
 def active_user_days(feed: DataFrame, messages: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct ``(date, user_id)`` with a feed row or a sent message."""
-    f = feed.where(in_days(start, end)).select(event_date().alias("date"), "user_id")
-    m = messages.where(in_days(start, end)).select(event_date().alias("date"), "user_id")
+    f = in_period(feed, start, end).select(event_date().alias("date"), "user_id")
+    m = in_period(messages, start, end).select(event_date().alias("date"), "user_id")
     return f.unionByName(m).distinct()
 
 
@@ -59,7 +59,7 @@ def audience(feed: DataFrame, dimensions: Sequence[str], start=None, end=None) -
     Rows are first reduced to distinct attribute combinations per user, so
     repeated activity does not inflate the expansion into dimensions.
     """
-    base = feed.where(in_days(start, end)).select("user_id", *dimensions).distinct()
+    base = in_period(feed, start, end).select("user_id", *dimensions).distinct()
     pairs = F.explode(F.array(*[
         F.struct(F.lit(d).alias("dimension"), as_text(d).alias("value")) for d in dimensions]))
     long = base.select("user_id", pairs.alias("_p"))
@@ -77,7 +77,7 @@ def anomaly_drilldown(feed: DataFrame, day, baseline=None,
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
     b = baseline or (d - dt.timedelta(days=7))
     b = b if isinstance(b, dt.date) else dt.date.fromisoformat(str(b))
-    rows = feed.where(in_days(d, d) | in_days(b, b))
+    rows = feed.where(on_days(feed, [d, b]))
     period = F.when(event_date() == F.lit(str(d)).cast("date"), "day").otherwise("base")
     base = rows.select(period.alias("_p"), "user_id", *dimensions).distinct()
     pairs = F.explode(F.array(*[
@@ -211,7 +211,7 @@ def approx_views_quantiles(feed: DataFrame, start=None, end=None,
     """Per experiment group: approximate quantiles of views per user (rank
     error at most n / ``accuracy``) and the exact number of users."""
     from feedpulse.functions.columns import is_view
-    units = (feed.where(in_days(start, end))
+    units = (in_period(feed, start, end)
                  .groupBy("exp_group", "user_id")
                  .agg(F.count_if(is_view()).alias("views")))
     q = units.groupBy("exp_group").agg(

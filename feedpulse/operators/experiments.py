@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import (
     floor_to,
-    in_days,
+    in_period,
     is_like,
     is_view,
     legacy_bucket,
@@ -28,7 +28,7 @@ def user_ctr(feed: DataFrame, start=None, end=None, groups: Sequence[int] | None
              extra: Sequence = ()) -> DataFrame:
     """Per (exp_group, user_id) with a feed row in the period and a listed
     group: views, likes and ctr (null at 0 views)."""
-    f = feed.where(in_days(start, end))
+    f = in_period(feed, start, end)
     if groups is not None:
         f = f.where(F.col("exp_group").isin(list(groups)))
     return (f.groupBy("exp_group", "user_id")

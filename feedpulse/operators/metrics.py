@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import event_date, in_days, is_like, is_view, ratio
+from feedpulse.functions.columns import event_date, in_period, is_like, is_view, ratio
 from feedpulse.operators.calendar import calendar, campaign_days, day_span
 from feedpulse.operators.common import with_row
 
@@ -25,7 +25,7 @@ from feedpulse.operators.common import with_row
 def daily_feed_kpis(feed: DataFrame, start=None, end=None,
                     by: Sequence[str] = ()) -> DataFrame:
     """Per day (and ``by`` segment): dau, views, likes and ctr."""
-    return (feed.where(in_days(start, end))
+    return (in_period(feed, start, end)
                 .groupBy(event_date().alias("date"), *by)
                 .agg(F.count_distinct("user_id").alias("dau"),
                      F.count_if(is_view()).alias("views"),
@@ -35,7 +35,7 @@ def daily_feed_kpis(feed: DataFrame, start=None, end=None,
 
 def daily_message_kpis(messages: DataFrame, start=None, end=None) -> DataFrame:
     """Per day with message rows: messages (non-null receiver) and senders."""
-    return (messages.where(in_days(start, end))
+    return (in_period(messages, start, end)
                     .groupBy(event_date().alias("date"))
                     .agg(F.count("receiver_id").alias("messages"),
                          F.count_distinct("user_id").alias("senders")))
@@ -43,9 +43,9 @@ def daily_message_kpis(messages: DataFrame, start=None, end=None) -> DataFrame:
 
 def _activity(feed: DataFrame, messages: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct ``(date, user_id)`` with flags for feed use and sending."""
-    f = feed.where(in_days(start, end)).select(
+    f = in_period(feed, start, end).select(
         event_date().alias("date"), "user_id", F.lit(True).alias("_f"), F.lit(False).alias("_m"))
-    m = messages.where(in_days(start, end)).select(
+    m = in_period(messages, start, end).select(
         event_date().alias("date"), "user_id", F.lit(False).alias("_f"), F.lit(True).alias("_m"))
     return (f.unionByName(m).groupBy("date", "user_id")
              .agg(F.bool_or("_f").alias("in_feed"), F.bool_or("_m").alias("in_mess")))
@@ -79,7 +79,7 @@ def dau_by_source(events: DataFrame, start=None, end=None,
     Users are de-duplicated per (day, source) before counting, so the only
     shuffle is keyed by user and cannot be skewed by a large source.
     """
-    e = events.where(in_days(start, end)).select(
+    e = in_period(events, start, end).select(
         event_date().alias("date"), "source", "user_id")
     per_user = e.select("date", "user_id", "source").distinct()
     aggs = [F.nullif(F.count_if(F.col("source") == F.lit(s)), F.lit(0)).alias(s)
@@ -95,7 +95,7 @@ def daily_active_users(feed: DataFrame, campaigns: DataFrame | None = None,
     span = day_span(feed)
     if end is not None:
         span = span.select("first_day", F.lit(str(end)).cast("date").alias("last_day"))
-    daily = (feed.where(in_days(None, end))
+    daily = (in_period(feed, None, end)
                  .groupBy(event_date().alias("date"))
                  .agg(F.count_distinct("user_id").alias("users")))
     out = calendar(span).join(daily, "date", "left").fillna(0, subset=["users"])
@@ -115,7 +115,7 @@ def daily_active_posts(feed: DataFrame, end=None) -> DataFrame:
     span = day_span(feed)
     if end is not None:
         span = span.select("first_day", F.lit(str(end)).cast("date").alias("last_day"))
-    daily = (feed.where(in_days(None, end))
+    daily = (in_period(feed, None, end)
                  .groupBy(event_date().alias("date"))
                  .agg(F.count_distinct("post_id").alias("posts")))
     return calendar(span).join(daily, "date", "left").fillna(0, subset=["posts"])
@@ -147,7 +147,7 @@ def daily_mean_post_ctr(feed: DataFrame) -> DataFrame:
 
 def user_day_feed(feed: DataFrame, start=None, end=None) -> DataFrame:
     """Views and likes per user and day with any feed row."""
-    return (feed.where(in_days(start, end))
+    return (in_period(feed, start, end)
                 .groupBy(event_date().alias("event_date"), "user_id")
                 .agg(F.count_if(is_view()).alias("views"),
                      F.count_if(is_like()).alias("likes")))
@@ -159,7 +159,7 @@ def message_pairs(messages: DataFrame, start=None, end=None) -> DataFrame:
     Distinct counterparts then become plain counts of pairs, so sent and
     received measures come from one shuffle instead of two distinct counts.
     """
-    return (messages.where(in_days(start, end))
+    return (in_period(messages, start, end)
                     .groupBy(event_date().alias("event_date"), "user_id", "receiver_id")
                     .agg(F.count(F.lit(1)).alias("_rows")))
 
@@ -191,7 +191,7 @@ def user_day_messages_compat(messages: DataFrame, start=None, end=None) -> DataF
     """The legacy per-user message measures: sent side grouped by the sender
     and its attributes, received side by receiver, inner-joined, so only
     users who both sent and received that day appear."""
-    m = messages.where(in_days(start, end)).withColumn("event_date", event_date())
+    m = in_period(messages, start, end).withColumn("event_date", event_date())
     sent = m.groupBy("event_date", "user_id", "os", "gender", "age").agg(
         F.count("receiver_id").alias("messages_sent"),
         F.count_distinct("receiver_id").alias("users_sent"))
@@ -212,7 +212,7 @@ def top_posts(feed: DataFrame, posts: DataFrame, start=None, end=None, k: int =
     posts table.
     """
     from pyspark.sql import Window
-    per_post = (feed.where(in_days(start, end))
+    per_post = (in_period(feed, start, end)
                     .groupBy("post_id")
                     .agg(F.count_if(is_view()).alias("views"),
                          F.count_if(is_like()).alias("likes")))

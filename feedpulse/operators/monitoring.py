@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import is_like, is_view, ratio, round_half_even
+from feedpulse.functions.columns import in_time_range, is_like, is_view, ratio, round_half_even
 
 METRICS = ["dau_feed", "dau_mess", "views", "likes", "ctr", "send_mess"]
 COUNT_METRICS = ["dau_feed", "dau_mess", "views", "likes", "send_mess"]
@@ -53,12 +53,16 @@ def window_metrics(feed: DataFrame, messages: DataFrame, as_of, width: str = "15
     in_prev = t.between(plo, phi)
     period = F.when(in_cur, "current").when(in_prev, "previous")
     keys = [period.alias("period"), "time", *by, "user_id"]
-    f = (feed.where(in_cur | in_prev)
+
+    def rows(df: DataFrame) -> DataFrame:
+        return df.where(in_time_range(df, clo, chi) | in_time_range(df, plo, phi))
+
+    f = (rows(feed)
              .groupBy(*keys)
              .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"),
                   F.lit(0).cast("bigint").alias("send_mess"),
                   F.lit(True).alias("_f"), F.lit(False).alias("_m")))
-    m = (messages.where(in_cur | in_prev)
+    m = (rows(messages)
                  .groupBy(*keys)
                  .agg(F.lit(0).cast("bigint").alias("views"),
                       F.lit(0).cast("bigint").alias("likes"),
@@ -190,16 +194,22 @@ def intraday_comparison(feed: DataFrame, messages: DataFrame, as_of,
         hi = t - _interval(f"{days} days")
         lo = F.date_trunc("day", hi)
         spans.append((name, lo, hi))
-    cond = None
     period = None
     for name, lo, hi in spans:
         c = F.col("time").between(lo, hi)
-        cond = c if cond is None else cond | c
         period = F.when(c, name) if period is None else period.when(c, name)
-    f = (feed.where(cond).groupBy(period.alias("period"))
+
+    def rows(df: DataFrame) -> DataFrame:
+        cond = None
+        for _, lo, hi in spans:
+            c = in_time_range(df, lo, hi)
+            cond = c if cond is None else cond | c
+        return df.where(cond)
+
+    f = (rows(feed).groupBy(period.alias("period"))
              .agg(F.count_distinct("user_id").alias("feed_users"),
                   F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")))
-    m = (messages.where(cond).groupBy(period.alias("period"))
+    m = (rows(messages).groupBy(period.alias("period"))
                  .agg(F.count_distinct("user_id").alias("senders"),
                       F.count("receiver_id").alias("messages")))
     names = feed.sparkSession.createDataFrame([(n,) for n, _ in offsets], "period string")

@@ -133,9 +133,19 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(
-                self.spark, table_path(self.folder, name), SCHEMAS[name], name)
+                self.spark, self._locate(name), SCHEMAS[name], name)
         return self._cache[name]
 
+    def _locate(self, name: str) -> str:
+        """``<name>.parquet`` in the folder, or a day-partitioned ``<name>``
+        folder as the ingestion jobs write it."""
+        from feedpulse.sources.sinks import path_exists
+        path = table_path(self.folder, name)
+        alt = f"{self.folder.rstrip('/')}/{name}"
+        if not path_exists(self.spark, path) and path_exists(self.spark, alt):
+            return alt
+        return path
+
     @property
     def feed(self) -> DataFrame:
         return self.get("feed_actions")

@@ -174,3 +174,23 @@ def test_alert_stream_equals_batch_on_closed_windows(spark, split_small, sf0001)
     for a, b in zip(g, w):
         assert a[:3] == b[:3]
         assert all(x == pytest.approx(y) for x, y in zip(a[3:], b[3:]) if x is not None)
+
+
+def test_jobs_prune_day_partitions_of_ingested_tables(spark, sf001):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    storage.ingest_feed_actions(spark, sf001, out_dir=out)
+    storage.ingest_message_actions(spark, sf001, out_dir=out)
+    from feedpulse.operators import metrics as m
+    from feedpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, read_table
+    feed = read_table(spark, os.path.join(out, "feed_actions"), FEED_ACTIONS)
+    msgs = read_table(spark, os.path.join(out, "message_actions"), MESSAGE_ACTIONS)
+    assert "event_date" in feed.columns
+    df = m.daily_feed_kpis(feed, "2024-04-01", "2024-04-03")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    raw = load_tables(spark, sf001)
+    valid = raw.feed.where(F.col("action").isin("view", "like"))
+    assert _rows(df) == _rows(m.daily_feed_kpis(valid, "2024-04-01", "2024-04-03"))
+    wm = mon.window_metrics(feed, msgs, "2024-04-02 12:00:00")
+    assert "PartitionFilters" in wm._jdf.queryExecution().executedPlan().toString()
+    assert wm.count() > 0
