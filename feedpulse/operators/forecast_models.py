@@ -158,9 +158,16 @@ def _local_level_loglik(y: np.ndarray, q: float):
 
 
 def fit_local_level(y: np.ndarray, grid=None) -> dict:
-    """Fit the local level model; missing values (NaN) are skipped."""
+    """Fit the local level model; missing values (NaN) are skipped.
+
+    The variance ratio q (level variance over noise variance) is searched
+    among small values, a level whose day-to-day sd is at most a tenth of
+    the noise sd: the slowly moving level that impact analysis assumes a
+    priori. On a short pre-period the likelihood alone is nearly flat in q
+    and would let the last few noisy days set the counterfactual.
+    """
     y = np.asarray(y, dtype=float)
-    grid = np.logspace(-4, 2, 31) if grid is None else grid
+    grid = np.logspace(-6, -2, 17) if grid is None else grid
     best = None
     for q in grid:
         ll, mu, p, s2 = _local_level_loglik(y, float(q))
