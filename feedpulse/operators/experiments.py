@@ -200,7 +200,9 @@ def experiment_units(feed: DataFrame, experiments: DataFrame, max_broadcast_rows
     arms = experiments.select(
         "experiment_id", "start_date", "end_date",
         F.explode(F.array(F.col("control_group"), F.col("treatment_group"))).alias("exp_group"))
-    n_arms = arms.count()
+    n_arms, lo, hi = arms.agg(F.count(F.lit(1)), F.min("start_date"), F.max("end_date")).first()
+    # the experiments' overall span bounds the scan before any join
+    feed = in_period(feed, lo, hi)
     if n_arms <= max_broadcast_rows:
         joined = feed.join(
             F.broadcast(arms),

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import event_date, in_period, is_like, is_view, ratio
@@ -207,11 +207,11 @@ def user_day_messages_compat(messages: DataFrame, start=None, end=None) -> DataF
 def top_posts(feed: DataFrame, posts: DataFrame, start=None, end=None, k: int = 10) -> DataFrame:
     """The k most viewed posts (ties by post id) with likes, ctr and topic.
 
-    Per-post counts are combined map-side; ``orderBy().limit(k)`` plans as a
-    top-k per task, so no full sort happens. Only the k winners meet the
-    posts table.
+    Per-post counts are combined map-side, so even the pinned post costs one
+    row per task; ``orderBy().limit(k)`` plans as a top-k per task without a
+    full sort. The posts table is only probed for the k winners through a
+    broadcast semi-join, never shuffled.
     """
-    from pyspark.sql import Window
     per_post = (in_period(feed, start, end)
                     .groupBy("post_id")
                     .agg(F.count_if(is_view()).alias("views"),
@@ -219,7 +219,8 @@ def top_posts(feed: DataFrame, posts: DataFrame, start=None, end=None, k: int =
     top = per_post.orderBy(F.desc("views"), F.asc("post_id")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("views"), F.asc("post_id"))).cast("int"))
-    topics = posts.select("post_id", "topic")
+    topics = (posts.select("post_id", "topic")
+                   .join(F.broadcast(top.select("post_id")), "post_id", "left_semi"))
     return (ranked.join(topics, "post_id", "left")
                   .select("rank", "post_id", "views", "likes",
                           ratio("likes", "views").alias("ctr"), "topic"))
@@ -228,17 +229,25 @@ def top_posts(feed: DataFrame, posts: DataFrame, start=None, end=None, k: int =
 def campaign_top_posts(feed: DataFrame, posts: DataFrame, campaigns: DataFrame,
                        kind: str = "flashmob", k: int = 3) -> DataFrame:
     """The k most liked posts made for the campaign of ``kind``, counting
-    feed actions on the campaign's days only; ties by post id."""
-    from pyspark.sql import Window
+    feed actions on the campaign's days only; ties by post id.
+
+    The campaign's first and last day (one small aggregate of the campaign
+    table) bound the feed scan; actions are counted per (post, day) before
+    meeting the campaign's posts, so no post's rows are ever shuffled raw.
+    """
     camp = campaigns.where(F.col("kind") == F.lit(kind))
-    days = campaign_days(camp, None).withColumnRenamed("date", "_day")
+    lo, hi = camp.agg(F.min("start_date"), F.max("end_date")).first()
+    days = campaign_days(camp, None).select(F.col("date").alias("_day")).distinct()
     made = posts.join(camp.select("campaign_id"), "campaign_id").select("post_id", "author_id")
-    actions = (feed.join(made.select("post_id"), "post_id")
-                   .withColumn("_day", event_date())
-                   .join(days.select("_day").distinct(), "_day")
-                   .groupBy("post_id")
+    per_day = (in_period(feed, lo, hi)
+                   .groupBy("post_id", event_date().alias("_day"))
                    .agg(F.count_if(is_like()).alias("likes"),
                         F.count_if(is_view()).alias("views")))
+    actions = (per_day.join(F.broadcast(days), "_day")
+                      .join(made.select("post_id"), "post_id")
+                      .groupBy("post_id")
+                      .agg(F.sum("likes").cast("bigint").alias("likes"),
+                           F.sum("views").cast("bigint").alias("views")))
     scored = (made.join(actions, "post_id", "left")
                   .fillna(0, subset=["likes", "views"]))
     top = scored.orderBy(F.desc("likes"), F.asc("post_id")).limit(k)
