@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import monitoring as ops
 from feedpulse.operators.calendar import last_event_time
+from feedpulse.session import scratch_dir
+from feedpulse.sources.outbox import deliver
 from feedpulse.sources.tables import load_tables
 
 
@@ -24,11 +26,15 @@ def window_metrics(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return ops.window_metrics(t.feed, t.messages, at)
 
 
-def metric_alerts(spark: SparkSession, folder: str, as_of=None, alpha: float = 1.0) -> DataFrame:
+def metric_alerts(spark: SparkSession, folder: str, as_of=None, alpha: float = 1.0,
+                  outbox: str | None = None) -> DataFrame:
     """Sigma alerts per OS and metric: the mean a day earlier outside the
-    current mean +/- alpha sample deviations."""
+    current mean +/- alpha sample deviations; each alert with its text is
+    delivered to the outbox."""
     t, at = _setup(spark, folder, as_of)
-    return ops.metric_alerts(ops.window_metrics(t.feed, t.messages, at), alpha)
+    alerts = ops.metric_alerts(ops.window_metrics(t.feed, t.messages, at), alpha)
+    deliver(alerts, outbox or scratch_dir(spark, "outbox"), "metric_alerts", at)
+    return alerts
 
 
 def alerts_previous_baseline(spark: SparkSession, folder: str, as_of=None,

@@ -194,3 +194,14 @@ def test_jobs_prune_day_partitions_of_ingested_tables(spark, sf001):
     wm = mon.window_metrics(feed, msgs, "2024-04-02 12:00:00")
     assert "PartitionFilters" in wm._jdf.queryExecution().executedPlan().toString()
     assert wm.count() > 0
+
+
+def test_reports_are_delivered_once_per_run(spark, sf001):
+    box = tempfile.mkdtemp(prefix="outbox-")
+    reports.feed_morning_report(spark, sf001, outbox=box)
+    reports.feed_morning_report(spark, sf001, outbox=box)
+    runs = os.listdir(os.path.join(box, "job=feed_morning_report"))
+    assert len(runs) == 1
+    sent = spark.read.json(os.path.join(box, "job=feed_morning_report", runs[0]))
+    assert sent.count() == 8
+    assert sent.where("text IS NOT NULL").count() == 1
