@@ -7,6 +7,8 @@ untreated) and the A/B week 2024-03-29 to 2024-04-04 (control 1, treatment
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from feedpulse.operators import experiments as ops
 from feedpulse.operators import resampling as rs
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
+from feedpulse.session import scratch_dir
+from feedpulse.sources.sinks import save_table
 from feedpulse.sources.tables import load_tables
 
 AA_START, AA_END = "2024-03-22", "2024-03-28"
@@ -245,17 +249,28 @@ def _aa(spark, folder, test, n, iterations, seed, start=AA_START, end=AA_END, gr
     return rs.aa_pvalues(units, groups[0], groups[1], n, iterations, seed, test)
 
 
+def _kept_aa(spark, folder, test, n, iterations, seed, out_dir):
+    """Run the A/A check and keep its per-iteration p-values and the sizes of
+    both groups as tables; returns the stored p-values."""
+    base = out_dir or scratch_dir(spark, f"aa_{test}")
+    units = _units(spark, folder, AA_START, AA_END, AA_GROUPS)
+    save_table(ops.group_summary(units), os.path.join(base, "group_sizes"))
+    p = rs.aa_pvalues(units, AA_GROUPS[0], AA_GROUPS[1], n, iterations, seed, test)
+    return save_table(p, os.path.join(base, "pvalues"))
+
+
 def aa_split_check(spark: SparkSession, folder: str, n: int = 500, iterations: int = 10000,
-                   seed: int = SEED) -> DataFrame:
-    """A/A check of the split: share of rank-test p-values at or below 0.05."""
-    p = _aa(spark, folder, "mann_whitney", n, iterations, seed)
+                   seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """A/A check of the split: share of rank-test p-values at or below 0.05.
+    Every iteration's p-value and both group sizes are kept as tables."""
+    p = _kept_aa(spark, folder, "mann_whitney", n, iterations, seed, out_dir)
     return rs.aa_summary(p, n).select("iterations", "n", "share_le_005")
 
 
 def aa_test_welch(spark: SparkSession, folder: str, n: int = 500, iterations: int = 10000,
-                  seed: int = SEED) -> DataFrame:
-    """A/A check with Welch's t-test."""
-    p = _aa(spark, folder, "welch", n, iterations, seed)
+                  seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """A/A check with Welch's t-test; p-values and group sizes kept."""
+    p = _kept_aa(spark, folder, "welch", n, iterations, seed, out_dir)
     return rs.aa_summary(p, n)
 
 
@@ -307,22 +322,20 @@ def power_by_sample_size(spark: SparkSession, folder: str, sizes=POWER_SIZES,
 
 
 def ctr_experiment_tests(spark: SparkSession, folder: str, start=AB_START, end=AB_END,
-                         control=CONTROL, treatment=TREATMENT, buckets: int = 50) -> DataFrame:
-    """Five tests of the CTR experiment side by side."""
-    units = _units(spark, folder, start, end, (control, treatment))
+                         control=CONTROL, treatment=TREATMENT, buckets: int = 50,
+                         replicates: int = 2000, seed: int = SEED,
+                         out_dir: str | None = None) -> DataFrame:
+    """Five tests of the CTR experiment side by side. The users per group and
+    the Poisson bootstrap of both groups' CTR are stored as side tables."""
+    units = _units(spark, folder, start, end, (control, treatment)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    base = out_dir or scratch_dir(spark, "ctr_experiment")
+    save_table(ops.group_summary(units), os.path.join(base, "group_sizes"))
+    save_table(rs.poisson_bootstrap(units, control, treatment, replicates, seed),
+               os.path.join(base, "bootstrap"))
     return ops.ab_tests(units, control, treatment, buckets)
 
 
-def ctr_experiment_side_tables(spark: SparkSession, folder: str, start=AB_START, end=AB_END,
-                               control=CONTROL, treatment=TREATMENT, replicates: int = 2000,
-                               seed: int = SEED) -> dict[str, DataFrame]:
-    """The tables that accompany the five tests: users per group and the
-    Poisson bootstrap of both groups' CTR."""
-    units = _units(spark, folder, start, end, (control, treatment))
-    return {"groups": ops.group_summary(units),
-            "bootstrap": rs.poisson_bootstrap(units, control, treatment, replicates, seed)}
-
-
 def multi_experiment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Welch and Mann-Whitney tests for every experiment and OS segment."""
     t = load_tables(spark, folder)

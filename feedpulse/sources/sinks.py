@@ -64,3 +64,14 @@ def export_csv(df: DataFrame, path: str, single_file_max_rows: int = 5_000_000)
     out = df.coalesce(1) if n <= single_file_max_rows else df
     out.write.mode("overwrite").option("header", True).csv(path)
     return path
+
+
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return it read back.
+
+    Used for results a job keeps (per-iteration p-values, side tables): the
+    later steps read the stored rows instead of recomputing the lineage, and
+    a lost executor costs a re-read rather than a rerun.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
