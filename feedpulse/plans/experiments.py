@@ -236,6 +236,30 @@ FROM b GROUP BY 1, 2
 """
 
 
+def linearized_histogram(spark: SparkSession, folder: str, start=AB_START, end=AB_END,
+                         control=CONTROL, treatment=TREATMENT, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of linearized likes (likes minus the control
+    CTR times views) for both groups, over their pooled range."""
+    units = ops.linearize(_units(spark, folder, start, end, (control, treatment)), control)
+    return ops.histogram(units, "linearized", bins)
+
+
+LINEARIZED_HISTOGRAM_SQL = f"""
+WITH {_units_sql(AB_START, AB_END, (CONTROL, TREATMENT))},
+g AS (SELECT CAST(sum(likes) AS DOUBLE) / nullif(sum(views), 0) AS g
+      FROM u WHERE exp_group = {CONTROL}),
+v AS (SELECT exp_group, likes - g * views AS x FROM u, g WHERE likes - g * views IS NOT NULL),
+r AS (SELECT min(x) AS lo, (max(x) - min(x)) / 50.0 AS w FROM v),
+b AS (SELECT exp_group,
+             CAST(CASE WHEN w = 0 THEN 1 ELSE greatest(1, least(floor((x - lo) / w) + 1, 50))
+                  END AS INTEGER) AS bin, lo, w
+      FROM v, r)
+SELECT exp_group, bin, any_value(lo) + (bin - 1) * any_value(w) AS bin_start,
+       any_value(lo) + bin * any_value(w) AS bin_end, count(*) AS users
+FROM b GROUP BY 1, 2
+"""
+
+
 def sample_users_per_group(spark: SparkSession, folder: str, start=AA_START, end=AA_END,
                            groups=AA_GROUPS, n: int = 500, seed: int = SEED) -> DataFrame:
     """Exactly n distinct users of each group, repeatably for a seed."""

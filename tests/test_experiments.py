@@ -91,6 +91,7 @@ SQL_CASES = [
     (ex.views_distribution, ex.VIEWS_DISTRIBUTION_SQL),
     (ex.ctr_distribution, ex.CTR_DISTRIBUTION_SQL),
     (ex.metric_histogram, ex.METRIC_HISTOGRAM_SQL),
+    (ex.linearized_histogram, ex.LINEARIZED_HISTOGRAM_SQL),
 ]
 
 
