@@ -97,13 +97,10 @@ def window_stats(wm: DataFrame, by: Sequence[str] = ("os",)) -> DataFrame:
                  F.count(prev).alias("_n_previous")))
 
 
-def sigma_rule(stats: DataFrame, alpha: float = 1.0, baseline: str = "current") -> DataFrame:
-    """Keep the rows that breach the band.
-
-    ``baseline='current'``: the band comes from the current window and the
-    previous mean is tested; at least two current values and one previous
-    value are required. ``baseline='previous'`` swaps the roles.
-    """
+def sigma_flags(alpha: float = 1.0, baseline: str = "current") -> tuple[Column, Column]:
+    """Columns over window stats: whether the rule can be tested (at least
+    two band values, one tested value and a deviation) and whether the
+    tested mean lies strictly outside mean +/- alpha deviations."""
     a = F.lit(float(alpha))
     if baseline == "current":
         m, s, x = F.col("current_mean"), F.col("current_sd"), F.col("previous_mean")
@@ -111,8 +108,18 @@ def sigma_rule(stats: DataFrame, alpha: float = 1.0, baseline: str = "current")
     else:
         m, s, x = F.col("previous_mean"), F.col("previous_sd"), F.col("current_mean")
         enough = (F.col("_n_previous") >= 2) & (F.col("_n_current") >= 1)
-    breach = (x < m - a * s) | (x > m + a * s)
-    return stats.where(enough & s.isNotNull() & breach)
+    return enough & s.isNotNull(), (x < m - a * s) | (x > m + a * s)
+
+
+def sigma_rule(stats: DataFrame, alpha: float = 1.0, baseline: str = "current") -> DataFrame:
+    """Keep the rows that breach the band.
+
+    ``baseline='current'``: the band comes from the current window and the
+    previous mean is tested; at least two current values and one previous
+    value are required. ``baseline='previous'`` swaps the roles.
+    """
+    testable, breach = sigma_flags(alpha, baseline)
+    return stats.where(testable & breach)
 
 
 def window_totals(wm: DataFrame, by: Sequence[str] = ("os",), places: int = 3) -> DataFrame:
@@ -269,6 +276,21 @@ def second_metrics(activity: DataFrame, by: Sequence[str] = ("os",)) -> DataFram
                     .select("time", *by, *METRICS))
 
 
+def _fixed_windows(seconds: DataFrame, minutes: int, offset_days: int, by: list[str],
+                   segments: Sequence[str] | None) -> DataFrame:
+    """Per-second rows tagged with their fixed window: once as the current
+    window and once, shifted by ``offset_days``, as the previous window of
+    the window that many days later."""
+    if segments is not None:
+        seconds = seconds.where(F.col(by[-1]).isin(list(segments)))
+    w = window_start("time", minutes)
+    shift = F.expr(f"INTERVAL {offset_days} DAYS")
+    cur = seconds.withColumn("window_start", w).withColumn("period", F.lit("current"))
+    prev = (seconds.withColumn("window_start", w + shift)
+                   .withColumn("period", F.lit("previous")))
+    return cur.unionByName(prev)
+
+
 def window_alerts(seconds: DataFrame, alpha: float = 1.0, minutes: int = 15,
                   offset_days: int = 1, by: Sequence[str] = ("os",),
                   segments: Sequence[str] | None = ("iOS", "Android")) -> DataFrame:
@@ -277,14 +299,7 @@ def window_alerts(seconds: DataFrame, alpha: float = 1.0, minutes: int = 15,
     earlier is tested. One row per alerting (window_start, ``by``, metric)
     with both means, the deviation and the shown values."""
     by = list(by)
-    if segments is not None:
-        seconds = seconds.where(F.col(by[-1]).isin(list(segments)))
-    w = window_start("time", minutes)
-    shift = F.expr(f"INTERVAL {offset_days} DAYS")
-    cur = seconds.withColumn("window_start", w).withColumn("period", F.lit("current"))
-    prev = (seconds.withColumn("window_start", w + shift)
-                   .withColumn("period", F.lit("previous")))
-    both = cur.unionByName(prev)
+    both = _fixed_windows(seconds, minutes, offset_days, by, segments)
     keys = ["window_start", *by]
     stats = window_stats(both.drop("time").withColumn("time", F.lit(0)), keys)
     alerts = sigma_rule(stats, alpha, "current")
@@ -294,6 +309,29 @@ def window_alerts(seconds: DataFrame, alpha: float = 1.0, minutes: int = 15,
                           "current_value", "previous_value"))
 
 
+def alert_digest(seconds: DataFrame, alpha: float = 1.0, minutes: int = 15,
+                 offset_days: int = 1, by: Sequence[str] = ("os",),
+                 segments: Sequence[str] | None = ("iOS", "Android")) -> DataFrame:
+    """Per day, ``by`` and metric: the fixed windows where the rule could be
+    tested, how many of them alerted and that share. Lets alpha be tuned
+    against how often it would have fired over the whole history.
+
+    Windows are keyed by the day they start on; only windows with data of
+    their own are counted (a window seen only as an earlier day's shift
+    has no band)."""
+    by = list(by)
+    both = _fixed_windows(seconds, minutes, offset_days, by, segments)
+    keys = ["window_start", *by]
+    stats = window_stats(both.drop("time").withColumn("time", F.lit(0)), keys)
+    testable, breach = sigma_flags(alpha, "current")
+    return (stats.where(F.col("_n_current") > 0)
+                 .groupBy(F.to_date("window_start").alias("date"), *by, "metric")
+                 .agg(F.count_if(testable).alias("windows"),
+                      F.count_if(testable & breach).alias("alerts"))
+                 .withColumn("alert_share", ratio("alerts", "windows"))
+                 .select("date", *by, "metric", "windows", "alerts", "alert_share"))
+
+
 def window_activity_metrics(activity: DataFrame, minutes: int = 15) -> DataFrame:
     """Per (window_start, os) of fixed windows: feed users, senders, views,
     likes, ctr and messages, from per-user activity rows keyed by window."""

@@ -51,6 +51,16 @@ def segment_alerts(spark: SparkSession, folder: str, as_of=None, alpha: float =
     return ops.segment_alerts(wm, alpha, by=("country", "os"))
 
 
+def alert_digest(spark: SparkSession, folder: str, alpha: float = 1.0,
+                 minutes: int = 15) -> DataFrame:
+    """Per day, OS and metric over the whole history: fixed windows where
+    the sigma rule could be tested, how many alerted and the share, for
+    choosing alpha."""
+    t = load_tables(spark, folder)
+    seconds = ops.second_metrics(ops.second_activity(t.feed, t.messages))
+    return ops.alert_digest(seconds, alpha, minutes)
+
+
 def intraday_comparison(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Activity so far today against a day and a week earlier."""
     t, at = _setup(spark, folder, as_of)
@@ -170,3 +180,49 @@ SELECT s.period, coalesce(feed_users, 0) AS feed_users, coalesce(views, 0) AS vi
        coalesce(senders, 0) AS senders, coalesce(messages, 0) AS messages
 FROM s LEFT JOIN f USING (period) LEFT JOIN m USING (period)
 """
+
+
+def _digest_long() -> str:
+    parts = [f"SELECT time, os, '{m}' AS metric, CAST({e} AS DOUBLE) AS value FROM s"
+             for m, e in (("dau_feed", "dau_feed"), ("dau_mess", "dau_mess"),
+                          ("views", "views"), ("likes", "likes"),
+                          ("ctr", "CASE WHEN views <> 0 THEN likes / views END"),
+                          ("send_mess", "send_mess"))]
+    return "\nUNION ALL\n".join(parts)
+
+
+# The digest in SQL. At a window whose tested mean lies exactly on a band
+# edge the outcome depends on rounding, so this states the result up to
+# such ties.
+WINDOW_ALERT_COUNTS_SQL = f"""
+WITH f AS (SELECT time, os, user_id, {_VIEWS} AS views, {_LIKES} AS likes
+           FROM feed_actions WHERE os IN ('iOS', 'Android') GROUP BY 1, 2, 3),
+fs AS (SELECT time, os, count(*) AS dau_feed, sum(views) AS views, sum(likes) AS likes
+       FROM f GROUP BY 1, 2),
+m AS (SELECT time, os, user_id, count(receiver_id) AS sends
+      FROM message_actions WHERE os IN ('iOS', 'Android') GROUP BY 1, 2, 3),
+ms AS (SELECT time, os, count(*) AS dau_mess, sum(sends) AS send_mess FROM m GROUP BY 1, 2),
+s AS (SELECT coalesce(fs.time, ms.time) AS time, coalesce(fs.os, ms.os) AS os,
+             coalesce(dau_feed, 0) AS dau_feed, coalesce(dau_mess, 0) AS dau_mess,
+             coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
+             coalesce(send_mess, 0) AS send_mess
+      FROM fs FULL JOIN ms ON fs.time = ms.time AND fs.os = ms.os),
+l AS ({_digest_long()}),
+t AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ws, os, metric, value, 'c' AS p FROM l
+      UNION ALL
+      SELECT time_bucket(INTERVAL 15 MINUTE, time) + INTERVAL 1 DAY, os, metric, value, 'p'
+      FROM l),
+st AS (SELECT ws, os, metric,
+              count(value) FILTER (WHERE p = 'c') AS nc, avg(value) FILTER (WHERE p = 'c') AS mc,
+              stddev_samp(value) FILTER (WHERE p = 'c') AS sc,
+              count(value) FILTER (WHERE p = 'p') AS np, avg(value) FILTER (WHERE p = 'p') AS mp
+       FROM t GROUP BY 1, 2, 3),
+g AS (SELECT CAST(ws AS DATE) AS date, os, metric,
+             count(*) FILTER (WHERE nc >= 2 AND np >= 1 AND sc IS NOT NULL) AS windows,
+             count(*) FILTER (WHERE nc >= 2 AND np >= 1 AND sc IS NOT NULL
+                                AND (mp < mc - sc OR mp > mc + sc)) AS alerts
+      FROM st WHERE nc > 0 GROUP BY 1, 2, 3)
+SELECT date, os, metric, windows, alerts,
+       CASE WHEN windows <> 0 THEN CAST(alerts AS DOUBLE) / windows END AS alert_share
+FROM g
+"""
