@@ -238,18 +238,21 @@ def window_start(time: str | Column = "time", minutes: int = 15) -> Column:
 
 def second_activity(feed: DataFrame, messages: DataFrame, by: Sequence[str] = ("os",)
                     ) -> DataFrame:
-    """Per (time, ``by``, user_id): views, likes, messages sent with a
-    receiver, and whether the user acted in the feed or sent that second."""
+    """One activity row per event of either table: (time, ``by``, user_id,
+    views, likes, sends with a receiver, in_feed, in_mess).
+
+    Rows are not combined here: ``merge_activity`` does that once over both
+    tables, so the per-user grouping costs a single shuffle, with partial
+    sums taken map-side."""
     by = list(by)
-    f = (feed.groupBy("time", *by, "user_id")
-             .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"),
-                  F.lit(0).cast("bigint").alias("sends"),
-                  F.lit(True).alias("in_feed"), F.lit(False).alias("in_mess")))
-    m = (messages.groupBy("time", *by, "user_id")
-                 .agg(F.lit(0).cast("bigint").alias("views"),
-                      F.lit(0).cast("bigint").alias("likes"),
-                      F.count("receiver_id").alias("sends"),
-                      F.lit(False).alias("in_feed"), F.lit(True).alias("in_mess")))
+    zero = F.lit(0).cast("bigint")
+    f = feed.select("time", *by, "user_id",
+                    is_view().cast("bigint").alias("views"), is_like().cast("bigint").alias("likes"),
+                    zero.alias("sends"), F.lit(True).alias("in_feed"),
+                    F.lit(False).alias("in_mess"))
+    m = messages.select("time", *by, "user_id", zero.alias("views"), zero.alias("likes"),
+                        F.col("receiver_id").isNotNull().cast("bigint").alias("sends"),
+                        F.lit(False).alias("in_feed"), F.lit(True).alias("in_mess"))
     return f.unionByName(m)
 
 
@@ -285,10 +288,12 @@ def _fixed_windows(seconds: DataFrame, minutes: int, offset_days: int, by: list[
         seconds = seconds.where(F.col(by[-1]).isin(list(segments)))
     w = window_start("time", minutes)
     shift = F.expr(f"INTERVAL {offset_days} DAYS")
-    cur = seconds.withColumn("window_start", w).withColumn("period", F.lit("current"))
-    prev = (seconds.withColumn("window_start", w + shift)
-                   .withColumn("period", F.lit("previous")))
-    return cur.unionByName(prev)
+    # both tags come from one pass over the seconds, so they are computed once
+    tags = F.explode(F.array(
+        F.struct(w.alias("window_start"), F.lit("current").alias("period")),
+        F.struct((w + shift).alias("window_start"), F.lit("previous").alias("period"))))
+    return (seconds.select("*", tags.alias("_tag"))
+                   .select(*seconds.columns, "_tag.window_start", "_tag.period"))
 
 
 def window_alerts(seconds: DataFrame, alpha: float = 1.0, minutes: int = 15,

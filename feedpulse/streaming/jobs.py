@@ -137,15 +137,7 @@ WINDOW_METRICS_SCHEMA = T.StructType([
 def tagged_union(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both event streams as one stream of (time, os, user_id, views, likes,
     sends, in_feed, in_mess) rows."""
-    f = feed.select("time", "os", "user_id",
-                    is_view().cast("bigint").alias("views"), is_like().cast("bigint").alias("likes"),
-                    F.lit(0).cast("bigint").alias("sends"),
-                    F.lit(True).alias("in_feed"), F.lit(False).alias("in_mess"))
-    m = messages.select("time", "os", "user_id", F.lit(0).cast("bigint").alias("views"),
-                        F.lit(0).cast("bigint").alias("likes"),
-                        F.col("receiver_id").isNotNull().cast("bigint").alias("sends"),
-                        F.lit(False).alias("in_feed"), F.lit(True).alias("in_mess"))
-    return f.unionByName(m)
+    return mon.second_activity(feed, messages)
 
 
 def window_metrics_stream(events: DataFrame, state: str, table: str, checkpoint: str,
