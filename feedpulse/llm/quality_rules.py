@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Rows that costs and selectivity are estimated on. They decide the order of rules only.
-SAMPLE_ROWS = 500
+SAMPLE_ROWS = 1000
 SYMBOLS = "#*$%&|<>"
 
 
@@ -91,7 +91,8 @@ def order_rules(docs: DataFrame, rules: dict[str, Rule]) -> list[str]:
     steps = [now.alias("t0")]
     for k, rule in enumerate(rules.values(), 1):
         steps += [F.coalesce(rule(F.col("text"), F.col("words")), F.lit(False)).alias(f"r{k}"), now.alias(f"t{k}")]
-    sample = docs.select("text").limit(SAMPLE_ROWS).withColumn("words", words_of(F.col("text")))
+    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
+    sample = docs.select("text").sample(share, seed=0).withColumn("words", words_of(F.col("text")))
     measured = sample.select(F.struct(*steps).alias("s")).agg(*[
         F.struct(F.sum(F.col(f"s.r{k}").cast("int")).alias("hits"),
                  F.sum(F.col(f"s.t{k}") - F.col(f"s.t{k - 1}")).alias("cost")).alias(name)
