@@ -20,8 +20,8 @@ from feedpulse.llm.text_arrays import lower_ascii, text_slices
 
 #: N-gram lengths in bytes, and the positions that their hashes share.
 LENGTHS, FEATURES = (1, 2, 3, 4), 1 << 15
-#: At most so many labelled texts per language are learned from, for at most so many languages.
-EXAMPLES, LANGUAGES = 400, 200
+#: At most so many labelled texts per language and in all are learned from, for at most so many languages.
+EXAMPLES, ALL_EXAMPLES, LANGUAGES = 150, 1200, 200
 LANDMARKS, RIDGE = 256, 1e-2
 UNDETERMINED = "und"
 _ROWS = 128
@@ -39,7 +39,7 @@ def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> Languag
     """Learn from the columns text and lang; rows with a null in either are left out.
 
     ``examples`` bounds the texts per language: those with the smallest hashes
-    of their text and id, whatever the order of rows. Each counts whole and
+    of their text, whatever the order of rows. Each counts whole and
     reaches the driver as a bitmap of its n-grams, so its length does not matter.
     The ``LANGUAGES`` most frequent languages are learned.
     """
@@ -48,6 +48,7 @@ def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> Languag
     counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     if not counts:
         return LanguageModel((), np.zeros((FEATURES, 0), np.float32))
+    examples = max(1, min(examples, ALL_EXAMPLES // len(counts)))
     # Twice the share that fills the bound, so that equal texts or luck do not leave it short.
     share = F.create_map(*[F.lit(x) for r in counts for x in (r.lang, min(1.0, 2 * examples / r["count"]))])
     drawn = rows.where((F.col("draw") / F.lit(float(1 << 64)) + 0.5) < share[F.col("lang")])

@@ -111,7 +111,9 @@ def template_matches(texts: DataFrame, templates: Mapping[str, str], percent: in
             F.array_compact(F.transform(w, lambda x, i: F.when(x.isin(first), F.floor(i / length).cast("int")))),
             lambda b: F.array(F.greatest(b - 1, F.lit(0)), b)))),
         lambda blocks: F.transform(blocks, lambda b: F.array_distinct(F.slice(w, b * length + 1, 2 * length)))))
-    passages = texts.where(F.lower("text").rlike("|".join(first))).select("doc_id", F.explode(near).alias("passage"))
+    # No word is missed: the pattern also takes some that continue beyond ASCII.
+    holds_first = F.lower("text").rlike(f"(^|[^0-9a-z])({'|'.join(first)})([^0-9a-z]|$)")
+    passages = texts.where(holds_first).select("doc_id", F.explode(near).alias("passage"))
     # Words of the passage that any template has, rarest first: both sides are then in one order.
     ranks = F.create_map(*[F.lit(x) for item in order.items() for x in item])
     known = F.transform(F.array_sort(F.transform(F.filter("passage", lambda w: w.isin(vocabulary)),
