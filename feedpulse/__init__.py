@@ -1,4 +1,4 @@
-"""feedpulse: product analytics for a news feed and a messenger, on Spark.
+"""feedpulse: product metrics for a news feed and a messenger, on Spark.
 
 Every operator takes and returns DataFrames. The package is split into
 

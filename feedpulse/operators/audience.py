@@ -168,7 +168,7 @@ def campaign_cohort_retention(feed: DataFrame, messages: DataFrame, campaigns: D
                         .alias("share")))
 
 
-def approx_daily_active_users(feed: DataFrame, messages: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_daily_active_users(feed: DataFrame, messages: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per day with any row: HyperLogLog estimates of distinct feed users and
     distinct senders (0 when none). Sketches merge map-side, so the cost is
     one pass and a few kilobytes per day and task."""
@@ -182,7 +182,7 @@ def approx_daily_active_users(feed: DataFrame, messages: DataFrame, lg_k: int =
              .fillna(0, subset=["feed_users_approx", "mess_users_approx"]))
 
 
-def daily_user_sketches(feed: DataFrame, messages: DataFrame, lg_k: int = 12) -> DataFrame:
+def daily_user_sketches(feed: DataFrame, messages: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per day: a mergeable HLL sketch of the users active that day."""
     ud = feed.select(event_date().alias("date"), "user_id").unionByName(
         messages.select(event_date().alias("date"), "user_id"))
@@ -190,7 +190,7 @@ def daily_user_sketches(feed: DataFrame, messages: DataFrame, lg_k: int = 12) ->
 
 
 def approx_rolling_active(feed: DataFrame, messages: DataFrame, window: int = 30,
-                          lg_k: int = 12, name: str = "mau_approx") -> DataFrame:
+                          lg_k: int = 14, name: str = "mau_approx") -> DataFrame:
     """Per calendar day: estimated distinct users over the trailing window,
     from the union of daily sketches. Only the small per-day sketch table is
     expanded by the window width, never user rows."""

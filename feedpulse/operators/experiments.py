@@ -186,39 +186,29 @@ def latest_os(time: str = "time"):
     return latest_value("os", time)
 
 
-def experiment_units(feed: DataFrame, experiments: DataFrame, max_broadcast_rows: int = 10000
-                     ) -> DataFrame:
+def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Per (experiment_id, exp_group, user_id): views, likes, ctr over the
     experiment's days for its two groups, and the os of the user's latest
     row in the period.
 
-    Experiments expand into one row per (experiment, group). When that list
-    is small (checked), it is broadcast and joined on exp_group with a range
-    condition on time; otherwise it expands further into days and joins on
-    (exp_group, day), an equi-join that shuffles on many keys.
+    Events are first reduced to one row per group, user and day, and only
+    these rows meet the experiments, by group and day. An experiment that
+    ends before it starts has no days and so no units.
     """
-    arms = experiments.select(
+    arms = experiments.where("end_date >= start_date").select(
         "experiment_id", "start_date", "end_date",
         F.explode(F.array(F.col("control_group"), F.col("treatment_group"))).alias("exp_group"))
-    n_arms, lo, hi = arms.agg(F.count(F.lit(1)), F.min("start_date"), F.max("end_date")).first()
+    lo, hi = arms.agg(F.min("start_date"), F.max("end_date")).first()
     # the experiments' overall span bounds the scan before any join
-    feed = in_period(feed, lo, hi)
-    if n_arms <= max_broadcast_rows:
-        joined = feed.join(
-            F.broadcast(arms),
-            (feed.exp_group == arms.exp_group)
-            & (feed.time >= arms.start_date.cast("timestamp"))
-            & (feed.time < F.date_add(arms.end_date, 1).cast("timestamp"))
-        ).drop(arms.exp_group)
-    else:
-        days = arms.select("experiment_id", "exp_group",
-                           F.explode(F.sequence("start_date", "end_date")).alias("_day"))
-        joined = (feed.withColumn("_day", F.to_date("time"))
-                      .join(days, ["exp_group", "_day"]))
-    return (joined.groupBy("experiment_id", "exp_group", "user_id")
-                  .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"),
-                       latest_os())
-                  .withColumn("ctr", ratio("likes", "views")))
+    daily = (in_period(feed, lo, hi).groupBy("exp_group", "user_id", F.to_date("time").alias("_day"))
+             .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"),
+                  F.max("time").alias("time"), latest_os()))
+    days = arms.select("experiment_id", "exp_group",
+                       F.explode(F.sequence("start_date", "end_date")).alias("_day")).distinct()
+    return (daily.join(days, ["exp_group", "_day"])
+                 .groupBy("experiment_id", "exp_group", "user_id")
+                 .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"), latest_os())
+                 .withColumn("ctr", ratio("likes", "views")))
 
 
 def experiment_summary(feed: DataFrame, experiments: DataFrame,
@@ -241,7 +231,9 @@ def experiment_summary(feed: DataFrame, experiments: DataFrame,
     c, t = F.when(F.col("_arm") == 0, F.col("ctr")), F.when(F.col("_arm") == 1, F.col("ctr"))
     means = u.groupBy(*by).agg(F.avg(c).alias("mean_control"), F.avg(t).alias("mean_treatment"),
                                F.var_samp(c).alias("_vc"), F.var_samp(t).alias("_vt"))
-    mw = mann_whitney(u, "ctr", "_arm", 0, 1, by).join(means, by, "left")
+    # a segment whose users have no views keeps its row, with counts of 0
+    mw = means.join(mann_whitney(u, "ctr", "_arm", 0, 1, by), by, "left").fillna(
+        0, ["n_control", "n_treatment"])
     small = ((F.col("n_control") < 2) | (F.col("n_treatment") < 2)
              | ((F.col("_vc") == 0) & (F.col("_vt") == 0)))
     mw = mw.select(*by, F.lit("mannwhitney").alias("test"), "n_control", "n_treatment",

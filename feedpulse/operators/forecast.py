@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedpulse.functions.columns import ratio
 from feedpulse.operators import forecast_models as fm
 from feedpulse.operators.common import spread_groups, with_row
 
@@ -78,13 +79,19 @@ def forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = 28, sea
             out = pd.DataFrame({"date": future.date, "prediction": np.nan, "lower": np.nan,
                                 "upper": np.nan, "coef": np.nan, "status": "too_short"})
         else:
-            model = fm.fit_dlt(yv, x, season, damping)
-            pred, lo, hi = fm.forecast_dlt(model, horizon, None, draws,
-                                           fm.series_seed(*key_vals, "forecast"))
-            coef = fm.regressor_coef(model)
-            out = pd.DataFrame({"date": future.date, "prediction": pred, "lower": lo,
-                                "upper": hi, "coef": np.nan if coef is None else coef,
-                                "status": "ok"})
+            try:
+                model = fm.fit_dlt(yv, x, season, damping)
+                pred, lo, hi = fm.forecast_dlt(model, horizon, None, draws,
+                                               fm.series_seed(*key_vals, "forecast"))
+                coef, status = fm.regressor_coef(model), "ok"
+            except (ArithmeticError, ValueError, np.linalg.LinAlgError):
+                # one series without a fit leaves the others as they are
+                pred = lo = hi = coef = None
+                status = "failed"
+            out = pd.DataFrame({"date": future.date, "prediction": np.nan if pred is None else pred,
+                                "lower": np.nan if lo is None else lo,
+                                "upper": np.nan if hi is None else hi,
+                                "coef": np.nan if coef is None else coef, "status": status})
         for k, v in zip(keys, key_vals):
             out.insert(keys.index(k), k, v)
         return out[[f.name for f in schema.fields]]
@@ -167,12 +174,12 @@ def scores(bt: DataFrame, series: DataFrame) -> DataFrame:
     agg = bt.groupBy("model").agg(
         F.avg(F.when((F.abs(a) + F.abs(p)) != 0, 2 * F.abs(e) / (F.abs(a) + F.abs(p))))
         .alias("smape"),
-        (F.sum(F.abs(e)) / F.sum(F.abs(a))).alias("wmape"),
+        ratio(F.sum(F.abs(e)), F.sum(F.abs(a))).alias("wmape"),
         F.avg(F.when(a != 0, F.abs(e / a))).alias("mape"),
         F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"))
     return (with_row(agg, scale)
                .select("model", "smape", "wmape", "mape", "mse", "mae",
-                       F.sqrt(F.col("mse") / F.col("_scale")).alias("rmsse")))
+                       F.sqrt(ratio("mse", "_scale")).alias("rmsse")))
 
 
 SCORE_NAMES = ["smape", "wmape", "mape", "mse", "mae", "rmsse"]
@@ -233,7 +240,7 @@ def causal_impact(series: DataFrame, pre_start, pre_end, post_start, post_end,
     return joined.select(
         *keys, "date", "actual", "predicted", "lower", "upper", eff.alias("point_effect"),
         F.sum(eff).over(w).alias("cum_effect"),
-        (F.sum(eff).over(tot) / F.sum(F.when(eff.isNotNull(), F.col("predicted"))).over(tot))
+        ratio(F.sum(eff).over(tot), F.sum(F.when(eff.isNotNull(), F.col("predicted"))).over(tot))
         .alias("rel_effect"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.columns import hash_uniform, poisson1
+from feedpulse.functions.columns import hash_uniform, poisson1, ratio
 from feedpulse.functions.stats import welch_columns, welch_p
 from feedpulse.operators.common import spread_groups, with_row
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
@@ -64,8 +64,8 @@ def bootstrap_interval(boot: DataFrame, units: DataFrame, control: int, treatmen
     is_c = F.col("exp_group") == control
     is_t = F.col("exp_group") == treatment
     p = units.agg(
-        (F.sum(F.when(is_c, F.col("likes"))) / F.sum(F.when(is_c, F.col("views")))
-         - F.sum(F.when(is_t, F.col("likes"))) / F.sum(F.when(is_t, F.col("views"))))
+        (ratio(F.sum(F.when(is_c, F.col("likes"))), F.sum(F.when(is_c, F.col("views"))))
+         - ratio(F.sum(F.when(is_t, F.col("likes"))), F.sum(F.when(is_t, F.col("views")))))
         .alias("point"))
     return with_row(p, b).select(
         "point", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"),

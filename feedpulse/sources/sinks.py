@@ -7,6 +7,8 @@ overwrite), so rerunning a day leaves exactly one copy of it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -52,17 +54,21 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def export_csv(df: DataFrame, path: str, single_file_max_rows: int = 5_000_000) -> str:
-    """Write ``df`` as CSV with a header and no index column.
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as one CSV file named ``path``, with a header and no index column.
 
-    Up to ``single_file_max_rows`` rows the result is one file (one writer
-    task, order kept); beyond that the rows are written in parallel as
-    ordered part files of the same folder, each with its header, because one
-    writer would become the bottleneck of the whole job.
+    One task writes the rows in their order, whatever their number, into a
+    folder of its own; the finished file then takes its name, in place of an
+    earlier export of the same name.
     """
-    n = df.count()
-    out = df.coalesce(1) if n <= single_file_max_rows else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    spark = df.sparkSession
+    parts = f"{path}-{uuid.uuid4().hex}"
+    df.coalesce(1).write.option("header", True).csv(parts)
+    fs, folder = _fs_path(spark, parts)
+    part = next(f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-"))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, part, fs, _fs_path(spark, path)[1], True, True, conf)
+    fs.delete(folder, True)
     return path
 
 
