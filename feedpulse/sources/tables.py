@@ -65,12 +65,20 @@ EXPERIMENTS = T.StructType([
     T.StructField("end_date", T.DateType()),
 ])
 
+ACQUISITIONS = T.StructType([
+    T.StructField("time", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("campaign_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+])
+
 SCHEMAS = {
     "feed_actions": FEED_ACTIONS,
     "message_actions": MESSAGE_ACTIONS,
     "posts": POSTS,
     "campaigns": CAMPAIGNS,
     "experiments": EXPERIMENTS,
+    "acquisitions": ACQUISITIONS,
 }
 
 # Physical types a declared type may be read from.
@@ -166,6 +174,10 @@ class Tables:
     def experiments(self) -> DataFrame:
         return self.get("experiments")
 
+    @property
+    def acquisitions(self) -> DataFrame:
+        return self.get("acquisitions")
+
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """Bind the tables of ``folder``; nothing is read until a plan runs."""

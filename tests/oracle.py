@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("feed_actions", "message_actions", "posts", "campaigns", "experiments")
+TABLES = ("feed_actions", "message_actions", "posts", "campaigns", "experiments",
+          "acquisitions")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
