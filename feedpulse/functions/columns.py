@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -144,26 +142,6 @@ def hash_uniform(seed: int, purpose: str, *keys: str | Column) -> Column:
     return (top53 + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
-def _poisson1_cdf(kmax: int = 20) -> list[float]:
-    """P(K <= k) for K ~ Poisson(1), k = 0..kmax."""
-    out, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(kmax + 1):
-        if k > 0:
-            term /= k
-        acc += term
-        out.append(acc)
-    return out
-
-
-def poisson1(u: Column) -> Column:
-    """Inverse-CDF draw of Poisson(1) from a uniform column."""
-    cdf = _poisson1_cdf()
-    expr = F.lit(len(cdf))
-    for k in range(len(cdf) - 1, -1, -1):
-        expr = F.when(u <= F.lit(cdf[k]), F.lit(k)).otherwise(expr)
-    return expr
-
-
 def as_text(c: str | Column) -> Column:
     """A dimension value as text: numbers as decimal text, null as 'unknown'."""
     return F.coalesce(col_(c).cast("string"), F.lit("unknown"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import (
+    as_text,
     floor_to,
     in_period,
     is_like,
@@ -21,6 +22,8 @@ from feedpulse.functions.columns import (
     ratio,
 )
 from feedpulse.operators.common import with_row
+from feedpulse.operators.cube import latest_value
+from feedpulse.operators.resampling import poisson_bootstrap
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
 
 
@@ -94,22 +97,22 @@ def bucket_ctr(units: DataFrame, buckets: int = 50, by: Sequence[str] = ()) -> D
                  .withColumn("bucket_ctr", ratio("likes", "views")))
 
 
-def views_distribution(units: DataFrame) -> DataFrame:
-    """``(views, users, p)`` over users; p sums to 1."""
-    counts = units.groupBy("views").agg(F.count(F.lit(1)).alias("users"))
-    total = units.agg(F.count(F.lit(1)).alias("_n"))
-    return (with_row(counts, total)
-                  .select("views", "users", (F.col("users") / F.col("_n")).alias("p")))
+def views_distribution(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(views, users, p)`` over the users of each ``by`` group; p sums to 1."""
+    return _distribution(units, "views", by)
 
 
-def ctr_distribution(units: DataFrame, decimals: int = 2) -> DataFrame:
-    """``(floored ctr, users, p)`` over users with a ctr."""
-    with_ctr = (units.where(F.col("ctr").isNotNull())
-                     .select(floor_to("ctr", decimals).alias("ctr")))
-    counts = with_ctr.groupBy("ctr").agg(F.count(F.lit(1)).alias("users"))
-    total = with_ctr.agg(F.count(F.lit(1)).alias("_n"))
-    return (with_row(counts, total)
-                  .select("ctr", "users", (F.col("users") / F.col("_n")).alias("p")))
+def ctr_distribution(units: DataFrame, decimals: int = 2, by: Sequence[str] = ()) -> DataFrame:
+    """``(floored ctr, users, p)`` over the users with a ctr of each ``by`` group."""
+    with_ctr = units.where(F.col("ctr").isNotNull())
+    return _distribution(with_ctr.withColumn("ctr", floor_to("ctr", decimals)), "ctr", by)
+
+
+def _distribution(units: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    counts = units.groupBy(*by, value).agg(F.count(F.lit(1)).alias("users"))
+    total = counts.groupBy(*by).agg(F.sum("users").alias("_n"))
+    joined = counts.join(total, list(by)) if by else with_row(counts, total)
+    return joined.select(*by, value, "users", (F.col("users") / F.col("_n")).alias("p"))
 
 
 def histogram(units: DataFrame, value: str, bins: int = 50, by: Sequence[str] = ("exp_group",),
@@ -180,16 +183,11 @@ def ab_tests(units: DataFrame, control: int, treatment: int, buckets: int = 50,
     return out.select(*by, "test", *cols)
 
 
-def latest_os(time: str = "time"):
-    """Aggregate: the os of the latest row (ties: smallest value)."""
-    from feedpulse.operators.cube import latest_value
-    return latest_value("os", time)
-
-
-def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+def experiment_units(feed: DataFrame, experiments: DataFrame,
+                     attributes: Sequence[str] = ("os",)) -> DataFrame:
     """Per (experiment_id, exp_group, user_id): views, likes, ctr over the
-    experiment's days for its two groups, and the os of the user's latest
-    row in the period.
+    experiment's days for its two groups, and the attributes of the user's
+    latest row in the period.
 
     Events are first reduced to one row per group, user and day, and only
     these rows meet the experiments, by group and day. An experiment that
@@ -202,12 +200,13 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     # the experiments' overall span bounds the scan before any join
     daily = (in_period(feed, lo, hi).groupBy("exp_group", "user_id", F.to_date("time").alias("_day"))
              .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"),
-                  F.max("time").alias("time"), latest_os()))
+                  F.max("time").alias("time"), *map(latest_value, attributes)))
     days = arms.select("experiment_id", "exp_group",
                        F.explode(F.sequence("start_date", "end_date")).alias("_day")).distinct()
     return (daily.join(days, ["exp_group", "_day"])
                  .groupBy("experiment_id", "exp_group", "user_id")
-                 .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"), latest_os())
+                 .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+                      *map(latest_value, attributes))
                  .withColumn("ctr", ratio("likes", "views")))
 
 
@@ -240,3 +239,37 @@ def experiment_summary(feed: DataFrame, experiments: DataFrame,
                    "mean_control", "mean_treatment", F.col("u1").alias("statistic"),
                    F.when(~small, F.col("p_value")).alias("p_value"))
     return w.unionByName(mw)
+
+
+def segment_intervals(feed: DataFrame, experiments: DataFrame,
+                      dimensions: Sequence[str] = ("os", "source", "country"),
+                      replicates: int = 2000, seed: int = 0, level: float = 0.95) -> DataFrame:
+    """For every experiment and segment ('all' and each value of the
+    dimensions): users and ctr of both arms, their difference and its
+    bootstrap interval, null where an arm has no views."""
+    units = experiment_units(feed, experiments, dimensions).join(
+        experiments.select("experiment_id", "control_group", "treatment_group"), "experiment_id")
+    # arm 0 = control, 1 = treatment, so one bootstrap covers every experiment
+    arms = F.array(F.when(F.col("exp_group") == F.col("control_group"), 0),
+                   F.when(F.col("exp_group") == F.col("treatment_group"), 1))
+    segment = [F.struct(F.lit(d).alias("dimension"), v.alias("value"))
+               for d, v in [("all", F.lit("all")), *((d, as_text(d)) for d in dimensions)]]
+    units = (units.select("experiment_id", "views", "likes", *dimensions,
+                          F.explode(F.array_compact(arms)).alias("exp_group"))
+             .select("experiment_id", "exp_group", "views", "likes", F.explode(F.array(*segment)).alias("s"))
+             .select("experiment_id", "s.*", "exp_group", "views", "likes"))
+    by = ["experiment_id", "dimension", "value"]
+
+    def arm(k: int) -> list:
+        mine = F.col("exp_group") == k
+        name = ("control", "treatment")[k]
+        return [F.count_if(mine).alias(f"users_{name}"),
+                ratio(F.sum(F.when(mine, F.col("likes"))), F.sum(F.when(mine, F.col("views")))).alias(f"ctr_{name}")]
+
+    tail = (1 - level) / 2
+    bounds = poisson_bootstrap(units, 0, 1, replicates, seed, by, parts=2).groupBy(*by).agg(
+        F.percentile("diff", [tail, 1 - tail]).alias("_q"))
+    diff = F.col("ctr_control") - F.col("ctr_treatment")
+    return units.groupBy(*by).agg(*arm(0), *arm(1)).join(bounds, by, "left").select(
+        *by, "users_control", "users_treatment", "ctr_control", "ctr_treatment", diff.alias("diff"),
+        *[F.when(diff.isNotNull(), F.col("_q")[k]).alias(n) for k, n in enumerate(("lower", "upper"))])

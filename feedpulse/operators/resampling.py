@@ -1,57 +1,62 @@
-"""Resampling: Poisson bootstrap, exact-size samples, A/A checks and power
-simulation.
+"""Resampling: Poisson bootstrap, exact-size samples and A/A checks.
 
-Randomness comes from hashing (seed, purpose, keys), never from a random
-generator tied to task order, so every result is repeatable for a seed
-whatever the partitioning, and a task re-run after a lost executor draws
-the same numbers.
+Random draws are keyed by the seed and what they are for, never tied to task
+order, so every result is repeatable for a seed whatever the partitioning,
+and a task re-run after a lost executor draws the same numbers.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedpulse.functions.columns import hash_uniform, poisson1, ratio
-from feedpulse.functions.stats import welch_columns, welch_p
+from feedpulse.functions.columns import hash_uniform, ratio
 from feedpulse.operators.common import spread_groups, with_row
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
 
 
 def poisson_bootstrap(units: DataFrame, control: int, treatment: int, replicates: int = 2000,
-                      seed: int = 0) -> DataFrame:
-    """Per replicate: each arm's ``sum(w likes) / sum(w views)`` with an
-    independent Poisson(1) weight per user and replicate, and their
+                      seed: int = 0, by: Sequence[str] = (), parts: int = 16) -> DataFrame:
+    """Per ``by`` group and replicate: each arm's ``sum(w likes) / sum(w views)``
+    with an independent Poisson(1) weight per user and replicate, and their
     difference (control minus treatment).
 
-    Users expand into replicates inside one generated stage and are summed
-    per replicate straight away; partial aggregation sends one row per
-    replicate and task through the shuffle.
+    Users with equal views and likes form one cell. The weights of a cell's c
+    users add up to a Poisson(c) count, which is drawn at once, so the work
+    grows with the number of different cells, not with users. The cells of an
+    arm are shared out to ``parts`` groups.
     """
-    arms = units.where(F.col("exp_group").isin(control, treatment))
-    rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    expanded = arms.select("exp_group", "user_id", "views", "likes", rep)
-    w = poisson1(hash_uniform(seed, "poisson_bootstrap", "replicate", "exp_group", "user_id"))
-    weighted = expanded.withColumn("_w", w)
-    is_c = F.col("exp_group") == control
-    is_t = F.col("exp_group") == treatment
-
-    def wsum(flag, col):
-        return F.sum(F.when(flag, F.col("_w") * F.col(col)))
-
-    agg = weighted.groupBy("replicate").agg(
-        wsum(is_c, "likes").alias("_lc"), wsum(is_c, "views").alias("_vc"),
-        wsum(is_t, "likes").alias("_lt"), wsum(is_t, "views").alias("_vt"))
-    cc = F.when(F.col("_vc") != 0, F.col("_lc") / F.col("_vc"))
-    ct = F.when(F.col("_vt") != 0, F.col("_lt") / F.col("_vt"))
-    return agg.select(F.col("replicate").cast("int"), cc.alias("ctr_control"),
-                      ct.alias("ctr_treatment"), (cc - ct).alias("diff"))
+    by = list(by)
+    cells = (units.where(F.col("exp_group").isin(control, treatment) & ((F.col("views") > 0) | (F.col("likes") > 0)))
+             .groupBy(*by, "exp_group", "views", "likes").agg(F.count(F.lit(1)).alias("users"))
+             .withColumn("_part", F.pmod(F.xxhash64("views", "likes"), F.lit(parts))))
+    keys = [*by, "exp_group"]
+    types = ", ".join(f"`{k}` {cells.schema[k].dataType.simpleString()}" for k in keys)
+
+    def resample(frame: pd.DataFrame) -> pd.DataFrame:
+        likes, views = np.zeros(replicates), np.zeros(replicates)
+        for g, v, k, n in frame[["exp_group", "views", "likes", "users"]].itertuples(index=False):
+            w = np.random.default_rng([seed, g % 2 ** 32, v, k]).poisson(n, replicates)
+            likes += w * k
+            views += w * v
+        first = frame.iloc[0]
+        return pd.DataFrame({**{c: first[c] for c in keys},
+                             "replicate": np.arange(1, replicates + 1), "likes": likes, "views": views})
+
+    weighted = (spread_groups(cells, [*keys, "_part"]).groupBy(*keys, "_part")
+                .applyInPandas(resample, f"{types}, replicate int, likes double, views double"))
+
+    def arm_ctr(arm: int):
+        mine = F.col("exp_group") == arm
+        return ratio(F.sum(F.when(mine, F.col("likes"))), F.sum(F.when(mine, F.col("views"))))
+
+    return (weighted.groupBy(*by, "replicate")
+            .agg(arm_ctr(control).alias("ctr_control"), arm_ctr(treatment).alias("ctr_treatment"))
+            .withColumn("diff", F.col("ctr_control") - F.col("ctr_treatment")))
 
 
 def bootstrap_interval(boot: DataFrame, units: DataFrame, control: int, treatment: int,
@@ -72,76 +77,66 @@ def bootstrap_interval(boot: DataFrame, units: DataFrame, control: int, treatmen
         "share_positive")
 
 
-def _margin(n: int) -> float:
-    """Extra expected candidates so that a shortfall is vanishingly rare."""
-    return n + 10.0 * math.sqrt(n) + 50.0
+#: Ranges of the random draw that are numbered in parallel.
+DRAW_BLOCKS = 4096
 
 
-def sample_per_group(units: DataFrame, n: int, seed: int, keys: Sequence[str] = ("exp_group",),
-                     purpose: str = "sample") -> DataFrame:
-    """Exactly min(n, users) distinct users per ``keys`` group, each with the
-    same chance, repeatable for a seed.
+def numbered(units: DataFrame, keys: Sequence[str], draw: Column, first: int | None = None) -> DataFrame:
+    """Number the rows of each ``keys`` group from 0, in the order of a uniform
+    ``draw``, as ``_number``; with ``first``, keep only that many of each group.
 
-    Users are ranked by a hashed uniform. Only users whose draw is below a
-    per-group threshold (n plus a wide margin over the group size) reach the
-    ranking window, so a group of any size sends about n rows to one task.
-    A group whose threshold let through fewer than it needs is ranked over
-    all its users instead, so the sample is always exact.
+    Equal ranges of the draw hold about equally many rows. Each range is
+    numbered by itself, on top of the row counts of the ranges before it, and
+    ranges past ``first`` are left out before any shuffle.
     """
     keys = list(keys)
-    u = units.withColumn("_u", hash_uniform(seed, purpose, *keys, "user_id"))
-    sizes = units.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    thr = sizes.withColumn("_thr", F.least(F.lit(1.0), F.lit(_margin(n)) / F.col("_size")))
-    cand = u.join(F.broadcast(thr), keys).where(F.col("_u") <= F.col("_thr"))
-    kept = cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kept"))
-    short = (thr.join(kept, keys, "left")
-                .where(F.coalesce(F.col("_kept"), F.lit(0)) < F.least(F.col("_size"), F.lit(n)))
-                .select(*keys))
-    fallback = u.join(F.broadcast(short), keys)
-    pool = cand.drop("_size", "_thr").join(F.broadcast(short), keys, "left_anti").unionByName(
-        fallback)
-    rn = F.row_number().over(Window.partitionBy(*keys).orderBy("_u", "user_id"))
-    return pool.withColumn("_rn", rn).where(F.col("_rn") <= n).drop("_rn", "_u")
+    rows = units.withColumn("_u", draw).withColumn("_block", F.floor(F.col("_u") * DRAW_BLOCKS))
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *keys, "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    if first is not None:
+        starts = starts.where(F.col("_start") < first)
+    place = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy("_u", "user_id"))
+    out = rows.join(starts, [*keys, "_block"]).withColumn("_number", F.col("_start") + place - 1)
+    if first is not None:
+        out = out.where(F.col("_number") < first)
+    return out.drop("_u", "_block", "_start")
+
+
+def sample_per_group(units: DataFrame, n: int, seed: int, keys: Sequence[str] = ("exp_group",),
+                     purpose: str = "sample") -> DataFrame:
+    """Exactly min(n, users) distinct users per ``keys`` group, each with the
+    same chance, repeatable for a seed."""
+    return numbered(units, keys, hash_uniform(seed, purpose, *keys, "user_id"), n).drop("_number")
 
 
 def aa_samples(units: DataFrame, groups: Sequence[int], n: int, iterations: int, seed: int
                ) -> DataFrame:
-    """Per iteration, an independent sample of n users (without replacement)
-    from each group: rows (iteration, exp_group, user_id, ctr).
+    """Per iteration, an independent sample of min(n, users) users (without
+    replacement) from each group: rows (iteration, exp_group, user_id, ctr).
 
-    Every (iteration, user) pair gets its own hashed draw inside one
-    generated stage, and only draws below the group's threshold survive, so
-    about n rows per (iteration, group) reach the ranking window.
+    The users of a group are numbered once; each iteration draws distinct
+    numbers and looks them up, so the rows made are n per group and
+    iteration, whatever the number of users.
     """
     arms = units.where(F.col("exp_group").isin(list(groups)) & F.col("ctr").isNotNull())
-    sizes = arms.groupBy("exp_group").agg(F.count(F.lit(1)).alias("_size"))
-    thr = sizes.withColumn("_thr", F.least(F.lit(1.0), F.lit(_margin(n)) / F.col("_size")))
-    base = arms.join(F.broadcast(thr), "exp_group").select(
-        "exp_group", "user_id", "ctr", "_size", "_thr")
-    it = F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration")
-    draw = hash_uniform(seed, "aa", "iteration", "exp_group", "user_id")
-    cand = (base.select("*", it).withColumn("_u", draw)
-                .where(F.col("_u") <= F.col("_thr")))
-    kept = cand.groupBy("iteration", "exp_group").agg(F.count(F.lit(1)).alias("_kept"))
-    # (iteration, group) pairs whose candidates fall short, including pairs
-    # with no candidate at all; normally none
-    need = thr.select("exp_group", F.least(F.col("_size"), F.lit(n)).alias("_need"), it)
-    short = (need.join(kept, ["iteration", "exp_group"], "left")
-                 .where(F.coalesce(F.col("_kept"), F.lit(0)) < F.col("_need"))
-                 .select("iteration", "exp_group"))
-    # those pairs are ranked over all users of the group: expand only them
-    fallback = (base.join(F.broadcast(short), "exp_group").withColumn("_u", draw))
-    cols = ["iteration", "exp_group", "user_id", "ctr", "_u"]
-    pool = (cand.select(*cols).join(F.broadcast(short), ["iteration", "exp_group"], "left_anti")
-                .unionByName(fallback.select(*cols)))
-    # a group no larger than n is taken whole in every iteration: no ranking
-    whole = thr.where(F.col("_size") <= n).select("exp_group")
-    taken = pool.join(F.broadcast(whole), "exp_group", "left_semi")
-    ranked = pool.join(F.broadcast(whole), "exp_group", "left_anti")
-    rn = F.row_number().over(Window.partitionBy("iteration", "exp_group")
-                             .orderBy("_u", "user_id"))
-    picked = ranked.withColumn("_rn", rn).where(F.col("_rn") <= n).drop("_rn")
-    return taken.unionByName(picked).drop("_u")
+    people = numbered(arms, ["exp_group"], hash_uniform(seed, "aa", "exp_group", "user_id"))
+    turns = arms.groupBy("exp_group").agg(F.count(F.lit(1)).alias("size")).select(
+        "exp_group", "size", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration"))
+    at_once = max(1, 100_000 // n)  # iterations whose numbers are held together
+
+    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), at_once):
+                part = frame.iloc[start:start + at_once]
+                numbers = [np.random.default_rng([seed, g % 2 ** 32, i]).choice(size, min(n, size), replace=False)
+                           for g, size, i in part[["exp_group", "size", "iteration"]].itertuples(index=False)]
+                rows = part[["exp_group", "iteration"]].loc[part.index.repeat([len(x) for x in numbers])]
+                yield rows.assign(_number=np.concatenate(numbers))
+
+    drawn = spread_groups(turns, ["exp_group", "iteration"]).mapInPandas(
+        draw, "exp_group int, iteration int, _number long")
+    return drawn.join(people, ["exp_group", "_number"]).select("iteration", "exp_group", "user_id", "ctr")
 
 
 def aa_pvalues(units: DataFrame, group_a: int, group_b: int, n: int = 500,
@@ -166,121 +161,3 @@ def aa_summary(pvalues: DataFrame, n: int) -> DataFrame:
         F.count(F.lit(1)).alias("iterations"), F.lit(n).cast("bigint").alias("n"),
         (100.0 * F.avg(F.when(p.isNotNull(), (p <= 0.05).cast("double")))).alias("share_le_005"),
         (100.0 * F.avg(F.when(p.isNotNull(), (p < 0.05).cast("double")))).alias("share_lt_005"))
-
-
-# ---------------------------------------------------------------- power ----
-
-SIM_SCHEMA = T.StructType([
-    T.StructField("scenario", T.IntegerType()),
-    T.StructField("iteration", T.IntegerType()),
-    T.StructField("n_control", T.LongType()),
-    T.StructField("mean_control", T.DoubleType()),
-    T.StructField("_var_control", T.DoubleType()),
-    T.StructField("n_treatment", T.LongType()),
-    T.StructField("mean_treatment", T.DoubleType()),
-    T.StructField("_var_treatment", T.DoubleType()),
-])
-
-# Distinct values of an empirical distribution that may be shipped to every
-# task. Distinct view counts are bounded by sqrt(2 * total views) and
-# distinct two-decimal CTRs by sqrt(200 * total likes) + 101, so this limit
-# holds far beyond the sizes the simulation is meant for.
-MAX_DISTRIBUTION_VALUES = 2_000_000
-
-
-def _collect_distribution(dist: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
-    n = dist.count()
-    if n > MAX_DISTRIBUTION_VALUES:
-        raise ValueError(f"{value} distribution has {n} distinct values;"
-                         f" at most {MAX_DISTRIBUTION_VALUES} can be shipped to tasks")
-    rows = dist.select(value, "p").orderBy(value).collect()
-    vals = np.array([r[0] for r in rows], dtype=float)
-    p = np.array([r[1] for r in rows], dtype=float)
-    return vals, p / p.sum()
-
-
-# Iterations simulated together; each block has its own generator, so the
-# result depends on the seed and the block, never on how work is split.
-SIM_BLOCK = 256
-
-
-def _simulator(views: tuple, ctrs: tuple, scenarios: dict, seed: int):
-    vv, vp = views
-    cv, cp = ctrs
-    vcdf = np.cumsum(vp)
-    ccdf = np.cumsum(cp)
-
-    def draw(rng, cdf, vals, shape):
-        idx = np.searchsorted(cdf, rng.random(shape), side="right")
-        return vals[np.minimum(idx, len(vals) - 1)]
-
-    def moments(x: np.ndarray):
-        n = x.shape[1]
-        var = x.var(axis=1, ddof=1) if n > 1 else np.full(x.shape[0], np.nan)
-        return np.full(x.shape[0], n, dtype=np.int64), x.mean(axis=1), var
-
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        sc, blk = int(block["scenario"].iloc[0]), int(block["block"].iloc[0])
-        its = np.sort(block["iteration"].to_numpy())
-        n, threshold, effect = scenarios[sc]
-        rng = np.random.default_rng([seed, sc, blk])
-        k = len(its)
-        arms = []
-        for arm in (0, 1):
-            v = draw(rng, vcdf, vv, (k, n))
-            c = np.clip(draw(rng, ccdf, cv, (k, n)), 0.0, 1.0)
-            if arm == 1 and effect:
-                extra = (1 + rng.binomial(1, 0.5, (k, n))) * rng.binomial(1, 0.9, (k, n))
-                v = v + (v >= threshold) * extra
-            arms.append(moments(rng.binomial(v.astype(np.int64), c).astype(float)))
-        (n0, m0, v0), (n1, m1, v1) = arms
-        return pd.DataFrame({"scenario": sc, "iteration": its.astype(np.int32),
-                             "n_control": n0, "mean_control": m0, "_var_control": v0,
-                             "n_treatment": n1, "mean_treatment": m1, "_var_treatment": v1})
-
-    return run
-
-
-def power_simulation(units: DataFrame, sizes: Sequence[int], thresholds: Sequence[int],
-                     iterations: int = 20000, seed: int = 0, alpha: float = 0.05,
-                     effect: bool = True, ctr_decimals: int = 2) -> DataFrame:
-    """Power of the planned experiment for each (n, threshold) by simulation.
-
-    Per iteration and arm, n view counts and n CTRs are drawn independently
-    from the users' empirical distributions; arm B adds
-    (1 + Bernoulli(0.5)) * Bernoulli(0.9) views to draws of at least
-    ``threshold`` views; likes ~ Binomial(views, ctr clamped to [0, 1]); a
-    Welch test compares likes. Power is the share of iterations with
-    p < ``alpha``.
-
-    The two distributions are aggregates with a proven size bound and go to
-    every task; the iterations are rows of a Spark frame grouped into blocks
-    of ``SIM_BLOCK``, each block simulated as NumPy matrices in one task and
-    reduced to per-arm moments, from which the JVM computes the tests.
-    """
-    from feedpulse.functions.columns import floor_to
-    spark = units.sparkSession
-    vdist = units.groupBy("views").agg(F.count(F.lit(1)).alias("p"))
-    cdist = (units.where(F.col("ctr").isNotNull())
-                  .groupBy(floor_to("ctr", ctr_decimals).alias("ctr"))
-                  .agg(F.count(F.lit(1)).alias("p")))
-    views = _collect_distribution(vdist, "views")
-    ctrs = _collect_distribution(cdist, "ctr")
-    grid = [(int(n), int(t)) for n in sizes for t in thresholds]
-    scenarios = {i: (n, t, effect) for i, (n, t) in enumerate(grid)}
-    it = (spark.range(len(grid)).select(F.col("id").cast("int").alias("scenario"))
-          .select("scenario", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration"))
-          .withColumn("block", F.floor((F.col("iteration") - 1) / SIM_BLOCK).cast("int")))
-    n_blocks = len(grid) * (-(-iterations // SIM_BLOCK))
-    sim = (spread_groups(it, ["scenario", "block"], n_blocks)
-           .groupBy("scenario", "block")
-           .applyInPandas(_simulator(views, ctrs, scenarios, seed), SIM_SCHEMA))
-    tests = sim.select("scenario", "iteration", "n_control", "n_treatment", "mean_control",
-                       "mean_treatment", "_var_control", "_var_treatment", *welch_columns())
-    tests = tests.select("scenario", "iteration", welch_p())
-    power = tests.groupBy("scenario").agg(
-        F.count(F.lit(1)).alias("iterations"),
-        F.avg(F.coalesce((F.col("p_value") < alpha).cast("double"), F.lit(0.0))).alias("power"))
-    keys = spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(grid)],
-                                 "scenario int, n bigint, threshold bigint")
-    return keys.join(power, "scenario").select("n", "threshold", "iterations", "power")

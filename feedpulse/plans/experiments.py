@@ -13,8 +13,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions.columns import as_text, in_period, is_like, is_view, ratio
 from feedpulse.operators import experiments as ops
+from feedpulse.operators import power
 from feedpulse.operators import resampling as rs
+from feedpulse.operators.cube import latest_value
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
 from feedpulse.session import scratch_dir
 from feedpulse.sources.sinks import save_table
@@ -327,9 +330,8 @@ def bootstrap_histogram(spark: SparkSession, folder: str, start=AB_START, end=AB
 def experiment_power(spark: SparkSession, folder: str, iterations: int = 20000,
                      threshold: int = 50, seed: int = SEED) -> DataFrame:
     """Simulated power at half the week's users per arm."""
-    units = _units(spark, folder, AA_START, AA_END).persist(StorageLevel.MEMORY_AND_DISK)
-    n = units.count() // 2
-    out = rs.power_simulation(units, [n], [threshold], iterations, seed)
+    units = _units(spark, folder, AA_START, AA_END)
+    out = power.power_simulation(units, [units.count() // 2], [threshold], iterations, seed)
     return out.select("n", "iterations", "power")
 
 
@@ -342,7 +344,7 @@ def power_by_sample_size(spark: SparkSession, folder: str, sizes=POWER_SIZES,
                          seed: int = SEED) -> DataFrame:
     """Simulated power for each (users per arm, effect threshold)."""
     units = _units(spark, folder, AA_START, AA_END)
-    return rs.power_simulation(units, sizes, thresholds, iterations, seed)
+    return power.power_simulation(units, sizes, thresholds, iterations, seed)
 
 
 def ctr_experiment_tests(spark: SparkSession, folder: str, start=AB_START, end=AB_END,
@@ -364,3 +366,27 @@ def multi_experiment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Welch and Mann-Whitney tests for every experiment and OS segment."""
     t = load_tables(spark, folder)
     return ops.experiment_summary(t.feed, t.experiments)
+
+
+def experiment_segment_intervals(spark: SparkSession, folder: str, replicates: int = 2000,
+                                 seed: int = SEED) -> DataFrame:
+    """In which OS, source and country segments each experiment changed CTR:
+    difference between the arms with a bootstrap interval."""
+    t = load_tables(spark, folder)
+    return ops.segment_intervals(t.feed, t.experiments, replicates=replicates, seed=seed)
+
+
+def required_sample_size(spark: SparkSession, folder: str, target: float = 0.8, threshold: int = 50,
+                         out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    """Users per arm that the planned experiment needs, for all users and each
+    OS. The distributions of views and of CTR that it draws from are kept."""
+    t = load_tables(spark, folder)
+    users = (in_period(t.feed, AA_START, AA_END).groupBy("user_id")
+             .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"), latest_value("os"))
+             .withColumn("ctr", ratio("likes", "views")))
+    units = users.select("user_id", "views", "likes", "ctr",
+                         F.explode(F.array(F.lit("all"), as_text("os"))).alias("segment"))
+    base = out_dir or scratch_dir(spark, "sample_size")
+    save_table(ops.views_distribution(units, ["segment"]), os.path.join(base, "views"))
+    save_table(ops.ctr_distribution(units, by=["segment"]), os.path.join(base, "ctr"))
+    return power.required_sample_size(units, threshold, target, seed=seed)

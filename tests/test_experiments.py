@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from feedpulse.operators import experiments as ops
+from feedpulse.operators import power
 from feedpulse.operators import resampling as rs
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
 from feedpulse.plans import experiments as ex
@@ -205,9 +206,9 @@ def test_aa_calibrated_on_null_data(spark):
 
 def test_power_near_alpha_without_effect_and_rises(spark, sf001):
     units = ex._units(spark, sf001, ex.AA_START, ex.AA_END)
-    null = rs.power_simulation(units, [200], [50], iterations=600, seed=1, effect=False).first()
+    null = power.power_simulation(units, [200], [50], iterations=600, seed=1, effect=False).first()
     assert abs(null["power"] - 0.05) < 3 * math.sqrt(0.05 * 0.95 / 600) + 0.01
-    grid = rs.power_simulation(units, [50, 400], [1], iterations=600, seed=1).collect()
+    grid = power.power_simulation(units, [50, 400], [1], iterations=600, seed=1).collect()
     pw = {r["n"]: r["power"] for r in grid}
     assert pw[400] > pw[50]
 
@@ -225,3 +226,65 @@ def test_multi_experiment_summary_matches_single_tests(spark, sf001):
             r = out[(eid, "all", "ttest")]
             assert r["statistic"] == pytest.approx(single["t"])
             assert r["p_value"] == pytest.approx(single["p_value"])
+
+
+def test_aa_samples_are_distinct_users_at_any_group_size(spark):
+    rows = [(g, u, 0.1) for g, size in ((1, 30), (2, 100), (3, 20000)) for u in range(size)]
+    df = spark.createDataFrame(rows, "exp_group int, user_id bigint, ctr double")
+    s = rs.aa_samples(df, [1, 2, 3], 100, 20, seed=1)
+    found = s.groupBy("exp_group", "iteration").agg(F.count("*").alias("n"), F.countDistinct("user_id").alias("d"))
+    assert found.select("exp_group", "n", "d").distinct().orderBy("exp_group").collect() == [
+        (1, 30, 30), (2, 100, 100), (3, 100, 100)]
+    assert found.count() == 60
+    # 2,000 draws out of 20,000 users hardly repeat across iterations, and reach all of them alike
+    users = s.where("exp_group = 3").agg(F.countDistinct("user_id"), F.avg("user_id")).first()
+    assert users[0] > 1800 and abs(users[1] - 10000) < 600
+
+
+def test_likes_distribution_against_drawing_users_one_by_one(spark):
+    rng = np.random.default_rng(2)
+    views = rng.integers(0, 90, 400)
+    rows = [(int(u), int(v), float(rng.random()) if v else None) for u, v in enumerate(views)]
+    df = spark.createDataFrame(rows, "user_id long, views long, ctr double")
+    likes = power.likes_distributions(df, [50]).first()["likes"]
+    ctr = np.floor(np.array([r[2] for r in rows if r[2] is not None]) * 100) / 100
+    v = rng.choice(views, 400_000)
+    a = rng.binomial(v, rng.choice(ctr, len(v)))
+    v = v + (v >= 50) * (1 + rng.binomial(1, 0.5, len(v))) * rng.binomial(1, 0.9, len(v))
+    b = rng.binomial(v, rng.choice(ctr, len(v)))
+    for arm, drawn in (("a", a), ("b", b)):
+        p = np.array([x[arm] for x in likes]) / sum(x[arm] for x in likes)
+        k = np.array([x["likes"] for x in likes])
+        assert abs(p @ k - drawn.mean()) < 0.15
+        assert abs(math.sqrt(p @ k ** 2 - (p @ k) ** 2) - drawn.std()) < 0.15
+        assert abs(p[0] - (drawn == 0).mean()) < 0.005
+
+
+def test_required_sample_size_has_the_target_power(spark):
+    rows = [(u, 40 + u % 40, 0.5, "all") for u in range(2000)] + [(u, 3, 0.5, "light") for u in range(10)]
+    df = spark.createDataFrame(rows, "user_id long, views long, ctr double, segment string")
+    got = {r.segment: r for r in power.required_sample_size(df, iterations=4000).collect()}
+    assert got["light"].n_required is None and got["light"].feasible is False and got["light"].reach == 0
+    assert got["all"].users == 2000 and got["all"].reach == 0.75
+    n = got["all"].n_required
+    assert got["all"].feasible == (2 * n <= 2000)
+    reached = power.power_simulation(df.where("segment = 'all'"), [n], [50], 20000, seed=9).first()["power"]
+    assert abs(reached - 0.8) < 0.02
+
+
+def test_segment_intervals_agree_with_single_bootstrap(spark, sf001):
+    rows = ex.experiment_segment_intervals(spark, sf001, replicates=1000).collect()
+    assert len({(r.experiment_id, r.dimension, r.value) for r in rows}) == len(rows)
+    whole = [r for r in rows if r.dimension == "all"]
+    assert len(whole) == 3
+    for r in whole:
+        for d in ("os", "source", "country"):
+            parts = [x for x in rows if x.experiment_id == r.experiment_id and x.dimension == d]
+            assert sum(x.users_control for x in parts) == r.users_control
+            assert sum(x.users_treatment for x in parts) == r.users_treatment
+        e = duck(sf001).execute("SELECT start_date, end_date, control_group, treatment_group FROM experiments"
+                                f" WHERE experiment_id = {r.experiment_id}").fetchone()
+        one = ex.bootstrap_ctr_interval(spark, sf001, str(e[0])[:10], str(e[1])[:10], e[2], e[3], 1000, 5).first()
+        assert r.diff == pytest.approx(one["point"])
+        width = one["upper"] - one["lower"]
+        assert abs(r.lower - one["lower"]) < 0.15 * width and abs(r.upper - one["upper"]) < 0.15 * width
