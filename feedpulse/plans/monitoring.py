@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import monitoring as ops
 from feedpulse.operators.calendar import last_event_time
-from feedpulse.session import scratch_dir
+from feedpulse.session import job_dir
 from feedpulse.sources.outbox import deliver
 from feedpulse.sources.tables import load_tables
 
@@ -33,7 +33,8 @@ def metric_alerts(spark: SparkSession, folder: str, as_of=None, alpha: float = 1
     delivered to the outbox."""
     t, at = _setup(spark, folder, as_of)
     alerts = ops.metric_alerts(ops.window_metrics(t.feed, t.messages, at), alpha)
-    deliver(alerts, outbox or scratch_dir(spark, "outbox"), "metric_alerts", at)
+    deliver(alerts, outbox or job_dir(
+        spark, "outbox", [t.location("feed_actions"), t.location("message_actions")]), "metric_alerts", at)
     return alerts
 
 

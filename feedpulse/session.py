@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -52,8 +53,8 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def scratch_dir(spark: SparkSession, name: str | None = None) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def _shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint directory.
 
     The location comes from ``spark.checkpoint.dir``. Only a local session
     without that setting gets a private temporary folder, which is then
@@ -72,5 +73,24 @@ def scratch_dir(spark: SparkSession, name: str | None = None) -> str:
         spark.sparkContext.setCheckpointDir(base)
     elif not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(base)
-    sub = f"{name or 'run'}-{uuid.uuid4().hex[:12]}"
-    return os.path.join(base, sub) if "://" not in base else f"{base.rstrip('/')}/{sub}"
+    return base.rstrip("/")
+
+
+def scratch_dir(spark: SparkSession, name: str | None = None) -> str:
+    """A fresh folder under the cluster's shared checkpoint directory."""
+    return f"{_shared_dir(spark)}/{name or 'run'}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str, tables: Iterable[str]) -> str:
+    """The folder of a job over the given tables, under the shared checkpoint directory.
+
+    The same files give the same folder, so a job that stopped finds what it
+    wrote; other tables, or the same ones written anew, give another one.
+    """
+    state = hashlib.sha256()
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.getFileStatus(path)
+        state.update(f"{found.getPath()} {found.getLen()} {found.getModificationTime()}\n".encode())
+    return f"{_shared_dir(spark)}/{name}-{state.hexdigest()[:16]}"

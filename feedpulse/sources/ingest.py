@@ -3,7 +3,8 @@
 Raw files are read under the declared schema (a file missing a declared
 column fails the job); rows that break a rule go to a quarantine table with
 the reason, the rest to the table partitioned by the day of ``time``. Both
-writes replace only the days they contain, so a rerun leaves one copy.
+writes replace every day of the input and no other, so after a rerun valid
+and rejected rows add up to the input, also on days that one side has left.
 Repeated rows are kept: identical actions in one second cannot be told apart.
 """
 
@@ -44,8 +45,9 @@ def split(rows: DataFrame, rule: tuple[Column, str]) -> tuple[DataFrame, DataFra
 def ingest(rows: DataFrame, rule: tuple[Column, str], table: str, quarantine: str) -> None:
     """Write valid rows to ``table`` and rejected rows to ``quarantine``."""
     valid, bad = split(rows, rule)
-    overwrite_partitions(valid, table)
-    overwrite_partitions(bad, quarantine)
+    days = [r[0] for r in rows.where("time is not null").select(event_date()).distinct().collect()]
+    overwrite_partitions(valid, table, days=days)
+    overwrite_partitions(bad, quarantine, days=days)
 
 
 def table_schema(raw: T.StructType) -> T.StructType:

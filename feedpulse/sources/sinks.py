@@ -2,12 +2,14 @@
 
 Tables are Parquet folders partitioned by a date column. A write replaces
 only the partitions present in the written frame (dynamic partition
-overwrite), so rerunning a day leaves exactly one copy of it.
+overwrite) and the days it is said to cover, so rerunning a day leaves exactly
+one copy of it, or none if it has no rows any more.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,19 +35,41 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
           .partitionBy(partition_by).parquet(path))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_date") -> None:
-    """Write ``df`` into the table at ``path``, replacing only the partitions
-    it contains.
+def _partition_files(spark: SparkSession, path: str, partition_by: str, days: Iterable) -> dict[str, set[str]]:
+    """File names in the folder of each of the days that has one."""
+    found = {}
+    for day in days:
+        folder = f"{path}/{partition_by}={day}"
+        fs, p = _fs_path(spark, folder)
+        if fs.exists(p):
+            found[folder] = {f.getPath().getName() for f in fs.listStatus(p)}
+    return found
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_date",
+                         days: Iterable = ()) -> None:
+    """Write ``df`` into the table at ``path``, replacing the partitions it
+    contains and emptying those of ``days`` that it has no rows for.
+
+    Every write gives its files new names, so a partition of ``days`` with the
+    same files as before was not written; an empty file takes their place.
 
     A rebalance on the partition column clusters each day into few files,
     and adaptive execution splits any day too large for one task, so a
     heavy day is written by several tasks instead of one.
     """
+    spark, days = df.sparkSession, list(days)
+    before = _partition_files(spark, path, partition_by, days)
     (df.hint("rebalance", partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by)
        .parquet(path))
+    after = _partition_files(spark, path, partition_by, days)
+    nothing = spark.createDataFrame([], df.drop(partition_by).schema)
+    for folder, files in before.items():
+        if after.get(folder) == files:
+            nothing.write.mode("overwrite").parquet(folder)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

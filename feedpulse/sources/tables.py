@@ -141,10 +141,10 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(
-                self.spark, self._locate(name), SCHEMAS[name], name)
+                self.spark, self.location(name), SCHEMAS[name], name)
         return self._cache[name]
 
-    def _locate(self, name: str) -> str:
+    def location(self, name: str) -> str:
         """``<name>.parquet`` in the folder, or a day-partitioned ``<name>``
         folder as the ingestion jobs write it."""
         from feedpulse.sources.sinks import path_exists

@@ -1,6 +1,7 @@
 """Ingestion, the cube table and the streaming jobs: equal to batch, rerun-safe
 and restart-safe."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -49,7 +50,6 @@ def test_ingest_rejects_missing_column(spark, tmp_path):
 def test_cube_backfill_resumes_without_duplicates(spark, sf001):
     from feedpulse.operators import cube as cube_ops
     from feedpulse.sources import cube_table
-    import datetime as dt
     t = load_tables(spark, sf001)
     base = tempfile.mkdtemp(prefix="cube-")
     target, progress = os.path.join(base, "cube"), os.path.join(base, "_progress")
@@ -205,3 +205,52 @@ def test_reports_are_delivered_once_per_run(spark, sf001):
     sent = spark.read.json(os.path.join(box, "job=feed_morning_report", runs[0]))
     assert sent.count() == 8
     assert sent.where("text IS NOT NULL").count() == 1
+
+
+def test_ingesting_corrected_files_again_leaves_no_old_rows(spark):
+    from feedpulse.sources import ingest
+    from feedpulse.sources.tables import MESSAGE_ACTIONS
+    work = tempfile.mkdtemp(prefix="ingest-again-")
+    table, rejected = os.path.join(work, "table"), os.path.join(work, "rejected")
+
+    def load(rows):
+        full = [(dt.datetime(2024, 3, day, 12), user, receiver, 0, "iOS", None, None, None, None, None)
+                for day, user, receiver in rows]
+        ingest.ingest(spark.createDataFrame(full, MESSAGE_ACTIONS), ingest.message_rule(), table, rejected)
+        return [sorted(tuple(r) for r in spark.read.schema(s).parquet(p).select("user_id", "receiver_id").collect())
+                for p, s in ((table, ingest.MESSAGE_TABLE), (rejected, ingest.MESSAGE_QUARANTINE))]
+
+    assert load([(2, 1, 5), (2, 2, None), (3, 3, 6), (5, 4, 7)]) == [[(1, 5), (3, 6), (4, 7)], [(2, None)]]
+    assert load([(2, 1, 5), (2, 2, 8), (3, 3, None)]) == [[(1, 5), (2, 8), (4, 7)], [(3, None)]]
+
+
+def test_backfill_resumes_at_its_default_place(spark, sf0001):
+    from feedpulse.sources import cube_table
+    seen = []
+    whole = cube_table.load_cube_days
+
+    def watched(spark, cube, path, days):
+        seen.append((path, days[0]))
+        if len(seen) == 2:
+            raise InterruptedError("stopped for the test")
+        whole(spark, cube, path, days)
+
+    cube_table.load_cube_days = watched
+    try:
+        with pytest.raises(InterruptedError):
+            reports.cube_backfill(spark, sf0001, "2024-03-02", "2024-03-04", chunk_days=1)
+        got = reports.cube_backfill(spark, sf0001, "2024-03-02", "2024-03-04", chunk_days=1)
+    finally:
+        cube_table.load_cube_days = whole
+    assert [d.day for _, d in seen] == [2, 3, 3, 4]
+    assert len({path for path, _ in seen}) == 1
+    assert got.select("event_date").distinct().count() == 3
+
+
+def test_app_report_carries_the_export(spark, sf0001):
+    box = tempfile.mkdtemp(prefix="outbox-")
+    reports.app_morning_report(spark, sf0001, outbox=box)
+    files = [f for f in os.listdir(os.path.join(box, "job=user_day_export")) if f.endswith(".csv")]
+    assert len(files) == 1
+    sent = spark.read.option("header", True).csv(os.path.join(box, "job=user_day_export", files[0]))
+    assert sent.count() == reports.user_day_export(spark, sf0001).count() > 0
