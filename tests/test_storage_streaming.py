@@ -226,6 +226,10 @@ def test_ingesting_corrected_files_again_leaves_no_old_rows(spark):
 
 def test_backfill_resumes_at_its_default_place(spark, sf0001):
     from feedpulse.sources import cube_table
+    # new files, so that no earlier run has a table for them
+    folder = tempfile.mkdtemp(prefix="events-")
+    for name in ("feed_actions", "message_actions"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     seen = []
     whole = cube_table.load_cube_days
 
@@ -238,8 +242,8 @@ def test_backfill_resumes_at_its_default_place(spark, sf0001):
     cube_table.load_cube_days = watched
     try:
         with pytest.raises(InterruptedError):
-            reports.cube_backfill(spark, sf0001, "2024-03-02", "2024-03-04", chunk_days=1)
-        got = reports.cube_backfill(spark, sf0001, "2024-03-02", "2024-03-04", chunk_days=1)
+            reports.cube_backfill(spark, folder, "2024-03-02", "2024-03-04", chunk_days=1)
+        got = reports.cube_backfill(spark, folder, "2024-03-02", "2024-03-04", chunk_days=1)
     finally:
         cube_table.load_cube_days = whole
     assert [d.day for _, d in seen] == [2, 3, 3, 4]
