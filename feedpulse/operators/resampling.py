@@ -136,7 +136,8 @@ def aa_samples(units: DataFrame, groups: Sequence[int], n: int, iterations: int,
 
     drawn = spread_groups(turns, ["exp_group", "iteration"]).mapInPandas(
         draw, "exp_group int, iteration int, _number long")
-    return drawn.join(people, ["exp_group", "_number"]).select("iteration", "exp_group", "user_id", "ctr")
+    # the planner cannot know how many numbers are drawn and would broadcast them
+    return drawn.join(people.hint("shuffle_hash"), ["exp_group", "_number"]).select("iteration", "exp_group", "user_id", "ctr")
 
 
 def aa_pvalues(units: DataFrame, group_a: int, group_b: int, n: int = 500,
