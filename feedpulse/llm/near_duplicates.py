@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from feedpulse.llm.components import components
 from feedpulse.llm.storage import stored
@@ -45,8 +45,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands")), "classes")
     families = _families(classes)
-    links = stored(_confirmed_links(texts, families, shingle_words, percent), "links")
-    linked = components(links)
+    linked = _linked(texts, families, shingle_words, percent)
     member = classes.select("set_a", "set_b", "node").join(linked, "node", "left") \
         .select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
@@ -63,28 +62,72 @@ def _families(classes: DataFrame) -> DataFrame:
     return stored(components(edges).join(classes.select("node", "n_shingles"), "node"), "families")
 
 
-def _confirmed_links(texts: DataFrame, families: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect exactly the texts connected by similarity within each family.
+def _linked(texts: DataFrame, families: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(node, component) of the texts that are connected by similarity within each family.
 
-    Small families are gathered into common blocks; a large one is cut into
-    blocks that meet in pairs, so that no task gets more than two blocks.
+    Small families are compared whole. A large one is cut into blocks, and one
+    block meets all others first. That connects most copies of one text; only
+    the texts outside the family's largest component then have to meet all
+    others, as two texts of one component need no further link.
     """
-    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_DOCUMENTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
     sizes = stored(families.groupBy("component").agg(
         F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
-        .withColumn("blocks", blocks.cast("int")), "sizes")
-    small = sizes.where("blocks = 1").agg(F.sum("members"), F.sum("shingles")).first()
-    bins = 1 + max((small[0] or 0) // BLOCK_DOCUMENTS, (small[1] or 0) // BLOCK_SHINGLES)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = families.select("node", "component").join(sizes, "component").withColumn("own", own).select(
-        "node",
-        F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(bins)))
-        .otherwise(F.col("component")).alias("family"),
-        F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-            F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))).alias("other"), "own")
-    wanted = texts.join(families.select(F.col("node").alias("doc_id")), "doc_id", "left_semi") \
-        .dropDuplicates(["doc_id"])
-    groups = dealt.join(wanted, dealt.node == wanted.doc_id).select(
+        .withColumn("blocks", _blocks("members", "shingles")), "sizes")
+    small = F.col("blocks") == 1
+    total = sizes.agg(F.sum(F.when(small, F.col("members"))).alias("members"),
+                      F.sum(F.when(small, F.col("shingles"))).alias("shingles"), F.max("blocks").alias("blocks")).first()
+    bins = 1 + max((total.members or 0) // BLOCK_DOCUMENTS, (total.shingles or 0) // BLOCK_SHINGLES)
+    dealt = families.join(sizes.drop("members", "shingles"), "component").select(
+        "node", F.when(small, -1 - F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component")).alias("family"),
+        _dealt("blocks").alias("own"), F.lit(1).alias("first"), "blocks")
+    links = stored(_confirmed_links(texts, dealt, shingle_words, percent), "links")
+    linked = components(links)
+    if (total.blocks or 0) <= 2:  # every text has met all others of its family
+        return linked
+    large = families.join(sizes.where("blocks > 2").select("component"), "component")
+    apart = stored(_those_apart(large, linked), "apart")
+    if apart.isEmpty():
+        return linked
+    return components(links.union(stored(_confirmed_links(texts, apart, shingle_words, percent), "more_links")))
+
+
+def _blocks(members: str, shingles: str) -> Column:
+    return F.greatest(F.ceil(F.col(members) / BLOCK_DOCUMENTS), F.ceil(F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+
+def _those_apart(families: DataFrame, linked: DataFrame) -> DataFrame:
+    """Families with texts outside their largest component, whose blocks come first."""
+    members = families.select("node", "n_shingles", F.col("component").alias("family")).join(linked, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    parts = members.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    main = F.max(F.struct("n", "component", "shingles"))
+    sizes = parts.groupBy("family").agg(main.alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles")) \
+        .where("n > main.n").select(
+            "family", F.col("main.component").alias("main"), F.col("main.n").alias("main_n"),
+            F.col("main.shingles").alias("main_shingles"), (F.col("n") - F.col("main.n")).alias("n"),
+            (F.col("shingles") - F.col("main.shingles")).alias("shingles")) \
+        .withColumns({"first": _blocks("n", "shingles"), "others": _blocks("main_n", "main_shingles")})
+    own = F.when(F.col("component") != F.col("main"), _dealt("first")).otherwise(F.col("first") + _dealt("others"))
+    return members.join(sizes.drop("n", "shingles"), "family").select(
+        "node", "family", own.alias("own"), "first", (F.col("first") + F.col("others")).alias("blocks"))
+
+
+def _confirmed_links(texts: DataFrame, dealt: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) found where each family's ``first`` blocks meet all its blocks.
+
+    ``dealt`` has (node, family, own, first, blocks), own being the node's
+    block. No task gets more than two blocks at a time.
+    """
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))) \
+        .when(F.col("own") < F.col("first"), F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))) \
+        .otherwise(F.sequence(F.lit(0), F.col("first") - 1))
+    meetings = dealt.select("node", "family", "own", F.explode(others).alias("other"))
+    wanted = texts.join(dealt.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = meetings.join(wanted, meetings.node == wanted.doc_id).select(
         "node", "text", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     return groups.groupBy("family", "i", "j").applyInArrow(
         lambda table: _links_of_block(table, shingle_words, percent), "a long, b long")
