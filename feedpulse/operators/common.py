@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row))
 
 
+def join_same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on columns of the same names, where a null equals a null."""
+    other = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return left.join(other, same).drop(*[f"_{k}" for k in keys])
+
+
 def spread_groups(df: DataFrame, keys, groups: int | None = None) -> DataFrame:
     """Hash-partition ``df`` by the group keys of a grouped Python step into
     enough tasks for the groups to run in parallel.

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from feedpulse.functions.columns import ratio
 from feedpulse.operators import forecast_models as fm
-from feedpulse.operators.common import spread_groups, with_row
+from feedpulse.operators.common import join_same, spread_groups, with_row
 
 MIN_NONZERO_DAYS = 14
 
@@ -110,19 +110,23 @@ def folds(n_days: int, min_train: int, step: int, horizon: int) -> int:
 
 def backtest(series: DataFrame, model: str = "plain", regressor: str | None = None,
              min_train: int = 7, step: int = 1, horizon: int = 28, season: int = 7,
-             damping: float = 0.8) -> DataFrame:
-    """Expanding-window backtest of the DLT forecast of one calendar-filled
-    series (date, y[, regressor]).
+             damping: float = 0.8, keys: Sequence[str] = ()) -> DataFrame:
+    """Expanding-window backtest of the DLT forecast of calendar-filled
+    series (keys, date, y[, regressor]).
 
     Fold f trains on the first min_train + f*step days and predicts the next
     ``horizon``. Each row is sent to exactly the folds that use it, with y
     blanked on the fold's test days before any Python sees it, so no fold
-    can use data after its train_end. One group per fold.
+    can use data after its train_end. One group per series and fold.
+
+    A missing value in the training days takes the one before it (the first
+    ones the one after); a fold without any value, or without a fit, predicts null.
     """
-    cols = ["date", "y"] + ([regressor] if regressor else [])
-    s = series.select(*cols)
-    info = s.agg(F.min("date").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    s = with_row(s, info).withColumn("_i", F.datediff("date", "_first"))
+    keys = list(keys)
+    cols = [*keys, "date", "y"] + ([regressor] if regressor else [])
+    days = Window.partitionBy(*keys)  # a series has one row per day
+    s = series.select(*cols).withColumns({
+        "_i": F.datediff("date", F.min("date").over(days)), "_n": F.count(F.lit(1)).over(days)})
     n_folds = F.floor((F.col("_n") - min_train - horizon) / step) + 1
     f_min = F.greatest(F.lit(0), F.floor((F.col("_i") - min_train - horizon) / step) + 1)
     rows = s.select("*", F.explode(F.when(f_min <= n_folds - 1, F.sequence(
@@ -131,7 +135,7 @@ def backtest(series: DataFrame, model: str = "plain", regressor: str | None = No
     train_len = F.lit(min_train) + F.col("fold") * step
     rows = rows.where(F.col("_i") < train_len + horizon).withColumn(
         "y", F.when(F.col("_i") < train_len, F.col("y")))
-    schema = T.StructType([
+    schema = T.StructType(_key_fields(series, keys) + [
         T.StructField("model", T.StringType()), T.StructField("fold", T.IntegerType()),
         T.StructField("date", T.DateType()), T.StructField("train_end", T.DateType()),
         T.StructField("predicted", T.DoubleType())])
@@ -143,14 +147,23 @@ def backtest(series: DataFrame, model: str = "plain", regressor: str | None = No
         train = pdf[pdf["_i"] < n_train]
         test = pdf[pdf["_i"] >= n_train]
         x = train[regressor].to_numpy(dtype=float) if regressor else None
-        m = fm.fit_dlt(train["y"].to_numpy(dtype=float), x, season, damping)
         xf = test[regressor].to_numpy(dtype=float) if regressor else None
-        pred, _, _ = fm.forecast_dlt(m, len(test), xf, draws=1,
-                                     seed=fm.series_seed(model, fold))
-        return pd.DataFrame({"model": model, "fold": fold, "date": test["date"].to_numpy(),
-                             "train_end": train["date"].iloc[-1], "predicted": pred})
+        y = pd.Series(train["y"].to_numpy(dtype=float)).ffill().bfill().to_numpy()
+        pred = np.nan
+        if not np.isnan(y).any():
+            try:
+                m = fm.fit_dlt(y, x, season, damping)
+                pred, _, _ = fm.forecast_dlt(m, len(test), xf, draws=1,
+                                             seed=fm.series_seed(model, fold))
+            except (ArithmeticError, ValueError, np.linalg.LinAlgError):
+                pred = np.nan  # the other folds and series go on
+        out = pd.DataFrame({"model": model, "fold": fold, "date": test["date"].to_numpy(),
+                            "train_end": train["date"].iloc[-1], "predicted": pred})
+        for i, k in enumerate(keys):
+            out.insert(i, k, pdf[k].iloc[0])
+        return out
 
-    return spread_groups(rows, ["fold"]).groupBy("fold").applyInPandas(run, schema)
+    return spread_groups(rows, [*keys, "fold"]).groupBy(*keys, "fold").applyInPandas(run, schema)
 
 
 def with_actuals(bt: DataFrame, series: DataFrame) -> DataFrame:
@@ -159,27 +172,44 @@ def with_actuals(bt: DataFrame, series: DataFrame) -> DataFrame:
               .select("model", "fold", "date", "train_end", "actual", "predicted"))
 
 
-def scores(bt: DataFrame, series: DataFrame) -> DataFrame:
-    """SMAPE, WMAPE, MAPE, MSE, MAE and RMSSE per model over all test rows.
+def scores(bt: DataFrame, series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """SMAPE, WMAPE, MAPE, MSE, MAE and RMSSE per series and model over all
+    test rows with an actual and a predicted value.
 
     RMSSE scales by the mean squared day-to-day difference of the series.
     """
+    keys = list(keys)
     y = F.col("y").cast("double")
-    diffs = series.select(
-        (y - F.lag(y).over(Window.orderBy("date"))).alias("_d"))  # one small series
-    scale = diffs.agg(F.avg(F.col("_d") * F.col("_d")).alias("_scale"))
-    a = F.col("actual").cast("double")
+    diffs = series.select(*keys, (
+        y - F.lag(y).over(Window.partitionBy(*keys).orderBy("date"))).alias("_d"))  # a row per day
+    scale = diffs.groupBy(*keys).agg(F.avg(F.col("_d") * F.col("_d")).alias("_scale"))
     p = F.col("predicted")
+    a = F.when(p.isNotNull(), F.col("actual").cast("double"))
     e = a - p
-    agg = bt.groupBy("model").agg(
+    agg = bt.groupBy(*keys, "model").agg(
         F.avg(F.when((F.abs(a) + F.abs(p)) != 0, 2 * F.abs(e) / (F.abs(a) + F.abs(p))))
         .alias("smape"),
         ratio(F.sum(F.abs(e)), F.sum(F.abs(a))).alias("wmape"),
         F.avg(F.when(a != 0, F.abs(e / a))).alias("mape"),
         F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"))
-    return (with_row(agg, scale)
-               .select("model", "smape", "wmape", "mape", "mse", "mae",
-                       F.sqrt(ratio("mse", "_scale")).alias("rmsse")))
+    scaled = join_same(agg, scale, keys) if keys else with_row(agg, scale)
+    return scaled.select(*keys, "model", "smape", "wmape", "mape", "mse", "mae",
+                         F.sqrt(ratio("mse", "_scale")).alias("rmsse"))
+
+
+def study(bt: DataFrame, series: DataFrame, keys: Sequence[str], base: str = "plain") -> DataFrame:
+    """Folds, test rows, mean actual value and scores per series and model, and
+    whether the model has the series' lowest SMAPE (``base`` on a tie; null without scores).
+
+    ``bt`` are backtest rows with their actual values.
+    """
+    keys = list(keys)
+    sizes = bt.groupBy(*keys, "model").agg(
+        F.count_distinct("fold").cast("int").alias("folds"), F.count("actual").alias("test_rows"),
+        F.avg("actual").alias("mean_actual"))
+    place = F.when(F.col("smape").isNotNull(), F.struct("smape", F.col("model") != base, "model"))
+    best = place == F.min(place).over(Window.partitionBy(*keys))
+    return join_same(sizes, scores(bt, series, keys), [*keys, "model"]).withColumn("best", best)
 
 
 SCORE_NAMES = ["smape", "wmape", "mape", "mse", "mae", "rmsse"]

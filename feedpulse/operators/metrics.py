@@ -100,16 +100,56 @@ def daily_active_users(feed: DataFrame, campaigns: DataFrame | None = None,
                  .agg(F.count_distinct("user_id").alias("users")))
     out = calendar(span).join(daily, "date", "left").fillna(0, subset=["users"])
     if campaigns is not None:
-        # campaigns x the one-row span: every campaign learns the last day
-        with_last = with_row(campaigns, span.select("last_day"))
-        marks = (campaign_days(with_last, campaign_kind, last_day=F.col("last_day"))
-                 .select("date").distinct().withColumn("_in", F.lit(1)))
-        out = (out.join(marks, "date", "left")
-                  .withColumn(campaign_kind, F.coalesce(F.col("_in"), F.lit(0)).cast("int"))
-                  .drop("_in"))
+        out = with_campaign_flag(out, campaigns, campaign_kind, span)
     return out.orderBy("date")
 
 
+def with_campaign_flag(series: DataFrame, campaigns: DataFrame, kind: str, span: DataFrame) -> DataFrame:
+    """Adds a 0/1 column, named after the campaign kind, for dates inside a campaign of that kind."""
+    # campaigns x the one-row span: every campaign learns the last day
+    with_last = with_row(campaigns, span.select("last_day"))
+    marks = (campaign_days(with_last, kind, last_day=F.col("last_day"))
+             .select("date").distinct().withColumn("_in", F.lit(1)))
+    return (series.join(marks, "date", "left")
+                  .withColumn(kind, F.coalesce(F.col("_in"), F.lit(0)).cast("int")).drop("_in"))
+
+
+SERIES_METRICS = ["users", "posts", "views", "likes", "ctr", "messages", "senders"]
+
+
+def segment_series(feed: DataFrame, messages: DataFrame, segments: Sequence[str] = ("os", "source")) -> DataFrame:
+    """(segments..., metric, date, y): daily series of seven metrics for every segment of either log.
+
+    ctr is the unweighted mean over posts with views. Days without rows are 0,
+    for ctr null. Each log is first reduced to a row per user or post and day,
+    so that no segment, user or post has its events in one task.
+    """
+    keys = [*segments, "date"]
+    events = feed.select(*segments, event_date().alias("date"), "user_id", "post_id", "action")
+    users = events.select(*keys, "user_id").distinct().groupBy(*keys).agg(F.count("user_id").alias("users"))
+    posts = (events.groupBy(*keys, "post_id")
+             .agg(F.count_if(is_view()).alias("v"), F.count_if(is_like()).alias("l"))
+             .groupBy(*keys).agg(
+                 F.count("post_id").alias("posts"), F.sum("v").alias("views"), F.sum("l").alias("likes"),
+                 F.avg(ratio("l", "v")).alias("ctr")))
+    sent = (messages.groupBy(*segments, event_date().alias("date"), "user_id").agg(F.count("receiver_id").alias("m"))
+            .groupBy(*keys).agg(F.sum("m").alias("messages"), F.count("user_id").alias("senders")))
+    found = None
+    for part in (users, posts, sent):
+        names = [c for c in part.columns if c not in keys]
+        long = part.select(*keys, *[F.col(c).cast("double").alias(c) for c in names]).unpivot(keys, names, "metric", "y")
+        found = long if found is None else found.unionByName(long)
+    # One row per segment holds at most a value for each metric and day of the span.
+    values = found.where("date is not null").groupBy(*segments).agg(F.map_from_entries(F.collect_list(
+        F.struct(F.concat_ws(" ", "metric", "date"), "y"))).alias("values"))
+    metric = F.explode(F.array(*map(F.lit, SERIES_METRICS)))
+    filled = with_row(values, day_span(feed, messages)).withColumn("metric", metric).select(
+        *segments, "metric", "values", F.explode(F.sequence("first_day", "last_day")).alias("date"))
+    y = F.try_element_at("values", F.concat_ws(" ", "metric", "date"))
+    return filled.select(*segments, "metric", "date", F.when(F.col("metric") == "ctr", y).otherwise(
+        F.coalesce(y, F.lit(0.0))).alias("y"))
+
+
 def daily_active_posts(feed: DataFrame, end=None) -> DataFrame:
     """Calendar-filled daily count of distinct posts with any feed action."""
     span = day_span(feed)

@@ -9,7 +9,9 @@ from feedpulse.functions.columns import event_date
 from feedpulse.operators import forecast as fc
 from feedpulse.operators import metrics
 from feedpulse.operators.calendar import calendar, day_span
-from feedpulse.operators.common import with_row
+from feedpulse.operators.common import join_same, with_row
+from feedpulse.session import scratch_dir
+from feedpulse.sources.sinks import save_table
 from feedpulse.sources.tables import load_tables
 
 HORIZON = 28
@@ -95,6 +97,29 @@ def multi_segment_forecast(spark: SparkSession, folder: str, horizon: int = HORI
     return out.select(*keys, "date", "prediction", "lower", "upper", "status")
 
 
+def segment_forecast_study(spark: SparkSession, folder: str, path: str | None = None,
+                           min_train: int = 7, step: int = 1, horizon: int = HORIZON) -> DataFrame:
+    """Both forecast models backtested for seven metrics in every (os, source)
+    segment, with the better one of each series.
+
+    The daily series and every test row with its actual and predicted value
+    are kept under ``path`` as the tables ``series`` and ``test_rows``. A
+    history too short for a single fold gives no rows.
+    """
+    t = load_tables(spark, folder)
+    segment = ["os", "source", "metric"]
+    target = path or scratch_dir(spark, "segment_forecast_study")
+    series = metrics.with_campaign_flag(metrics.segment_series(t.feed, t.messages), t.campaigns, "flashmob",
+                                        day_span(t.feed, t.messages))
+    series = save_table(series, f"{target}/series")
+    tested = [fc.backtest(series, model, regressor, min_train, step, horizon, keys=segment)
+              for model, regressor in (("plain", None), ("campaign", "flashmob"))]
+    actual = series.select(*segment, "date", F.col("y").alias("actual"))
+    rows = save_table(join_same(tested[0].unionByName(tested[1]), actual, [*segment, "date"]), f"{target}/test_rows")
+    return fc.study(rows, series, segment).select(
+        *segment, "model", "folds", "test_rows", "mean_actual", *fc.SCORE_NAMES, "best")
+
+
 def impact_series(spark: SparkSession, folder: str) -> DataFrame:
     """Long daily series (metric, date, y) of posts, views, likes, dau and
     ctr, calendar-filled: counts 0, ctr null on days without views."""

@@ -84,6 +84,33 @@ def test_backtest_folds_never_see_their_future(spark):
     assert len(first) == 28
 
 
+def test_backtest_of_many_series_equals_each_alone(spark):
+    series = _series(spark, segments=2, days=40).withColumn("seg", F.when(F.col("seg") == 1, 1))
+    empty = series.where("seg is null").withColumns({"seg": F.lit(2), "y": F.lit(None).cast("double")})
+    series = series.unionByName(empty)
+    together = fc.backtest(series, keys=["seg"]).toPandas()
+    assert len(together) == 3 * 6 * 28
+    alone = fc.backtest(series.where("seg is null").select("date", "y")).toPandas()
+    by = ["fold", "date"]
+    assert np.allclose(together[together["seg"].isna()].sort_values(by)["predicted"], alone.sort_values(by)["predicted"])
+    assert together[together["seg"] == 2]["predicted"].isna().all()
+
+
+def test_study_names_the_better_model_and_keeps_series_without_fit(spark):
+    rows = [(seg, model, 0, START + dt.timedelta(days=i), a, None if seg == "no fit" else a + off)
+            for seg, off_plain, off_camp in ((None, 2.0, 1.0), ("tie", 1.0, 1.0), ("no fit", 0.0, 0.0))
+            for model, off in (("plain", off_plain), ("campaign", off_camp)) for i, a in enumerate((10.0, 20.0))]
+    bt = spark.createDataFrame(rows, "seg string, model string, fold int, date date, actual double, predicted double")
+    series = bt.where("model = 'plain'").select("seg", "date", F.col("actual").alias("y"))
+    got = {(r.seg, r.model): r for r in fc.study(bt, series, ["seg"]).collect()}
+    assert {k: r.best for k, r in got.items()} == {
+        (None, "plain"): False, (None, "campaign"): True, ("tie", "plain"): True, ("tie", "campaign"): False,
+        ("no fit", "plain"): None, ("no fit", "campaign"): None}
+    row = got[None, "plain"]
+    assert (row.folds, row.test_rows, row.mean_actual, row.mae, row.rmsse) == (1, 2, 15.0, 2.0, 0.2)
+    assert got["no fit", "plain"].test_rows == 2 and got["no fit", "plain"].smape is None
+
+
 def test_scores_match_formulas(spark):
     rows = [("m", 0, START + dt.timedelta(days=i), START, a, p)
             for i, (a, p) in enumerate([(10, 12.0), (20, 18.0), (0, 1.0), (30, 33.0)])]
