@@ -6,9 +6,12 @@ up as a zero (or a null ratio) instead of silently disappearing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.operators.common import with_row
 
 
 def day_span(*events: DataFrame) -> DataFrame:
@@ -31,6 +34,21 @@ def calendar(span: DataFrame, first: str = "first_day", last: str = "last_day",
     return span.select(F.explode(F.sequence(F.col(first), F.col(last))).alias(name))
 
 
+def fill_days(daily: DataFrame, span: DataFrame, counts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """(date, by..., values...): every day of a one-row span for every segment of ``daily``.
+
+    Days without a row have 0 in the columns ``counts`` and null in others. A
+    segment's days are gathered in one row, at most one entry per day.
+    """
+    values = [c for c in daily.columns if c not in ("date", *by)]
+    held = daily.where("date is not null").groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("date", F.struct(*values).alias("v")))).alias("_days"))
+    every = with_row(held, span).select(*by, "_days", F.explode(F.sequence("first_day", "last_day")).alias("date")) \
+        .select("date", *by, F.try_element_at("_days", "date").alias("_v"))
+    return every.select("date", *by, *[
+        F.coalesce(F.col("_v")[c], F.lit(0)).alias(c) if c in counts else F.col("_v")[c].alias(c) for c in values])
+
+
 def calendar_between(spark, start, end, name: str = "date") -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive (literal days)."""
     return spark.range(1).select(

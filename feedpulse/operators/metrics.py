@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import event_date, in_period, is_like, is_view, ratio
-from feedpulse.operators.calendar import calendar, campaign_days, day_span
+from feedpulse.operators.calendar import campaign_days, day_span, fill_days
 from feedpulse.operators.common import with_row
 
 
@@ -33,10 +33,11 @@ def daily_feed_kpis(feed: DataFrame, start=None, end=None,
                 .withColumn("ctr", ratio("likes", "views")))
 
 
-def daily_message_kpis(messages: DataFrame, start=None, end=None) -> DataFrame:
-    """Per day with message rows: messages (non-null receiver) and senders."""
+def daily_message_kpis(messages: DataFrame, start=None, end=None,
+                       by: Sequence[str] = ()) -> DataFrame:
+    """Per day (and ``by`` segment) with message rows: messages (non-null receiver) and senders."""
     return (in_period(messages, start, end)
-                    .groupBy(event_date().alias("date"))
+                    .groupBy(event_date().alias("date"), *by)
                     .agg(F.count("receiver_id").alias("messages"),
                          F.count_distinct("user_id").alias("senders")))
 
@@ -88,20 +89,21 @@ def dau_by_source(events: DataFrame, start=None, end=None,
 
 
 def daily_active_users(feed: DataFrame, campaigns: DataFrame | None = None,
-                       campaign_kind: str = "flashmob", end=None) -> DataFrame:
-    """Calendar-filled daily distinct feed users, sorted by date, with an
+                       campaign_kind: str = "flashmob", end=None,
+                       by: Sequence[str] = ()) -> DataFrame:
+    """Calendar-filled daily distinct feed users (of each ``by`` segment), sorted by date, with an
     optional 0/1 column (named after the campaign kind) for days inside a
     campaign of that kind."""
     span = day_span(feed)
     if end is not None:
         span = span.select("first_day", F.lit(str(end)).cast("date").alias("last_day"))
     daily = (in_period(feed, None, end)
-                 .groupBy(event_date().alias("date"))
+                 .groupBy(event_date().alias("date"), *by)
                  .agg(F.count_distinct("user_id").alias("users")))
-    out = calendar(span).join(daily, "date", "left").fillna(0, subset=["users"])
+    out = fill_days(daily, span, ["users"], by)
     if campaigns is not None:
         out = with_campaign_flag(out, campaigns, campaign_kind, span)
-    return out.orderBy("date")
+    return out.orderBy("date", *by)
 
 
 def with_campaign_flag(series: DataFrame, campaigns: DataFrame, kind: str, span: DataFrame) -> DataFrame:
@@ -150,39 +152,38 @@ def segment_series(feed: DataFrame, messages: DataFrame, segments: Sequence[str]
         F.coalesce(y, F.lit(0.0))).alias("y"))
 
 
-def daily_active_posts(feed: DataFrame, end=None) -> DataFrame:
-    """Calendar-filled daily count of distinct posts with any feed action."""
+def daily_active_posts(feed: DataFrame, end=None, by: Sequence[str] = ()) -> DataFrame:
+    """Calendar-filled daily count of distinct posts with any feed action (in each ``by`` segment)."""
     span = day_span(feed)
     if end is not None:
         span = span.select("first_day", F.lit(str(end)).cast("date").alias("last_day"))
     daily = (in_period(feed, None, end)
-                 .groupBy(event_date().alias("date"))
+                 .groupBy(event_date().alias("date"), *by)
                  .agg(F.count_distinct("post_id").alias("posts")))
-    return calendar(span).join(daily, "date", "left").fillna(0, subset=["posts"])
+    return fill_days(daily, span, ["posts"], by)
 
 
-def daily_action_counts(feed: DataFrame) -> DataFrame:
-    """Calendar-filled daily views and likes (0 on days without them)."""
-    daily = (feed.groupBy(event_date().alias("date"))
+def daily_action_counts(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Calendar-filled daily views and likes (0 on days without them), of each ``by`` segment."""
+    daily = (feed.groupBy(event_date().alias("date"), *by)
                  .agg(F.count_if(is_view()).alias("views"),
                       F.count_if(is_like()).alias("likes")))
-    return calendar(day_span(feed)).join(daily, "date", "left").fillna(0, subset=["views", "likes"])
+    return fill_days(daily, day_span(feed), ["views", "likes"], by)
 
 
-def daily_mean_post_ctr(feed: DataFrame) -> DataFrame:
-    """Calendar-filled unweighted mean of per-post CTR per day.
+def daily_mean_post_ctr(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Calendar-filled unweighted mean of per-post CTR per day (and ``by`` segment).
 
     Posts are reduced per (day, post) with map-side combining, so even a post
     that takes a tenth of all rows costs one row per task and day.
     """
-    per_post = (feed.groupBy(event_date().alias("date"), "post_id")
+    per_post = (feed.groupBy(event_date().alias("date"), *by, "post_id")
                     .agg(F.count_if(is_view()).alias("views"),
                          F.count_if(is_like()).alias("likes"))
                     .withColumn("post_ctr", ratio("likes", "views")))
-    daily = per_post.groupBy("date").agg(F.avg("post_ctr").alias("mean_ctr"),
-                                         F.count("post_ctr").alias("posts_used"))
-    return (calendar(day_span(feed)).join(daily, "date", "left")
-            .fillna(0, subset=["posts_used"]))
+    daily = per_post.groupBy("date", *by).agg(F.avg("post_ctr").alias("mean_ctr"),
+                                              F.count("post_ctr").alias("posts_used"))
+    return fill_days(daily, day_span(feed), ["posts_used"], by)
 
 
 def user_day_feed(feed: DataFrame, start=None, end=None) -> DataFrame:

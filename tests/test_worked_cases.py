@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from feedpulse.operators import cube, reports
+from feedpulse.operators import cube, metrics, reports
 from feedpulse.operators.metrics import segment_series
 from feedpulse.operators.monitoring import sigma_rule
 
@@ -55,3 +55,18 @@ def test_series_of_segments_cover_both_logs_and_empty_days(spark, logs):
     first = lambda os: [got[os, m, 1] for m in ("users", "posts", "views", "likes", "ctr", "messages", "senders")]
     assert first("iOS") == [2, 2, 3, 1, 0.5, 3, 1] and first("Android") == [1, 1, 1, 0, 0, 2, 2]
     assert got["iOS", "ctr", 2] is None and got["iOS", "views", 2] == 0 and got["iOS", "messages", 3] == 1
+
+
+@pytest.mark.parametrize("series", [metrics.daily_active_users, metrics.daily_active_posts,
+                                    metrics.daily_action_counts, metrics.daily_mean_post_ctr])
+def test_daily_series_of_a_segment_equal_those_of_its_rows(logs, series):
+    feed = logs[0]
+    # made up: a user without OS who comes two days later, so that every segment has empty days
+    later = feed.limit(1).selectExpr("time + interval 2 days as time", "* except (time, os)", "cast(null as string) as os")
+    feed = feed.unionByName(later)
+    together = series(feed, by=["os"]).collect()
+    assert len(together) == 3 * 3
+    for os, rows in (("iOS", feed.where("os = 'iOS'")), (None, feed.where("os is null"))):
+        alone = {r.date: tuple(r)[1:] for r in series(rows).collect()}
+        found = {r.date: tuple(r)[2:] for r in together if r.os == os}
+        assert len(found) == 3 and all(found[d] == v for d, v in alone.items())
