@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 #: Rows that costs and selectivity are estimated on. They decide the order of rules only.
 SAMPLE_ROWS = 1000
 SYMBOLS = "#*$%&|<>"
+#: All but the characters of scripts that put no spaces between words.
+SPACED_SCRIPTS = "[^\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]+"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -67,6 +69,11 @@ def _share(part: Column, whole: Column, percent: int) -> Column:
     return 100 * part > percent * whole
 
 
+def _words_at_most(text: Column, words: Column) -> Column:
+    """Number of words, with one for every two characters of scripts without spaces between words."""
+    return F.size(words) + F.length(F.regexp_replace(text, SPACED_SCRIPTS, "")) / 2
+
+
 Rule = Callable[[Column, Column], Column]
 
 
@@ -76,9 +83,10 @@ def default_rules() -> dict[str, Rule]:
     return {
         "short": lambda text, words: F.size(words) < 50,
         "repeats": lambda text, words: _share(repeated_words(words), F.size(words), 50),
-        "symbols": lambda text, words: _share(characters(text, SYMBOLS), F.size(words), 10),
-        "word_length": lambda text, words: ~F.length(F.array_join(words, "")).between(
-            3 * F.size(words), 12 * F.size(words)),
+        "symbols": lambda text, words: _share(characters(text, SYMBOLS), F.size(words), 10)
+        & _share(characters(text, SYMBOLS), _words_at_most(text, words), 10),
+        "word_length": lambda text, words: let(F.length(F.array_join(words, "")), lambda n: (n < 3 * F.size(words))
+                                               | (n > 12 * F.size(words)) & (n > 12 * _words_at_most(text, words))),
         "duplicate_lines": lambda text, words: _share(duplicate_lines(text), F.size(F.split(text, "\n")), 30),
         "few_letters": lambda text, words: _share(F.size(words) - marked(words, "\\p{L}"), F.size(words), 20),
         "shouting": lambda text, words: _share(marked(words, "^\\p{Lu}{2,}\\P{L}*$"), F.size(words), 30),
@@ -132,8 +140,11 @@ def score_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with their columns as they are."""
-    rules = default_rules()
+    """The rows of ``docs`` that have a word and that no rule rejects, with their columns as they are.
+
+    A short text is no bad one: its length alone rejects nothing.
+    """
+    rules = {k: r for k, r in default_rules().items() if k != "short"} | {"empty": lambda text, words: F.size(words) == 0}
     text = F.col("text").cast("string")
     order = order_rules(docs.select(text.alias("text")), rules)
     return docs.where(let(words_of(text), lambda words: ~rejected(text, words, rules, order)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from feedpulse.llm.license_scan import PHRASES, TEMPLATES, scan_licenses
 from feedpulse.llm.quality_rules import default_rules, keep_good_documents, order_rules, score_quality
 from feedpulse.llm.url_filter import filter_urls
@@ -43,7 +45,8 @@ def test_quality_counts(spark, sf001):
     assert not any(r.kept and r.base_failed for r in out)
     kept = {r.doc_id for r in keep_good_documents(rows.withColumnRenamed("doc_id", "words")
                                                   .selectExpr("words as doc_id", "text", "'x' as row", "1 as words")).collect()}
-    assert kept == {r.doc_id for r in out if r.kept}
+    assert {r.doc_id for r in out if r.kept} == {r.doc_id for r in out if r.doc_id in kept and not r.base_failed}
+    assert kept.isdisjoint(r.doc_id for r in out if r.n_words == 0 or 2 * r.n_repeat_words > r.n_words)
     assert score_quality(rows.limit(0)).collect() == []
 
 
@@ -57,6 +60,27 @@ def test_quality_follows_labels(spark, sf001):
     assert table.get((0, False), 0) >= 0.8 * table.get((0, True), 0)
 
 
+def test_good_documents_of_every_length_stay(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality is not null").select("doc_id", "quality")
+    kept = keep_good_documents(docs).select("doc_id", F.lit(True).alias("kept"))
+    short = F.size(F.split("text", " ")) < 50
+    table = {tuple(r)[:3]: r["count"] for r in docs.join(labels, "doc_id").join(kept, "doc_id", "left")
+             .groupBy("quality", short.alias("short"), F.col("kept").isNotNull().alias("kept")).count().collect()}
+    print(table)
+    assert table[1, True, True] > 0
+    good = lambda kept: table.get((1, False, kept), 0) + table.get((1, True, kept), 0)
+    assert good(False) <= 0.02 * good(True)
+    assert table.get((0, False, False), 0) >= 0.8 * table.get((0, False, True), 0)
+
+
+def test_texts_without_spaces_are_judged_by_characters(spark):
+    """Invented texts in scripts that put no spaces between words."""
+    texts = ["人人生而自由，在尊严和权利上一律平等。" * 3 + "50%", "มนุษย์ทั้งหลายเกิดมามีอิสระและเสมอภาคกัน", "人#*$%" * 40, "x" * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_good_documents(docs).collect()) == [0, 1]
+
+
 def test_rule_order_changes_no_verdict(spark, sf001):
     rows = rows_of(spark, sf001)
     rules = default_rules()
