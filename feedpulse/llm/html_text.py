@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Never shown, or shown only by programs.
-INVISIBLE = frozenset("head script style template noscript iframe object audio video canvas svg datalist title".split())
+INVISIBLE = frozenset("script style template noscript noframes iframe object audio video canvas svg datalist title".split())
 #: Blocks with a blank line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 LINES = SPACED | frozenset("address article aside body dd details div dt fieldset footer form header hr html legend li "
@@ -46,7 +46,7 @@ class Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):  # what a head may hold is invisible by itself; all else is in the body
             return
         if tag in LINES and tag not in ("tr", "caption", "option"):
             self._end({"p"}, {"td", "th", "table", "button"})

@@ -24,6 +24,13 @@ def test_visibility():
     assert page_text(page) == "s\n\nseen"
 
 
+def test_pages_without_end_of_head():
+    assert page_text("<html><head><title>t</title><body><p>Hello</body>") == "Hello"
+    assert page_text("<head><meta charset=utf-8><style>p{margin:0}</style><script>x</script><p>One<p>Two") == "One\n\nTwo"
+    assert page_text("<head><title>t</title>\n text") == "text"
+    assert page_text("<head><title>t</title><link rel=x></head><body>text") == "text"
+
+
 def test_broken_pages_and_all_pages(spark, sf001):
     for page in (None, "", "<", "<p", "</p></table>", "<![if x]>a<![endif]>", "<div>" * 5000 + "deep", "<td>x", "&#xZ;", "<a b='"):
         assert isinstance(page_text(page), str)
