@@ -31,6 +31,13 @@ ENDS = {
     "tr": (ROWS, frozenset(("table",))), "option": (frozenset(("option",)), frozenset(("select",))),
     **{part: (ROWS | {"thead", "tbody", "tfoot", "caption"}, frozenset(("table",))) for part in ("thead", "tbody", "tfoot")},
 }
+#: Text directly inside these stands before the table.
+TABLE_PARTS = frozenset("table thead tbody tfoot tr".split())
+#: What media queries are held against: a wide screen with a mouse, and sizes in pixels.
+SCREEN = {"orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
+          "prefers-color-scheme": "light", "scripting": "enabled", "update": "fast", "display-mode": "browser"}
+SCREEN_SIZE = {"width": 1280, "height": 800}
+PIXELS = {"px": 1, "em": 16, "rem": 16, "": 1}
 #: Deeper elements become children of the last one allowed, as browsers do it.
 MAX_DEPTH = 200
 
@@ -64,10 +71,13 @@ class Tree(HTMLParser):
         self._end({tag}, set() if tag in ("table", "td", "th", "tr") else {"td", "th", "table"} - {tag})
 
     def handle_data(self, text: str) -> None:
-        if self.open[-1][0] == "style":
-            for names, rules in re.findall(r"([^{}]+)\{([^{}]*)\}", text):
-                if is_hidden(rules):
-                    self.hidden_by_style.update(n.strip().lower() for n in names.split(","))
+        if self.open[-1][0] == "style" and is_on_screen(self.open[-1][1].get("media", "")):
+            self.hidden_by_style |= hidden_names(text)
+        if self.open[-1][0] in TABLE_PARTS and text.strip():
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth][0] == "table":
+                    self.open[depth - 1].insert(-1, text)
+                    return
         self.open[-1].append(text)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -88,6 +98,65 @@ def is_hidden(style: str) -> bool:
     return bool(re.search(r"(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))", style, re.I))
 
 
+def hidden_names(css: str) -> set[str]:
+    """Selectors that a style sheet hides on a screen."""
+    css = re.sub(r"/\*.*?(?:\*/|\Z)|\"[^\"\n]*\"|'[^'\n]*'", " ", css, flags=re.S)
+    names, blocks = set(), []
+    for part, mark in re.findall(r"([^{};]*)([{};])", css + "}"):
+        if mark == "{":
+            blocks.append(part.strip().lower())
+            continue
+        if blocks and is_hidden(part) and all(map(applies, blocks[:-1])):
+            names.update(n.strip() for n in blocks[-1].split(","))
+        if mark == "}" and blocks:
+            blocks.pop()
+    return names
+
+
+def applies(rule: str) -> bool:
+    """Whether the style rules inside an at-rule hold for whole pages on a screen."""
+    if rule.startswith("@media"):
+        return is_on_screen(rule[len("@media"):])
+    return bool(re.match(r"@layer\b|@supports\b(?!\s*not\b)", rule))
+
+
+def is_on_screen(media: str) -> bool:
+    """Whether one of the media queries, separated by commas, holds for a screen."""
+    return not media.strip() or any(map(_query_holds, media.lower().split(",")))
+
+
+def _query_holds(query: str) -> bool:
+    features = [_feature_holds(f) for f in re.findall(r"\(([^()]*)\)", query)]
+    words = re.sub(r"\([^()]*\)", " ", query).split()
+    kinds = [w for w in words if w not in ("not", "only", "and", "or")]
+    if None in features:  # not known to hold, negated or not
+        return False
+    holds = all(k in ("all", "screen") for k in kinds) and (any if "or" in words else all)(features)
+    return holds != ("not" in words)
+
+
+def _feature_holds(feature: str) -> bool | None:
+    """Whether a feature such as ``min-width: 600px`` or ``width >= 600px`` holds; None if that is not known."""
+    name, _, value = (x.strip() for x in feature.partition(":"))
+    if size := re.fullmatch(r"(min|max)-(width|height)", name):
+        feature = f"{size[2]} {'>=' if size[1] == 'min' else '<='} {value}"
+    if re.search("[<>]", feature):
+        terms = re.split(r"\s*([<>]=?)\s*", feature.strip())
+        sizes = [_pixels(t) for t in terms[::2]]
+        if None in sizes:
+            return None
+        return all({"<": a < b, "<=": a <= b, ">": a > b, ">=": a >= b}[sign]
+                   for a, sign, b in zip(sizes, terms[1::2], sizes[1:]))
+    if name.startswith("prefers-") and name not in SCREEN:
+        return value == "no-preference"
+    return value == SCREEN[name] if name in SCREEN else None
+
+
+def _pixels(term: str) -> float | None:
+    size = re.fullmatch(r"(\d+\.?\d*|\.\d+)(px|r?em|)", term)
+    return float(size[1]) * PIXELS[size[2]] if size else SCREEN_SIZE.get(term)
+
+
 def is_visible(element: list, hidden_by_style: set[str]) -> bool:
     tag, attributes = element[:2]
     names = {tag, f"#{attributes.get('id', '').lower()}", *(f".{c}" for c in attributes.get("class", "").lower().split())}

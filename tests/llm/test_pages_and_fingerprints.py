@@ -31,6 +31,24 @@ def test_pages_without_end_of_head():
     assert page_text("<head><title>t</title><link rel=x></head><body>text") == "text"
 
 
+def test_styles_for_other_media_hide_nothing():
+    page = "<style>%s</style><nav>menu</nav><p class=comments>text</p>"
+    for media in ("print", "not screen", "(max-width: 600px)", "print, (width < 40em)", "(prefers-color-scheme: dark)",
+                  "(unheard-of: 1)", "not (unheard-of: 1)", "screen and (orientation: portrait)", "(300px <= width <= 500px)"):
+        assert page_text(page % f"@media {media}{{nav,.comments{{display:none}}}}") == "menu\n\ntext", media
+    for media in ("screen", "all", "not print", "only screen and (min-width: 600px)", "print, screen", "(width >= 40em)",
+                  "(max-width: 600px) or (hover: hover)"):
+        assert page_text(page % f"a{{}}@media {media}{{b{{x:y}} nav{{color:red;display:none}}}}") == "text", media
+    assert page_text(page % "@media print{nav{display:none}} /* } */ .comments{display:none}") == "menu"
+    assert page_text("<style media=print>p{display:none}</style><p>text") == "text"
+
+
+def test_text_between_cells_stands_before_the_table():
+    assert page_text("<table>one <tr>two<td>a</td> three<td>b</tr>\n<tbody>four<tr><td>c</table>five") == \
+        "one two threefour\n\na  b\nc\n\nfive"
+    assert page_text("<table><tr><td>x <table>in<tr><td>y</table></table>") == "x in y"
+
+
 def test_broken_pages_and_all_pages(spark, sf001):
     for page in (None, "", "<", "<p", "</p></table>", "<![if x]>a<![endif]>", "<div>" * 5000 + "deep", "<td>x", "&#xZ;", "<a b='"):
         assert isinstance(page_text(page), str)
