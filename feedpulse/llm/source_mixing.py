@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from feedpulse.llm.storage import stored
 
-#: Copies beyond this rate are certain; the draw decides about the rest.
+#: The draw decides about at most so many copies; whole copies beyond are certain.
 DRAWN_RATE = 32
 
 
@@ -39,11 +39,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, oth
     total = sizes.where("size > 0").agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
     rate = F.when(F.col("size") > 0, F.col("weight") / F.lit(total.weight or 1.0) * F.lit(total.size or 0)
                   / F.col("size")).otherwise(1.0)
-    drawn = F.least(F.col("rate"), F.lit(float(DRAWN_RATE)))
+    certain = F.greatest(F.lit(0), F.ceil(F.col("rate") - DRAWN_RATE))
     # One row per source: Spark broadcasts the table while its stored size allows.
     rates = stored(sizes.withColumn("rate", rate).select(
-        F.col("source").alias("of"), F.floor(F.col("rate") - drawn).alias("certain"),
-        poisson_steps(drawn).alias("steps"), (F.col("size") == 0).alias("as_is")), "source_rates")
+        F.col("source").alias("of"), certain.alias("certain"),
+        poisson_steps(F.col("rate") - certain).alias("steps"), (F.col("size") == 0).alias("as_is")), "source_rates")
     rows = docs.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"),
                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
