@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from feedpulse.llm.text_arrays import lower_ascii, text_slices
 
@@ -39,22 +39,23 @@ def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> Languag
     """Learn from the columns text and lang; rows with a null in either are left out.
 
     ``examples`` bounds the texts per language: those with the smallest hashes
-    of their text, whatever the order of rows. Each counts whole and
-    reaches the driver as a bitmap of its n-grams, so its length does not matter.
+    of their text, whatever the order of rows. Copies of a text count once.
+    Each counts whole and reaches the driver as a bitmap of its n-grams, so its length does not matter.
     The ``LANGUAGES`` most frequent languages are learned.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")) \
         .where("lang is not null and text rlike '\\\\p{L}'").withColumn("draw", F.xxhash64("text"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = rows.groupBy("lang").agg(F.count("*").alias("count"), F.approx_count_distinct("draw").alias("texts")) \
+        .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     if not counts:
         return LanguageModel((), np.zeros((FEATURES, 0), np.float32))
     examples = max(1, min(examples, ALL_EXAMPLES // len(counts)))
-    # Twice the share that fills the bound, so that equal texts or luck do not leave it short.
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r.lang, min(1.0, 2 * examples / r["count"]))])
-    drawn = rows.where((F.col("draw") / F.lit(float(1 << 64)) + 0.5) < share[F.col("lang")])
+    # More than the share that fills the bound, so that luck does not leave it short.
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r.lang, min(1.0, (2 * examples + 20) / max(r.texts, 1)))])
+    drawn = rows.where((F.col("draw") / F.lit(float(1 << 64)) + 0.5) < share[F.col("lang")]).distinct()
     grams = drawn.select("text", "lang", "draw").mapInArrow(_bitmaps, "grams binary, lang string, draw long")
-    sample = grams.orderBy("draw", "lang").limit(2 * examples * len(counts)).toPandas()
-    sample = sample.groupby("lang").head(examples)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    sample = grams.withColumn("place", place).where(F.col("place") <= examples).toPandas().sort_values(["draw", "lang"])
     languages = tuple(sorted(set(sample["lang"])))
     present = np.unpackbits(np.stack([np.frombuffer(g, np.uint8) for g in sample["grams"]]), axis=1)
     wanted = (sample["lang"].to_numpy()[:, None] == np.array(languages, object)[None, :]).astype(float)

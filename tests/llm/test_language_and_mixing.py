@@ -30,6 +30,18 @@ def test_held_out_accuracy_and_odd_texts(spark, sf001):
     assert identify_language(docs.limit(0), model).collect() == []
 
 
+def test_copies_leave_room_for_other_languages(spark):
+    """Invented texts: many copies of one, and few texts of a rare language."""
+    copied = spark.range(200).select(F.format_string("the word %d of the text", "id").alias("text")) \
+        .orderBy(F.xxhash64("text")).first().text
+    rows = [(copied, "en")] * 3000 + [(f"the number {k} and the rest", "en") for k in range(40)] \
+        + [(f"der Satz {k} und das Wort", "de") for k in range(5)]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ("de", "en")
+    docs = spark.createDataFrame([(1, "und das Wort der Satz"), (2, "and the rest of the number")], "doc_id long, text string")
+    assert [r.lang_pred for r in identify_language(docs, model).orderBy("doc_id").collect()] == ["de", "en"]
+
+
 def test_poisson_steps(spark):
     for rate in (0.0, 0.3, 4.0, 32.0):
         steps = spark.range(1).select(poisson_steps(F.lit(rate)).alias("s")).first().s
@@ -54,6 +66,14 @@ def test_sources_meet_their_weights(spark):
     assert abs(zero / 5000 - math.exp(-size["s0"] / sum(len(t) for _, t, s in rows if s == "s0"))) < 0.03
 
 
+def test_high_rates_keep_their_fraction(spark):
+    """One source of 300 short texts beside a long one, repeated 32.9 times each."""
+    rows = [(k, "x" * 100, "small") for k in range(300)] + [(1000, "y" * 1944000, "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = [mix_sources(docs, seed=seed).where("source = 'small'").count() for seed in range(3)]
+    assert abs(sum(copies) / 900 - 32.9) < 0.6, copies
+
+
 def test_mixing_odd_rows(spark):
     rows = [(None, None, None), (1, "", "e"), (2, "abc", None), (2, "abc", None), (3, "text", "f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
