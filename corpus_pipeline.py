@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.llm.language_id import UNDETERMINED, fit_language_model, identify_language
+from feedpulse.llm.language_id import fit_language_model, identify_language
 from feedpulse.llm.near_duplicates import near_duplicates
 from feedpulse.llm.packing import pack_documents
 from feedpulse.llm.quality_rules import keep_good_documents
@@ -19,9 +19,9 @@ from feedpulse.llm.storage import stored
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose text is in none of the languages that the table's labels name.
 
-    A document without an id cannot be matched with its prediction and is dropped, too.
+    Without any label to learn from, all documents stay.
     """
-    found = identify_language(docs, fit_language_model(docs)).where(f"lang_pred != '{UNDETERMINED}'")
+    found = identify_language(docs, fit_language_model(docs)).where("known")
     return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

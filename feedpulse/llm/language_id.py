@@ -23,16 +23,24 @@ LENGTHS, FEATURES = (1, 2, 3, 4), 1 << 15
 #: At most so many labelled texts per language and in all are learned from, for at most so many languages.
 EXAMPLES, ALL_EXAMPLES, LANGUAGES = 150, 1200, 200
 LANDMARKS, RIDGE = 256, 1e-2
+#: Scores are also taken from the first characters of labelled texts, as short texts score lower.
+HEADS = (16, 64, 256)
+#: A known language reaches this part of the score that 99% of so many labelled texts or more of its size reach.
+LEEWAY, ENOUGH = 0.75, 20
 UNDETERMINED = "und"
-_ROWS = 128
+_ROWS, _SIZES = 128, FEATURES.bit_length()
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in order and their weight for each n-gram position."""
+    """Languages in order, their weight for each n-gram position, and the least score of a known language.
+
+    ``least`` has one score for each size of a text, the binary logarithm of its number of n-grams.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    least: np.ndarray
 
 
 def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> LanguageModel:
@@ -48,23 +56,26 @@ def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> Languag
     counts = rows.groupBy("lang").agg(F.count("*").alias("count"), F.approx_count_distinct("draw").alias("texts")) \
         .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     if not counts:
-        return LanguageModel((), np.zeros((FEATURES, 0), np.float32))
+        return LanguageModel((), np.zeros((FEATURES, 0), np.float32), np.zeros(_SIZES))
     examples = max(1, min(examples, ALL_EXAMPLES // len(counts)))
     # More than the share that fills the bound, so that luck does not leave it short.
     share = F.create_map(*[F.lit(x) for r in counts for x in (r.lang, min(1.0, (2 * examples + 20) / max(r.texts, 1)))])
     drawn = rows.where((F.col("draw") / F.lit(float(1 << 64)) + 0.5) < share[F.col("lang")]).distinct()
-    grams = drawn.select("text", "lang", "draw").mapInArrow(_bitmaps, "grams binary, lang string, draw long")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    parts = F.array(*[F.substring("text", 1, n) for n in HEADS], "text")
+    grams = drawn.select(F.posexplode(parts).alias("part", "text"), "lang", "draw").select("text", "lang", "draw", "part") \
+        .where("text rlike '\\\\p{L}'").mapInArrow(_bitmaps, "grams binary, lang string, draw long, part int")
+    place = F.row_number().over(Window.partitionBy("lang", "part").orderBy("draw"))
     sample = grams.withColumn("place", place).where(F.col("place") <= examples).toPandas().sort_values(["draw", "lang"])
-    languages = tuple(sorted(set(sample["lang"])))
-    present = np.unpackbits(np.stack([np.frombuffer(g, np.uint8) for g in sample["grams"]]), axis=1)
-    wanted = (sample["lang"].to_numpy()[:, None] == np.array(languages, object)[None, :]).astype(float)
-    return LanguageModel(languages, _ridge(present.astype(np.float32), wanted))
+    return _learn(sample["grams"].to_numpy(), sample["lang"].to_numpy(), sample["draw"].to_numpy() % 3,
+                  sample["part"].to_numpy() == len(HEADS))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs``; only doc_id and text are read.
+    """(doc_id, lang_pred, score, known) for every row of ``docs``; only doc_id and text are read.
 
+    known is false for texts that score lower than labelled texts of their size
+    do, so that they are in none of the model's languages, and for texts
+    without a letter. An empty model knows nothing better and calls all known.
     score is the winning regression's value, kept within 0 and 1. A null text,
     one without a letter, and every text under an empty model are ``und`` with
     score 0. Equal texts get equal results; ties go to the first language.
@@ -74,7 +85,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded: FEATURES x LANGUAGES numbers
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(lambda batches: _score_batches(batches, shared.value),
-                           f"doc_id {kind}, lang_pred string, score double")
+                           f"doc_id {kind}, lang_pred string, score double, known boolean")
 
 
 def _presence(texts) -> Iterator[tuple[int, np.ndarray]]:
@@ -102,18 +113,56 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, present in _presence(batch.column(0)):
             grams = pa.array([p.tobytes() for p in np.packbits(present, axis=1)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [grams, batch.column(1).slice(row, len(grams)), batch.column(2).slice(row, len(grams))],
-                names=["grams", "lang", "draw"])
+                [grams, *(c.slice(row, len(grams)) for c in batch.columns[1:])], names=["grams", "lang", "draw", "part"])
+
+
+def _unit(present: np.ndarray) -> np.ndarray:
+    present = present.astype(np.float32)
+    return present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+
+
+def _unpacked(grams: np.ndarray) -> np.ndarray:
+    return np.unpackbits(np.stack([np.frombuffer(g, np.uint8) for g in grams]), axis=1)
+
+
+def _sizes(present: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(present.sum(axis=1), 1)).astype(int)
 
 
-def _ridge(present: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Weights of each n-gram position, from the landmarks' regression weights."""
-    texts = present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+def _learn(grams: np.ndarray, langs: np.ndarray, folds: np.ndarray, whole: np.ndarray) -> LanguageModel:
+    """Weights from the whole texts' regression on landmarks, least scores from texts that a regression has not seen."""
+    languages = tuple(sorted(set(langs[whole])))
+    wanted = (langs[whole][:, None] == np.array(languages, object)[None, :]).astype(float)
+    texts = _unit(_unpacked(grams[whole]))
     landmarks = texts[np.linspace(0, len(texts) - 1, min(LANDMARKS, len(texts))).astype(int)]
     kernel, among = texts @ landmarks.T, landmarks @ landmarks.T
-    penalty = RIDGE * len(texts) / len(landmarks) * among + 1e-6 * np.eye(len(landmarks))
-    dual = np.linalg.solve((kernel.T @ kernel + penalty).astype(float), kernel.T @ wanted)
-    return (landmarks.T @ dual).astype(np.float32)
+    del texts
+    weights = (landmarks.T @ _ridge(kernel, among, wanted)).astype(np.float32)
+    sizes, scores = [], []
+    for fold in range(3):
+        seen, unseen = folds[whole] != fold, np.flatnonzero(folds == fold)
+        if not seen.any():
+            continue
+        dual = _ridge(kernel[seen], among, wanted[seen])
+        for start in range(0, len(unseen), _ROWS):
+            rows = unseen[start:start + _ROWS]
+            present = _unpacked(grams[rows])
+            values = _unit(present) @ landmarks.T @ dual
+            right = np.array(languages, object)[values.argmax(axis=1)] == langs[rows]
+            sizes.append(_sizes(present)[right])
+            scores.append(values.max(axis=1)[right])
+    least = np.zeros(_SIZES)
+    sizes, scores = (np.concatenate(x) if x else np.zeros(0) for x in (sizes, scores))
+    for size in range(_SIZES):
+        own = scores[sizes == size]
+        least[size] = LEEWAY * np.quantile(own, 0.01) if len(own) >= ENOUGH else least[max(size - 1, 0)]
+    return LanguageModel(languages, weights, least)
+
+
+def _ridge(kernel: np.ndarray, among: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The landmarks' regression weights."""
+    penalty = RIDGE * len(kernel) / len(among) * among + 1e-6 * np.eye(len(among))
+    return np.linalg.solve((kernel.T @ kernel + penalty).astype(float), kernel.T @ wanted)
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
@@ -121,14 +170,15 @@ def _score_batches(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> I
     for batch in batches:
         known = np.asarray(batch.column(1).is_valid())
         best = np.full(len(known), len(languages) - 1)
-        score = np.zeros(len(known))
+        score, reached = np.zeros(len(known)), known | (not model.languages)
         if model.languages:
             for row, present in _presence(batch.column(1)):
-                present = present.astype(np.float32)
+                sizes, present = _sizes(present), present.astype(np.float32)
                 values = present @ model.weights / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
                 best[row:row + len(values)] = values.argmax(axis=1)
                 score[row:row + len(values)] = values.max(axis=1)
+                reached[row:row + len(values)] &= values.max(axis=1) >= model.least[sizes]
             best[~known], score[~known] = len(languages) - 1, 0
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(languages[best], pa.string()), pa.array(score.clip(0, 1))],
-            names=["doc_id", "lang_pred", "score"])
+            [batch.column(0), pa.array(languages[best], pa.string()), pa.array(score.clip(0, 1)), pa.array(reached)],
+            names=["doc_id", "lang_pred", "score", "known"])
