@@ -6,7 +6,7 @@ as Parquet and read again as the next stage's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedpulse.llm.language_id import fit_language_model, identify_language
 from feedpulse.llm.near_duplicates import near_duplicates
@@ -16,13 +16,19 @@ from feedpulse.llm.source_mixing import mix_sources
 from feedpulse.llm.storage import stored
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """A stored copy as (doc_id, row): each document under a number of its own, as ids can be null or shared."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), name)
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose text is in none of the languages that the table's labels name.
 
     Without any label to learn from, all documents stay.
     """
-    found = identify_language(docs, fit_language_model(docs)).where("known")
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs, "language_rows")
+    found = identify_language(rows.select("doc_id", "row.text"), fit_language_model(docs)).where("known")
+    return rows.join(found.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +38,12 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates, once."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = numbered(docs, "near_duplicate_rows")
+    found = near_duplicates(rows.select("doc_id", "row.text")).select("doc_id", "component_id")
+    ids = rows.select("doc_id", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("without_id"), "id", "doc_id")).alias("first")
+    kept = found.join(ids, "doc_id").groupBy("component_id").agg(first).select("first.doc_id")
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

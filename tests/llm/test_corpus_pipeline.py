@@ -31,3 +31,15 @@ def test_language_stage_drops_other_languages_only(spark, sf001):
 def test_language_stage_keeps_all_without_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.in_known_language(spark, docs, sf001).count() == docs.count()
+
+
+def test_documents_without_or_with_shared_ids_stay(spark, sf001):
+    """Invented texts, as after merging two corpora."""
+    text = lambda k: " ".join(f"word{k}x{i}" for i in range(30))
+    rows = [(None, text(0)), (None, text(1)), (7, text(2)), (7, text(3)), (9, text(4)), (8, text(4)), (None, text(4)), (7, text(2))]
+    docs = spark.createDataFrame([(d, t, None) for d, t in rows], "doc_id long, text string, lang string")
+    assert corpus_pipeline.in_known_language(spark, docs, sf001).count() == len(rows)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, sf001)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == \
+        sorted([(text(0), None), (text(1), None), (text(2), 7), (text(3), 7), (text(4), 8)])
