@@ -10,6 +10,7 @@ from feedpulse.llm.license_scan import scan_licenses
 from feedpulse.llm.near_duplicates import near_duplicates
 from feedpulse.llm.packing import pack_documents
 from feedpulse.llm.piecewise_fingerprints import compare_with_next
+from feedpulse.llm.quality_classifier import fit_quality_model, score_documents
 from feedpulse.llm.quality_rules import score_quality
 from feedpulse.llm.source_mixing import mix_sources
 from feedpulse.llm.token_counts import count_tokens
@@ -76,3 +77,16 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in training sequences of 4096."""
     return pack_documents(_documents(spark, folder))
+
+
+def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is a good one, learned from four fifths of the labels.
+
+    A document whose id has a CRC-32 divisible by 5 is held out, so that its
+    prediction can be compared with its label.
+    """
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scores = score_documents(docs, fit_quality_model(docs, labels, ["n_chars"]), ["n_chars"])
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
