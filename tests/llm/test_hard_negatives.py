@@ -23,7 +23,7 @@ def by_comparing_all(rows, anchors, positives=5, negatives=5, least=80, most=100
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(i, g, v and [x if x is None else float(x) for x in v]) for i, g, v in rows],
+    return spark.createDataFrame([(i, g, None if v is None else [x if x is None else float(x) for x in v]) for i, g, v in rows],
                                  "vec_id long, label string, embedding array<double>")
 
 
