@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import hash_uniform, ratio
+from feedpulse.functions.stats import normal_two_sided, welch_columns, welch_p
 from feedpulse.operators.common import spread_groups, with_row
 from feedpulse.operators.stat_tests import mann_whitney, welch_test
 
@@ -140,25 +141,87 @@ def aa_samples(units: DataFrame, groups: Sequence[int], n: int, iterations: int,
     return drawn.join(people.hint("shuffle_hash"), ["exp_group", "_number"]).select("iteration", "exp_group", "user_id", "ctr")
 
 
+#: Distinct values that every task can hold; groups with more are sampled user by user.
+HELD_VALUES = 1 << 20
+
+
 def aa_pvalues(units: DataFrame, group_a: int, group_b: int, n: int = 500,
                iterations: int = 10000, seed: int = 0, test: str = "mann_whitney") -> DataFrame:
-    """One p-value per iteration of an A/A check between two groups."""
-    s = aa_samples(units, [group_a, group_b], n, iterations, seed)
-    if test == "mann_whitney":
-        # each iteration holds at most 2n values, so a per-iteration window is bounded
-        r = mann_whitney(s, "ctr", "exp_group", group_a, group_b, ["iteration"], blocks=1)
-    elif test == "welch":
-        r = welch_test(s, "ctr", "exp_group", group_a, group_b, ["iteration"])
-    else:
+    """One p-value per iteration of an A/A check between two groups:
+    (iteration, n_control, n_treatment, p_value).
+
+    Each iteration draws n users of each group. If a group has n or fewer, n
+    becomes half of the smaller group, as samples of a whole group would all
+    be the same. The groups are reduced to how many users have each ctr;
+    drawing places in these counts gives samples as drawing users would.
+    """
+    if test not in ("mann_whitney", "welch"):
         raise ValueError(f"unknown test {test!r}")
-    return r.select("iteration", "n_control", "n_treatment", "p_value")
+    arms = units.where(F.col("exp_group").isin(group_a, group_b) & F.col("ctr").isNotNull())
+    counts = arms.groupBy("ctr").agg(*[F.count_if(F.col("exp_group") == g).alias(arm)
+                                       for g, arm in ((group_a, "control"), (group_b, "treatment"))])
+    held = counts.limit(HELD_VALUES + 1).toPandas().sort_values("ctr")
+    sizes = counts.agg(F.sum("control"), F.sum("treatment")).first() if len(held) > HELD_VALUES \
+        else (held["control"].sum(), held["treatment"].sum())
+    smaller = int(min(size or 0 for size in sizes))
+    n = n if smaller > n else smaller // 2
+    turns = units.sparkSession.range(1, iterations + 1).select(F.col("id").cast("int").alias("iteration"))
+    if n == 0:
+        return turns.select("iteration", *[F.lit(0).cast("long").alias(c) for c in ("n_control", "n_treatment")],
+                            F.lit(None).cast("double").alias("p_value"))
+    if len(held) > HELD_VALUES:
+        s = aa_samples(units, [group_a, group_b], n, iterations, seed)
+        # each iteration holds at most 2n values, so a per-iteration window is bounded
+        r = mann_whitney(s, "ctr", "exp_group", group_a, group_b, ["iteration"], blocks=1) \
+            if test == "mann_whitney" else welch_test(s, "ctr", "exp_group", group_a, group_b, ["iteration"])
+        return r.select("iteration", "n_control", "n_treatment", "p_value")
+
+    values = held["ctr"].to_numpy(float)
+    last = [held[arm].to_numpy().cumsum() for arm in ("control", "treatment")]
+
+    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for i in frame["iteration"]:
+                rng = np.random.default_rng([seed, i])
+                a, b = (values[np.searchsorted(ends, rng.choice(ends[-1], n, replace=False), side="right")] for ends in last)
+                rows.append((i, n, n, rank_z(a, b)) if test == "mann_whitney" else
+                            (i, n, n, a.mean(), b.mean(), *(x.var(ddof=1) if n > 1 else None for x in (a, b))))
+            yield pd.DataFrame(rows)
+
+    numbers = "iteration int, n_control long, n_treatment long"
+    drawn = spread_groups(turns, ["iteration"])
+    if test == "mann_whitney":
+        z = F.when(~F.isnan("z"), F.col("z"))
+        return drawn.mapInPandas(draw, f"{numbers}, z double").select(
+            "iteration", "n_control", "n_treatment", normal_two_sided(z).alias("p_value"))
+    spread = "mean_control double, mean_treatment double, _var_control double, _var_treatment double"
+    return drawn.mapInPandas(draw, f"{numbers}, {spread}").select(
+        "iteration", "n_control", "n_treatment", *welch_columns()).select(
+        "iteration", "n_control", "n_treatment", welch_p())
+
+
+def rank_z(a: np.ndarray, b: np.ndarray) -> float:
+    """The normal score of the rank test as ``mann_whitney`` has it; NaN if all values are equal."""
+    _, place, ties = np.unique(np.concatenate((a, b)), return_inverse=True, return_counts=True)
+    midrank = np.cumsum(ties) - (ties - 1) / 2
+    n, m, both = len(a), len(b), len(a) + len(b)
+    above = midrank[place[:n]].sum() - n * (n + 1) / 2 - n * m / 2
+    variance = n * m / 12 * (both + 1 - (ties.astype(float) ** 3 - ties).sum() / (both * (both - 1)))
+    return (abs(above) - 0.5) / np.sqrt(variance) if variance > 0 else np.nan
+
+
+def aa_summary(pvalues: DataFrame) -> DataFrame:
+    """Iterations, the n they drew, and the percentages of all of them with a
+    p-value at or below 0.05 and strictly below it.
+
+    An undefined p-value is not below; without any units the shares are null.
+    """
+    drew = F.max("n_control")
 
+    def share(low: Column) -> Column:
+        return F.when(drew > 0, 100.0 * F.count_if(low) / F.count(F.lit(1)))
 
-def aa_summary(pvalues: DataFrame, n: int) -> DataFrame:
-    """Iterations, n and the percentage of p-values at or below 0.05 (and
-    strictly below)."""
-    p = F.col("p_value")
-    return pvalues.agg(
-        F.count(F.lit(1)).alias("iterations"), F.lit(n).cast("bigint").alias("n"),
-        (100.0 * F.avg(F.when(p.isNotNull(), (p <= 0.05).cast("double")))).alias("share_le_005"),
-        (100.0 * F.avg(F.when(p.isNotNull(), (p < 0.05).cast("double")))).alias("share_lt_005"))
+    return pvalues.agg(F.count(F.lit(1)).alias("iterations"), F.coalesce(drew, F.lit(0)).alias("n"),
+                       share(F.col("p_value") <= 0.05).alias("share_le_005"),
+                       share(F.col("p_value") < 0.05).alias("share_lt_005"))

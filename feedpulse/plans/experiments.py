@@ -291,14 +291,14 @@ def aa_split_check(spark: SparkSession, folder: str, n: int = 500, iterations: i
     """A/A check of the split: share of rank-test p-values at or below 0.05.
     Every iteration's p-value and both group sizes are kept as tables."""
     p = _kept_aa(spark, folder, "mann_whitney", n, iterations, seed, out_dir)
-    return rs.aa_summary(p, n).select("iterations", "n", "share_le_005")
+    return rs.aa_summary(p).select("iterations", "n", "share_le_005")
 
 
 def aa_test_welch(spark: SparkSession, folder: str, n: int = 500, iterations: int = 10000,
                   seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """A/A check with Welch's t-test; p-values and group sizes kept."""
     p = _kept_aa(spark, folder, "welch", n, iterations, seed, out_dir)
-    return rs.aa_summary(p, n)
+    return rs.aa_summary(p)
 
 
 def aa_pvalues(spark: SparkSession, folder: str, n: int = 500, iterations: int = 10000,

@@ -196,7 +196,7 @@ def test_aa_calibrated_on_null_data(spark):
     iters = 400
     for test in ("mann_whitney", "welch"):
         p = rs.aa_pvalues(df, 2, 3, n=100, iterations=iters, seed=11, test=test)
-        s = rs.aa_summary(p, 100).first()
+        s = rs.aa_summary(p).first()
         assert s["iterations"] == iters
         tol = 3 * math.sqrt(0.05 * 0.95 / iters) * 100
         assert abs(s["share_le_005"] - 5.0) < tol + 1
@@ -204,6 +204,37 @@ def test_aa_calibrated_on_null_data(spark):
         assert [tuple(r) for r in sizes] == [(100, 100)]
 
 
+def test_aa_samples_of_small_groups(spark, monkeypatch):
+    """Made-up groups of 40 and 49 users: n is half of the smaller one, by counts of values as by users."""
+    rows = [(g, u, (u * 7 % 11) / 10 if u % 3 else 0.0) for g, size in ((2, 40), (3, 49)) for u in range(size)]
+    df = spark.createDataFrame(rows, "exp_group int, user_id bigint, ctr double")
+    found = {}
+    for held in (1 << 20, 0):
+        monkeypatch.setattr(rs, "HELD_VALUES", held)
+        for test in ("mann_whitney", "welch"):
+            p = rs.aa_pvalues(df, 2, 3, n=500, iterations=1500, seed=4, test=test).toPandas()
+            assert set(p.n_control) == set(p.n_treatment) == {20} and p.p_value.nunique() > 50
+            found[held, test] = np.quantile(p.p_value, [0.05, 0.25, 0.5, 0.75])
+    for test in ("mann_whitney", "welch"):
+        assert np.allclose(found[1 << 20, test], found[0, test], atol=0.05)
+
+
+def test_rank_score_equals_the_distributed_test(spark):
+    rng = np.random.default_rng(8)
+    arms = [np.round(rng.random(size), 1) for size in (30, 45)]
+    df = spark.createDataFrame([(g, float(x)) for g, arm in enumerate(arms) for x in arm], "arm int, v double")
+    assert rs.rank_z(*arms) == pytest.approx(mann_whitney(df, "v", "arm", 0, 1).first().z)
+    assert np.isnan(rs.rank_z(np.ones(3), np.ones(2)))
+
+
+def test_aa_share_counts_all_iterations(spark):
+    units = spark.createDataFrame([(2, u, 0.5) for u in range(9)] + [(3, u, 0.5) for u in range(8)], "exp_group int, user_id bigint, ctr double")
+    same = rs.aa_summary(rs.aa_pvalues(units, 2, 3, iterations=10)).first()  # p is undefined
+    assert tuple(same) == (10, 4, 0.0, 0.0)
+    alone = rs.aa_summary(rs.aa_pvalues(units, 2, 4, iterations=10)).first()
+    assert tuple(alone) == (10, 0, None, None)
+
+
 def test_power_near_alpha_without_effect_and_rises(spark, sf001):
     units = ex._units(spark, sf001, ex.AA_START, ex.AA_END)
     null = power.power_simulation(units, [200], [50], iterations=600, seed=1, effect=False).first()
