@@ -6,6 +6,7 @@ up as a zero (or a null ratio) instead of silently disappearing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,28 @@ from pyspark.sql import functions as F
 from feedpulse.operators.common import with_row
 
 
+def end_days(events: DataFrame) -> DataFrame:
+    """The rows of the first and last day that have any, if the table is
+    partitioned by ``event_date``; else the whole table.
+
+    The days come from the names of the files, so that no other day is read.
+    """
+    if "event_date" not in events.columns:
+        return events
+    days = sorted(set(re.findall(r"/event_date=(\d{4}-\d\d-\d\d)/", "\n".join(events.inputFiles()))))
+    on = lambda *which: F.col("event_date").isin([F.lit(day).cast("date") for day in which])
+    held = lambda day: not events.where(on(day)).isEmpty()
+    ends = [next(filter(held, order), None) for order in (days, reversed(days))]
+    return events.where(on(*ends)) if ends[0] else events.limit(0)
+
+
 def day_span(*events: DataFrame) -> DataFrame:
     """One row ``(first_day, last_day)`` over the ``time`` column of tables.
 
-    A min/max over one column: Parquet footers can answer it, and at worst it
-    is one pass of partial aggregation.
+    Of a table partitioned by day only the first and last day are read, of
+    others the ``time`` column.
     """
-    parts = [e.agg(F.min("time").alias("lo"), F.max("time").alias("hi")) for e in events]
+    parts = [e.agg(F.min("time").alias("lo"), F.max("time").alias("hi")) for e in map(end_days, events)]
     span = parts[0]
     for p in parts[1:]:
         span = span.unionByName(p)
@@ -86,7 +102,7 @@ def campaign_days(campaigns: DataFrame, kind: str | None, last_day: F.Column | N
 def last_event_time(*events: DataFrame):
     """The latest event timestamp over tables (one distributed max), as
     'yyyy-MM-dd HH:mm:ss' text in the session time zone."""
-    parts = [e.agg(F.max("time").alias("t")) for e in events]
+    parts = [e.agg(F.max("time").alias("t")) for e in map(end_days, events)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -81,16 +81,19 @@ def scratch_dir(spark: SparkSession, name: str | None = None) -> str:
     return f"{_shared_dir(spark)}/{name or 'run'}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, name: str, tables: Iterable[str]) -> str:
+def job_dir(spark: SparkSession, name: str, tables: Iterable[str], by_content: bool = True) -> str:
     """The folder of a job over the given tables, under the shared checkpoint directory.
 
     The same files give the same folder, so a job that stopped finds what it
-    wrote; other tables, or the same ones written anew, give another one.
+    wrote; other tables, or the same ones written anew, give another one. A
+    job that notices changes by itself keeps its folder with ``by_content``
+    false, whatever is written to the tables.
     """
     state = hashlib.sha256()
     for table in tables:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         found = fs.getFileStatus(path)
-        state.update(f"{found.getPath()} {found.getLen()} {found.getModificationTime()}\n".encode())
+        version = f" {found.getLen()} {found.getModificationTime()}" if by_content else ""
+        state.update(f"{found.getPath()}{version}\n".encode())
     return f"{_shared_dir(spark)}/{name}-{state.hexdigest()[:16]}"

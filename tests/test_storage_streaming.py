@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedpulse.operators import cube as cube_ops
 from feedpulse.operators import monitoring as mon
+from feedpulse.operators.calendar import day_span, end_days, last_event_day
 from feedpulse.plans import reports, storage, streams
 from feedpulse.plans import product
 from feedpulse.sources.tables import load_tables
@@ -48,7 +50,6 @@ def test_ingest_rejects_missing_column(spark, tmp_path):
 
 
 def test_cube_backfill_resumes_without_duplicates(spark, sf001):
-    from feedpulse.operators import cube as cube_ops
     from feedpulse.sources import cube_table
     t = load_tables(spark, sf001)
     base = tempfile.mkdtemp(prefix="cube-")
@@ -58,12 +59,13 @@ def test_cube_backfill_resumes_without_duplicates(spark, sf001):
         return cube_ops.dimension_cube(t.feed, t.messages, a, b)
 
     first, last = dt.date(2024, 4, 1), dt.date(2024, 4, 20)
+    inputs = cube_table.day_inputs(t.feed, t.messages)
     # a run that stops after two chunks, then a restart
-    part = cube_table.backfill(spark, build, target, progress, first, last, 5, stop_after_chunks=2)
+    part = cube_table.backfill(spark, build, target, progress, first, last, inputs, 5, stop_after_chunks=2)
     assert len(part) == 10
-    rest = cube_table.backfill(spark, build, target, progress, first, last, 5)
+    rest = cube_table.backfill(spark, build, target, progress, first, last, inputs, 5)
     assert rest == [first + dt.timedelta(days=i) for i in range(10, 20)]
-    assert cube_table.backfill(spark, build, target, progress, first, last, 5) == []
+    assert cube_table.backfill(spark, build, target, progress, first, last, inputs, 5) == []
     stored = cube_table.read_cube(spark, target)
     fresh = cube_ops.dimension_cube(t.feed, t.messages, first, last).select(*cube_table.CUBE_ORDER)
     assert _rows(stored) == _rows(fresh)
@@ -130,6 +132,47 @@ def split_small(spark, sf0001):
     return _split_folder(spark, sf0001)
 
 
+def test_cube_backfill_redoes_days_that_changed(spark, split_small):
+    """The last third of the feed is streamed in after the cube was filled, with late rows for earlier days."""
+    work, partial = tempfile.mkdtemp(prefix="late-"), _first_files_only(split_small, 2)
+    load_tables(spark, split_small).messages.withColumn("event_date", F.to_date("time")) \
+        .write.partitionBy("event_date").parquet(f"{work}/message_actions")
+    streams.streaming_ingest_feed(spark, partial, work)
+    span = dict(first="2024-03-02", last="2024-05-19", path=f"{work}/cube")
+
+    def files():
+        days = f"{work}/cube/dimension_cube"
+        return {d: sorted(os.listdir(f"{days}/{d}")) for d in os.listdir(days) if d.startswith("event_date=")}
+
+    def feed_days():
+        return {r[0]: r[1] for r in load_tables(spark, work).feed.groupBy("event_date").count().collect()}
+
+    reports.cube_backfill(spark, work, **span)
+    before, had = files(), feed_days()
+    reports.cube_backfill(spark, work, **span)
+    assert files() == before
+    _add_rest(split_small, partial)
+    streams.streaming_ingest_feed(spark, partial, work)
+    got, has = reports.cube_backfill(spark, work, **span), feed_days()
+    t = load_tables(spark, work)
+    assert _rows(got) == _rows(cube_ops.dimension_cube(t.feed, t.messages, span["first"], span["last"]).select(got.columns))
+    changed = {f"event_date={d}" for d in has if has[d] != had.get(d)}
+    assert {d for d, names in files().items() if names != before.get(d)} == changed
+    assert any(d in before for d in changed) and len(changed) < len(before)
+
+
+def test_last_day_of_a_partitioned_table_reads_no_other_day(spark, split_small, tmp_path):
+    rows = load_tables(spark, split_small).feed.withColumn("event_date", F.to_date("time"))
+    rows.repartition(1).write.partitionBy("event_date").parquet(f"{tmp_path}/feed_actions")
+    rows.limit(0).drop("event_date").write.parquet(f"{tmp_path}/feed_actions/event_date=2024-06-01")
+    feed = load_tables(spark, str(tmp_path)).feed
+    assert last_event_day(feed) == dt.date(2024, 5, 19)
+    assert day_span(feed).first().first_day == dt.date(2024, 3, 2)
+    read = end_days(feed).select(F.input_file_name().alias("f")).distinct().collect()
+    assert len(read) == 2
+    assert day_span(feed.limit(0)).first().last_day is None
+
+
 def test_streaming_ingest_equals_batch_after_restart(spark, split_small, sf0001):
     partial = _first_files_only(split_small, 1)
     work = tempfile.mkdtemp(prefix="stream-work-")
