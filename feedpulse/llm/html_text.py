@@ -3,7 +3,9 @@
 A page's tags are built into a tree, with the end tags and table rows that
 HTML lets authors leave out. Rendering skips what is not visible and keeps the
 layout: blocks on lines of their own, blank lines around paragraphs, list
-markers, preformatted text, and table cells in aligned columns.
+markers, preformatted text, and table cells in aligned columns. Rows with long
+or tall cells, as in pages laid out by tables, have their cells one below the
+other instead, so that a text is never much longer than its page.
 """
 
 from __future__ import annotations
@@ -17,11 +19,11 @@ from pyspark.sql import DataFrame, functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Never shown, or shown only by programs.
-INVISIBLE = frozenset("script style template noscript noframes iframe object audio video canvas svg datalist title".split())
+INVISIBLE = frozenset("script style template noscript noframes iframe object audio video canvas datalist title desc metadata defs symbol".split())
 #: Blocks with a blank line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 LINES = SPACED | frozenset("address article aside body dd details div dt fieldset footer form header hr html legend li "
-                           "main nav section summary tr caption option".split())
+                           "main nav section summary tr caption option text".split())
 #: An opening tag ends these open elements, but none outside the given ones.
 CELLS, ROWS = frozenset(("td", "th")), frozenset(("tr", "td", "th"))
 ENDS = {
@@ -38,6 +40,8 @@ SCREEN = {"orientation": "landscape", "hover": "hover", "any-hover": "hover", "p
           "prefers-color-scheme": "light", "scripting": "enabled", "update": "fast", "display-mode": "browser"}
 SCREEN_SIZE = {"width": 1280, "height": 800}
 PIXELS = {"px": 1, "em": 16, "rem": 16, "": 1}
+#: Cells stand side by side while their lines are at most so long and so many; a cell spans at most so many columns.
+WIDE, TALL, SPAN = 40, 8, 100
 #: Deeper elements become children of the last one allowed, as browsers do it.
 MAX_DEPTH = 200
 
@@ -48,7 +52,7 @@ class Tree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open = [["html", {}]]
-        self.hidden_by_style: set[str] = set()
+        self.styles: dict[str, set[str]] = {}
         self.feed(html)
         self.close()
 
@@ -72,7 +76,8 @@ class Tree(HTMLParser):
 
     def handle_data(self, text: str) -> None:
         if self.open[-1][0] == "style" and is_on_screen(self.open[-1][1].get("media", "")):
-            self.hidden_by_style |= hidden_names(text)
+            for name, shown in shown_by_style(text).items():
+                self.styles.setdefault(name, set()).update(shown)
         if self.open[-1][0] in TABLE_PARTS and text.strip():
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth][0] == "table":
@@ -94,20 +99,27 @@ class Tree(HTMLParser):
         return False
 
 
-def is_hidden(style: str) -> bool:
-    return bool(re.search(r"(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))", style, re.I))
+def shown_as(style: str) -> set[str]:
+    """What a style says about being seen: none, hidden and visible.
+
+    ``none`` takes away an element with all inside it; what is inside a
+    ``hidden`` one can be ``visible`` again.
+    """
+    found = re.findall(r"(?<![\w-])(?:display\s*:\s*(none)|visibility\s*:\s*(hidden|collapse|visible))", style.lower())
+    return {none or seen.replace("collapse", "hidden") for none, seen in found}
 
 
-def hidden_names(css: str) -> set[str]:
-    """Selectors that a style sheet hides on a screen."""
+def shown_by_style(css: str) -> dict[str, set[str]]:
+    """Selectors that a style sheet hides or shows on a screen, as ``shown_as``."""
     css = re.sub(r"/\*.*?(?:\*/|\Z)|\"[^\"\n]*\"|'[^'\n]*'", " ", css, flags=re.S)
-    names, blocks = set(), []
+    names, blocks = {}, []
     for part, mark in re.findall(r"([^{};]*)([{};])", css + "}"):
         if mark == "{":
             blocks.append(part.strip().lower())
             continue
-        if blocks and is_hidden(part) and all(map(applies, blocks[:-1])):
-            names.update(n.strip() for n in blocks[-1].split(","))
+        if blocks and (shown := shown_as(part)) and all(map(applies, blocks[:-1])):
+            for name in blocks[-1].split(","):
+                names.setdefault(name.strip(), set()).update(shown)
         if mark == "}" and blocks:
             blocks.pop()
     return names
@@ -157,21 +169,36 @@ def _pixels(term: str) -> float | None:
     return float(size[1]) * PIXELS[size[2]] if size else SCREEN_SIZE.get(term)
 
 
-def is_visible(element: list, hidden_by_style: set[str]) -> bool:
+def visibility(element: list, styles: dict[str, set[str]]) -> str | None:
+    """``none``, ``hidden`` or ``visible``; None for an element that is as what it stands in. Its own style decides first."""
     tag, attributes = element[:2]
-    names = {tag, f"#{attributes.get('id', '').lower()}", *(f".{c}" for c in attributes.get("class", "").lower().split())}
-    return not (tag in INVISIBLE or "hidden" in attributes or is_hidden(attributes.get("style", ""))
-                or tag == "dialog" and "open" not in attributes or hidden_by_style & names)
+    if tag in INVISIBLE or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
+        return "none"
+    own = shown_as(attributes["style"]) if "style" in attributes else set()
+    names = (tag, f"#{attributes.get('id', '').lower()}", *(f".{c}" for c in attributes.get("class", "").lower().split()))
+    for shown in (own, set().union(*(styles.get(n, ()) for n in names)) if styles else set()):
+        for kind in ("none", "hidden", "visible"):
+            if kind in shown:
+                return kind
+    return None
+
+
+def number_of(attributes: dict, name: str, otherwise: int) -> int:
+    """A whole number among the attributes, if it is one that browsers take."""
+    text = attributes.get(name, "").strip()
+    return int(text) if re.fullmatch(r"-?[0-9]{1,9}", text) else otherwise
 
 
 class Page:
     """Lines written so far; spaces run together unless text is preformatted."""
 
-    def __init__(self, hidden_by_style: set[str]):
-        self.hidden = hidden_by_style
+    def __init__(self, styles: dict[str, set[str]], seen: bool = True):
+        self.styles, self.seen = styles, seen
         self.lines, self.line, self.gap = [], "", False
 
     def write(self, text: str, kept: bool = False) -> None:
+        if not self.seen:
+            return
         if kept:
             first, *rest = text.replace("\r\n", "\n").split("\n")
             self.line += first
@@ -198,13 +225,13 @@ class Page:
 
     def children(self, element: list, kept: bool = False) -> list[str]:
         """The element's content as lines of its own."""
-        inner = Page(self.hidden)
+        inner = Page(self.styles, self.seen)
         inner.render(element, kept)
         inner.end_line()
         return inner.lines
 
     def render(self, element: list, kept: bool = False) -> None:
-        number = int(element[1]["start"]) if element[1].get("start", "").isdecimal() else 1
+        number, seen = number_of(element[1], "start", 1), self.seen
         folded = element[0] == "details" and "open" not in element[1]
         for child in element[2:]:
             if isinstance(child, str):
@@ -212,8 +239,10 @@ class Page:
                     self.write(child, kept)
                 continue
             tag = child[0]
-            if not is_visible(child, self.hidden) or folded and tag != "summary":
+            shown = visibility(child, self.styles)
+            if shown == "none" or folded and tag != "summary":
                 continue
+            self.seen = seen if shown is None else shown == "visible"
             if tag == "br":
                 self.end_line(always=True)
                 continue
@@ -221,10 +250,11 @@ class Page:
                 self.end_line()
             self.gap |= tag in SPACED and element[0] != "li"
             if tag == "li":
+                number = number_of(child[1], "value", number)
                 mark = f"{number}. " if element[0] == "ol" else "- "
                 number += 1
-                lines = self.children(child) or [""]
-                self.block([mark + lines[0], *(" " * len(mark) + x if x else x for x in lines[1:])])
+                lines = self.children(child) or [""] * self.seen
+                self.block([(" " * len(mark) if k else mark) + x if x or not k else x for k, x in enumerate(lines)])
             elif tag == "table":
                 self.block(self.table(child))
             else:
@@ -232,28 +262,61 @@ class Page:
             if tag in LINES:
                 self.end_line()
             self.gap |= tag in SPACED and element[0] != "li"
+            self.seen = seen
 
     def table(self, table: list) -> list[str]:
-        rows, captions, parts = [], [], table[:1:-1]
+        rows, captions, parts, seen = [], [], [(p, self.seen) for p in table[:1:-1]], self.seen
         while parts:
-            part = parts.pop()
-            if isinstance(part, str) or not is_visible(part, self.hidden):
+            part, around = parts.pop()
+            shown = "none" if isinstance(part, str) else visibility(part, self.styles)
+            if shown == "none":
                 continue
+            self.seen = around if shown is None else shown == "visible"
             if part[0] == "tr":
-                cells = [c for c in part[2:] if isinstance(c, list) and is_visible(c, self.hidden)]
-                rows.append([" ".join(" ".join(self.children(c)).split()) for c in cells])
+                rows.append(self.cells(part))
             elif part[0] in ("thead", "tbody", "tfoot"):
-                parts += part[:1:-1]
+                parts += [(p, self.seen) for p in part[:1:-1]]
             else:
                 captions += self.children(part)
-        widths = [max(len(r[k]) for r in rows if k < len(r)) for k in range(max(map(len, rows), default=0))]
-        return captions + ["  ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip() for r in rows]
+        self.seen = seen
+        widths: dict[int, int] = {}
+        for row in rows:
+            for column, span, lines in row:
+                if span == 1:
+                    widths[column] = max([widths.get(column, 0), *(len(x) for x in lines if len(x) <= WIDE)])
+        return captions + [line for row in rows for line in side_by_side(row, widths)]
+
+    def cells(self, row: list) -> list[tuple[int, int, list[str]]]:
+        """The first column, number of columns and lines of each cell."""
+        found, column, seen = [], 0, self.seen
+        for cell in row[2:]:
+            shown = "none" if isinstance(cell, str) else visibility(cell, self.styles)
+            if shown != "none":
+                self.seen = seen if shown is None else shown == "visible"
+                span = min(max(number_of(cell[1], "colspan", 1), 1), SPAN)
+                found.append((column, span, self.children(cell)))
+                column += span
+        self.seen = seen
+        return found
+
+
+def side_by_side(row: list[tuple[int, int, list[str]]], widths: dict[int, int]) -> list[str]:
+    """The lines of a table's row: its cells in their columns, or below each other if one is tall and has long lines."""
+    tall = max((len(lines) for _, _, lines in row), default=0)
+    if tall > TALL or tall > 1 and any(len(x) > WIDE for _, _, lines in row for x in lines):
+        stacked: list[str] = []
+        for _, _, lines in row:
+            stacked += [""] * bool(stacked and lines) + lines
+        return stacked
+    rooms = [min(sum(widths.get(k, 0) + 2 for k in range(column, column + span)), 4 * WIDE) for column, span, _ in row]
+    return ["".join((lines[k] if k < len(lines) else "").ljust(room - 2) + "  " for (_, _, lines), room in zip(row, rooms)).rstrip()
+            for k in range(max(tall, 1))]
 
 
 def page_text(html: str | None) -> str:
     """Visible text of one page; empty for a null."""
     tree = Tree(html or "")
-    page = Page(tree.hidden_by_style)
+    page = Page(tree.styles)
     page.render(tree.open[0])
     page.end_line()
     return "\n".join(page.lines).strip("\n")

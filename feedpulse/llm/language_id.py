@@ -14,15 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from feedpulse.llm.text_arrays import lower_ascii, text_slices
 
 #: N-gram lengths in bytes, and the positions that their hashes share.
 LENGTHS, FEATURES = (1, 2, 3, 4), 1 << 15
-#: At most so many labelled texts per language and in all are learned from, for at most so many languages.
-EXAMPLES, ALL_EXAMPLES, LANGUAGES = 150, 1200, 200
-LANDMARKS, RIDGE = 256, 1e-2
+#: At most so many labelled texts per language are learned from, and in all, but of each language the fewest at least.
+EXAMPLES, ALL_EXAMPLES, FEWEST = 150, 1200, 12
+#: Landmark texts, at least so many and so many for each language.
+LANDMARKS, OF_EACH, RIDGE = 256, 2, 1e-2
 #: Scores are also taken from the first characters of labelled texts, as short texts score lower.
 HEADS = (16, 64, 256)
 #: A known language reaches this part of the score that 99% of so many labelled texts or more of its size reach.
@@ -49,15 +51,15 @@ def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> Languag
     ``examples`` bounds the texts per language: those with the smallest hashes
     of their text, whatever the order of rows. Copies of a text count once.
     Each counts whole and reaches the driver as a bitmap of its n-grams, so its length does not matter.
-    The ``LANGUAGES`` most frequent languages are learned.
+    Every language that a label names is learned, so what reaches the driver grows with their number.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")) \
         .where("lang is not null and text rlike '\\\\p{L}'").withColumn("draw", F.xxhash64("text"))
-    counts = rows.groupBy("lang").agg(F.count("*").alias("count"), F.approx_count_distinct("draw").alias("texts")) \
-        .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")) \
+        .orderBy("lang").collect()
     if not counts:
         return LanguageModel((), np.zeros((FEATURES, 0), np.float32), np.zeros(_SIZES))
-    examples = max(1, min(examples, ALL_EXAMPLES // len(counts)))
+    examples = max(min(examples, FEWEST), min(examples, ALL_EXAMPLES // len(counts)))
     # More than the share that fills the bound, so that luck does not leave it short.
     share = F.create_map(*[F.lit(x) for r in counts for x in (r.lang, min(1.0, (2 * examples + 20) / max(r.texts, 1)))])
     drawn = rows.where((F.col("draw") / F.lit(float(1 << 64)) + 0.5) < share[F.col("lang")]).distinct()
@@ -82,12 +84,25 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     has_letter: Column = F.coalesce(F.col("text").cast("string").rlike("\\p{L}"), F.lit(False))
     rows = docs.select(F.col("doc_id"), F.when(has_letter, F.col("text")).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded: FEATURES x LANGUAGES numbers
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # FEATURES numbers for each language
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(lambda batches: _score_batches(batches, shared.value),
                            f"doc_id {kind}, lang_pred string, score double, known boolean")
 
 
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` that ``identify_language`` calls known, with their columns as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column(batch.schema.get_field_index("text")).cast(pa.string())
+            lettered = pc.if_else(pc.match_substring_regex(text, r"\p{L}"), text, pa.scalar(None, pa.string()))
+            yield batch.filter(pa.array(_judged(lettered, shared.value)[2]))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def _presence(texts) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, texts x FEATURES) with a 1 for each n-gram that a text contains."""
     for row, data, offsets in text_slices(texts):
@@ -133,10 +148,15 @@ def _learn(grams: np.ndarray, langs: np.ndarray, folds: np.ndarray, whole: np.nd
     """Weights from the whole texts' regression on landmarks, least scores from texts that a regression has not seen."""
     languages = tuple(sorted(set(langs[whole])))
     wanted = (langs[whole][:, None] == np.array(languages, object)[None, :]).astype(float)
-    texts = _unit(_unpacked(grams[whole]))
-    landmarks = texts[np.linspace(0, len(texts) - 1, min(LANDMARKS, len(texts))).astype(int)]
-    kernel, among = texts @ landmarks.T, landmarks @ landmarks.T
-    del texts
+    texts = grams[whole]
+    # Every language has its part of the landmarks: first the first text of each, then the second ...
+    _, own, counts = np.unique(langs[whole], return_inverse=True, return_counts=True)
+    turn = np.empty(len(own), int)
+    turn[np.argsort(own, kind="stable")] = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+    chosen = np.lexsort((own, turn))[:max(LANDMARKS, OF_EACH * len(languages))]
+    landmarks = _unit(_unpacked(texts[chosen]))
+    kernel = np.concatenate([_unit(_unpacked(texts[k:k + _ROWS])) @ landmarks.T for k in range(0, len(texts), _ROWS)])
+    among = landmarks @ landmarks.T
     weights = (landmarks.T @ _ridge(kernel, among, wanted)).astype(np.float32)
     sizes, scores = [], []
     for fold in range(3):
@@ -165,20 +185,26 @@ def _ridge(kernel: np.ndarray, among: np.ndarray, wanted: np.ndarray) -> np.ndar
     return np.linalg.solve((kernel.T @ kernel + penalty).astype(float), kernel.T @ wanted)
 
 
+def _judged(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The language's place in the model, the score, and whether it is known; a null has no language."""
+    lettered = np.asarray(texts.is_valid())
+    best, score = np.full(len(lettered), len(model.languages)), np.zeros(len(lettered))
+    reached = lettered | (not model.languages)
+    if model.languages:
+        for row, present in _presence(texts):
+            sizes, present = _sizes(present), present.astype(np.float32)
+            values = present @ model.weights / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+            best[row:row + len(values)] = values.argmax(axis=1)
+            score[row:row + len(values)] = values.max(axis=1)
+            reached[row:row + len(values)] &= values.max(axis=1) >= model.least[sizes]
+        best[~lettered], score[~lettered] = len(model.languages), 0
+    return best, score, reached
+
+
 def _score_batches(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     languages = np.array([*model.languages, UNDETERMINED], object)
     for batch in batches:
-        known = np.asarray(batch.column(1).is_valid())
-        best = np.full(len(known), len(languages) - 1)
-        score, reached = np.zeros(len(known)), known | (not model.languages)
-        if model.languages:
-            for row, present in _presence(batch.column(1)):
-                sizes, present = _sizes(present), present.astype(np.float32)
-                values = present @ model.weights / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-                best[row:row + len(values)] = values.argmax(axis=1)
-                score[row:row + len(values)] = values.max(axis=1)
-                reached[row:row + len(values)] &= values.max(axis=1) >= model.least[sizes]
-            best[~known], score[~known] = len(languages) - 1, 0
+        best, score, reached = _judged(batch.column(1), model)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(languages[best], pa.string()), pa.array(score.clip(0, 1)), pa.array(reached)],
             names=["doc_id", "lang_pred", "score", "known"])

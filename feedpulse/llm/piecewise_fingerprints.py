@@ -20,8 +20,9 @@ from feedpulse.llm.text_arrays import mix
 #: Pieces of a signature at most, bytes of the rolling hash, and the run of characters that alike signatures share.
 PIECES, WINDOW, COMMON = 64, 7, 7
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
-#: Characters of text that one range of documents should hold.
-RANGE_CHARACTERS = 8_000_000
+#: Characters of text that one range of documents should hold, and the most ranges, whose starts every task knows.
+#: Ranges are read row by row, so larger ones take longer but no more memory.
+RANGE_CHARACTERS, RANGES = 8_000_000, 8192
 
 
 def fingerprint(text: bytes) -> str:
@@ -100,8 +101,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)).alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.length("text")).alias("size"), F.min("doc_id").alias("first")).first()
-    ranges = 1 + (size.size or 0) // RANGE_CHARACTERS
-    cuts = rows.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)] or [0.5], 100 * ranges)).first()[0]
+    ranges = min(RANGES, 1 + (size.size or 0) // RANGE_CHARACTERS)
+    cuts = rows.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)] or [0.5], 20 * ranges)).first()[0]
     bounds = sorted({size.first, *(cuts or [])}) if ranges > 1 else [size.first]
     starts = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
     # A range's first document also ends the range before it, as the neighbour of that one's last.

@@ -8,7 +8,7 @@ most rejections per second first. Later rules run only on what is left.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -74,34 +74,53 @@ def _words_at_most(text: Column, words: Column) -> Column:
     return F.size(words) + F.length(F.regexp_replace(text, SPACED_SCRIPTS, "")) / 2
 
 
-Rule = Callable[[Column, Column], Column]
+#: A condition on a text, its words and its counts.
+Rule = Callable[[Column, Column, Mapping[str, Column]], Column]
+
+
+def counts_of(text: Column, words: Column) -> dict[str, Column]:
+    """What rules count in a text. A rule that runs alone computes only what it uses."""
+    return {"n_words": F.size(words).cast("long"), "word_chars": F.length(F.array_join(words, "")).cast("long"),
+            "n_symbols": characters(text, SYMBOLS), "n_dup_lines": duplicate_lines(text),
+            "n_repeat_words": repeated_words(words)}
 
 
 def default_rules() -> dict[str, Rule]:
-    """Reasons to reject, each a condition on a text and its words."""
+    """Reasons to reject."""
     marked = lambda words, pattern: F.size(F.filter(words, lambda w: w.rlike(pattern)))
     return {
-        "short": lambda text, words: F.size(words) < 50,
-        "repeats": lambda text, words: _share(repeated_words(words), F.size(words), 50),
-        "symbols": lambda text, words: _share(characters(text, SYMBOLS), F.size(words), 10)
-        & _share(characters(text, SYMBOLS), _words_at_most(text, words), 10),
-        "word_length": lambda text, words: let(F.length(F.array_join(words, "")), lambda n: (n < 3 * F.size(words))
-                                               | (n > 12 * F.size(words)) & (n > 12 * _words_at_most(text, words))),
-        "duplicate_lines": lambda text, words: _share(duplicate_lines(text), F.size(F.split(text, "\n")), 30),
-        "few_letters": lambda text, words: _share(F.size(words) - marked(words, "\\p{L}"), F.size(words), 20),
-        "shouting": lambda text, words: _share(marked(words, "^\\p{Lu}{2,}\\P{L}*$"), F.size(words), 30),
+        "short": lambda text, words, n: n["n_words"] < 50,
+        "repeats": lambda text, words, n: _share(n["n_repeat_words"], n["n_words"], 50),
+        "symbols": lambda text, words, n: let(n["n_symbols"], lambda symbols: _share(symbols, n["n_words"], 10)
+                                              & _share(symbols, _words_at_most(text, words), 10)),
+        "word_length": lambda text, words, n: let(n["word_chars"], lambda size: (size < 3 * n["n_words"])
+                                                  | (size > 12 * n["n_words"]) & (size > 12 * _words_at_most(text, words))),
+        "duplicate_lines": lambda text, words, n: _share(n["n_dup_lines"], F.size(F.split(text, "\n")), 30),
+        "few_letters": lambda text, words, n: _share(n["n_words"] - marked(words, "\\p{L}"), n["n_words"], 20),
+        "shouting": lambda text, words, n: _share(marked(words, "^\\p{Lu}{2,}\\P{L}*$"), n["n_words"], 30),
     }
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Rule]) -> list[str]:
-    """Names of the rules, most rejections per second first, as measured on a sample of ``docs``."""
+def order_rules(docs: DataFrame, rules: dict[str, Rule], counted: bool = False) -> list[str]:
+    """Names of the rules, most rejections per second first, as measured on a sample of ``docs``.
+
+    With ``counted``, the counts are there before the first rule runs and no part of its cost.
+    """
+    text, words = F.col("text"), F.col("words")
     now = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
-    steps = [now.alias("t0")]
-    for k, rule in enumerate(rules.values(), 1):
-        steps += [F.coalesce(rule(F.col("text"), F.col("words")), F.lit(False)).alias(f"r{k}"), now.alias(f"t{k}")]
     share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
-    sample = docs.select("text").sample(share, seed=0).withColumn("words", words_of(F.col("text")))
-    measured = sample.select(F.struct(*steps).alias("s")).agg(*[
+    sample = docs.select("text").sample(share, seed=0).withColumn("words", words_of(text))
+
+    def steps(counts: Mapping[str, Column]) -> Column:
+        timed = [now.alias("t0")]
+        for k, rule in enumerate(rules.values(), 1):
+            timed += [F.coalesce(rule(text, words, counts), F.lit(False)).alias(f"r{k}"), now.alias(f"t{k}")]
+        return F.struct(*timed)
+
+    counts = counts_of(text, words)
+    run = let(F.struct(*[c.alias(n) for n, c in counts.items()]), lambda c: steps({n: c[n] for n in counts})) if counted \
+        else steps(counts)
+    measured = sample.select(run.alias("s")).agg(*[
         F.struct(F.sum(F.col(f"s.r{k}").cast("int")).alias("hits"),
                  F.sum(F.col(f"s.t{k}") - F.col(f"s.t{k - 1}")).alias("cost")).alias(name)
         for k, name in enumerate(rules, 1)]).first()
@@ -109,11 +128,11 @@ def order_rules(docs: DataFrame, rules: dict[str, Rule]) -> list[str]:
     return sorted(rules, key=lambda name: (-gain[name], list(rules).index(name)))
 
 
-def rejected(text: Column, words: Column, rules: dict[str, Rule], order: list[str]) -> Column:
+def rejected(text: Column, words: Column, counts: Mapping[str, Column], rules: dict[str, Rule], order: list[str]) -> Column:
     """True if any rule rejects; a rule runs only where those before it did not."""
     chain = F.lit(False)
     for name in reversed(order):
-        chain = F.when(F.coalesce(rules[name](text, words), F.lit(False)), F.lit(True)).otherwise(chain)
+        chain = F.when(F.coalesce(rules[name](text, words, counts), F.lit(False)), F.lit(True)).otherwise(chain)
     return chain
 
 
@@ -122,21 +141,24 @@ def score_quality(docs: DataFrame) -> DataFrame:
 
     Counts cover whole texts; a null or empty text has none of anything and
     fails. base_failed marks texts under 50 words or with over half of their
-    words in repeated windows; kept ones pass all other rules, too. Only
-    doc_id and text are read, and each row is judged by itself.
+    words in repeated windows; only the others meet the rest of the rules,
+    which use the same counts, and kept ones pass them all. Only doc_id and
+    text are read, and each row is judged by itself.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    rules = {k: r for k, r in default_rules().items() if k not in ("short", "repeats")}
-    order = order_rules(rows, rules)
+    every = default_rules()
+    base = {k: every.pop(k) for k in ("short", "repeats")}
+    order = order_rules(rows, every, counted=True)
     text = F.col("text")
-    counted = lambda words: F.struct(
-        F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        characters(text, SYMBOLS).alias("n_symbols"), duplicate_lines(text).alias("n_dup_lines"),
-        repeated_words(words).alias("n_repeat_words"), rejected(text, words, rules, order).alias("rejected"))
-    failed = (F.col("n_words") < 50) | _share(F.col("n_repeat_words"), F.col("n_words"), 50)
-    return rows.select("doc_id", let(words_of(text), counted).alias("counts")).select("doc_id", "counts.*").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~F.col("rejected")).alias("kept"))
+
+    def judged(words: Column) -> Column:
+        counts = counts_of(text, words)
+        return let(F.struct(*[c.alias(n) for n, c in counts.items()]), lambda c: let(
+            rejected(text, words, {n: c[n] for n in counts}, base, list(base)), lambda failed: F.struct(
+                *[c[n].alias(n) for n in counts], failed.alias("base_failed"),
+                F.when(failed, False).otherwise(~rejected(text, words, {n: c[n] for n in counts}, every, order)).alias("kept"))))
+
+    return rows.select("doc_id", let(words_of(text), judged).alias("found")).select("doc_id", "found.*")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
@@ -144,7 +166,7 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
 
     A short text is no bad one: its length alone rejects nothing.
     """
-    rules = {k: r for k, r in default_rules().items() if k != "short"} | {"empty": lambda text, words: F.size(words) == 0}
+    rules = {k: r for k, r in default_rules().items() if k != "short"} | {"empty": lambda text, words, n: n["n_words"] == 0}
     text = F.col("text").cast("string")
     order = order_rules(docs.select(text.alias("text")), rules)
-    return docs.where(let(words_of(text), lambda words: ~rejected(text, words, rules, order)))
+    return docs.where(let(words_of(text), lambda words: ~rejected(text, words, counts_of(text, words), rules, order)))

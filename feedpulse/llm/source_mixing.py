@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from feedpulse.llm.storage import stored
 
-#: The draw decides about at most so many copies; whole copies beyond are certain.
+#: Higher rates are split into equal parts of at most this one, and the parts' draws are added up.
 DRAWN_RATE = 32
 
 
@@ -39,16 +39,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, oth
     total = sizes.where("size > 0").agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
     rate = F.when(F.col("size") > 0, F.col("weight") / F.lit(total.weight or 1.0) * F.lit(total.size or 0)
                   / F.col("size")).otherwise(1.0)
-    certain = F.greatest(F.lit(0), F.ceil(F.col("rate") - DRAWN_RATE))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / DRAWN_RATE)).cast("int")
     # One row per source: Spark broadcasts the table while its stored size allows.
     rates = stored(sizes.withColumn("rate", rate).select(
-        F.col("source").alias("of"), certain.alias("certain"),
-        poisson_steps(F.col("rate") - certain).alias("steps"), (F.col("size") == 0).alias("as_is")), "source_rates")
+        F.col("source").alias("of"), parts.alias("parts"), poisson_steps(F.col("rate") / parts).alias("steps"), (F.col("size") == 0).alias("as_is")), "source_rates")
     rows = docs.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"),
                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
-    copies = F.when(F.col("as_is"), F.lit(1)).otherwise(
-        F.col("certain") + F.size(F.filter("steps", lambda p: p <= uniform)))
+    uniform = lambda part: F.shiftrightunsigned(F.xxhash64("draw", part), 11) / F.lit(float(1 << 53))
+    drawn = F.aggregate(F.transform(F.sequence(F.lit(1), "parts"), uniform), F.lit(0),
+                        lambda total, u: total + F.size(F.filter("steps", lambda p: p <= u)))
+    copies = F.when(F.col("as_is"), F.lit(1)).otherwise(drawn)
     repeated = rows.join(rates, F.col("source").eqNullSafe(F.col("of"))) \
         .withColumn("copies", copies.cast("int")).where("copies > 0") \
         .select("row", "draw", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

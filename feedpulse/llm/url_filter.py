@@ -101,20 +101,21 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
     return UrlModel(model.differences, (scores.yes + min(scores.yes, scores.no)) / 2)
 
 
-def filter_urls(pages: DataFrame, rules: Mapping[str, str],
+def filter_urls(pages: DataFrame, rules: Mapping[str, str], examples: DataFrame | None = None,
                 rejected_terms: tuple[str, ...] = REJECTED_TERMS) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for every row of ``pages``.
 
     verdict is the longest matching rule's, else the models': ``block`` for a
-    score under the threshold. The models learn from the table itself: hosts
-    with one of ``rejected_terms`` between dots or hyphens are the rejected
-    examples, all others the accepted ones. Without examples of both kinds,
-    and for a URL without host, the verdict is ``allow``. Only page_id and url
+    score under the threshold. The models learn from ``examples`` (url,
+    accepted). Without these, they learn from the table itself: hosts with one
+    of ``rejected_terms`` between dots or hyphens are the rejected examples,
+    all others the accepted ones. Unless there are examples of both kinds, and for a URL without host, the verdict is ``allow``. Only page_id and url
     are read; equal URLs get equal results.
     """
     urls = with_host_and_path(pages.select("page_id", "url"))
     term = F.col("host").rlike(f"(^|[.-])({'|'.join(rejected_terms)})([.-]|$)")
-    labelled = urls.where("host != ''").select("host", "path", (~term).alias("accepted"))
+    known = urls.withColumn("accepted", ~term) if examples is None else with_host_and_path(examples)
+    labelled = known.where("host != '' and accepted is not null").select("host", "path", "accepted")
     kinds = labelled.agg(F.max("accepted").alias("yes"), F.min("accepted").alias("no")).first()
     model = fit_url_model(labelled) if kinds.yes and kinds.no is False else UrlModel((0.0,) * SIZE ** 3, 0.0)
     verdicts = F.create_map(*[F.lit(x) for item in rules.items() for x in item]) if rules else None

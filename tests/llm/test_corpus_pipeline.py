@@ -43,3 +43,19 @@ def test_documents_without_or_with_shared_ids_stay(spark, sf001):
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == \
         sorted([(text(0), None), (text(1), None), (text(2), 7), (text(3), 7), (text(4), 8)])
+
+
+def test_all_stages_with_clashing_columns_and_without_rows(spark, tmp_path):
+    """Made-up documents in columns of names that stages could use themselves."""
+    text = lambda k: " ".join(f"the word{k}x{i} of the text" for i in range(60))
+    rows = [(k, text(k), "en", f"s{k % 2}") for k in range(40)] + [(50 + k, text(k) + " end", "en", "s0") for k in range(5)] \
+        + [(90, None, None, None), (91, "", "en", "s1"), (None, text(77), None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for name in ("row", "id", "draw", "copy", "place", "size", "words", "component_id", "of", "steps", "piece", "start"):
+        docs = docs.withColumn(name, F.lit(1))
+    docs.write.parquet(f"{tmp_path}/some/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    pieces = corpus_pipeline.run(spark, f"{tmp_path}/some")
+    packed = {r.doc_id for r in pieces.select("doc_id").distinct().collect()}
+    assert packed <= {None, *range(40)} and len(packed) > 15
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0

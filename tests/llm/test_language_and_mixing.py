@@ -42,6 +42,28 @@ def test_copies_leave_room_for_other_languages(spark):
     assert [r.lang_pred for r in identify_language(docs, model).orderBy("doc_id").collect()] == ["de", "en"]
 
 
+def test_every_labelled_language_is_known(spark):
+    """203 invented languages, each with three texts in words of its own."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    word = lambda lang, k: "".join(letters[(lang * 7 + k * (lang % 11 + 3) + j * (lang % 5 + 2)) % 26] for j in range(5))
+    rows = [(3 * lang + t, " ".join(word(lang, (k * (t + 2)) % 9) for k in range(40)), f"l{lang:03}")
+            for lang in range(203) for t in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language_model(docs)
+    assert len(model.languages) == 203
+    found = identify_language(docs, model).collect()
+    assert all(r.known for r in found)
+    assert sum(r.lang_pred == f"l{r.doc_id // 3:03}" for r in found) > 0.95 * len(found)
+
+
+def test_high_rates_have_the_poisson_spread(spark):
+    """A small source that must be repeated a hundred times."""
+    docs = spark.range(101_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"),
+                                       F.when(F.col("id") < 1000, "small").otherwise("large").alias("source"))
+    copies = mix_sources(docs, {"small": 100.0, "large": 1.0}).where("source = 'small'").groupBy("doc_id").count().toPandas()["count"]
+    assert abs(copies.mean() - 100) < 1.5 and abs(copies.var() - 100) < 20
+
+
 def test_poisson_steps(spark):
     for rate in (0.0, 0.3, 4.0, 32.0):
         steps = spark.range(1).select(poisson_steps(F.lit(rate)).alias("s")).first().s

@@ -46,7 +46,35 @@ def test_styles_for_other_media_hide_nothing():
 def test_text_between_cells_stands_before_the_table():
     assert page_text("<table>one <tr>two<td>a</td> three<td>b</tr>\n<tbody>four<tr><td>c</table>five") == \
         "one two threefour\n\na  b\nc\n\nfive"
-    assert page_text("<table><tr><td>x <table>in<tr><td>y</table></table>") == "x in y"
+    assert page_text("<table><tr><td>x <table>in<tr><td>y</table></table>") == "x in\n\ny"
+
+
+def test_cells_keep_their_layout():
+    cell = "<h2>News</h2><p>One<p>Two<ul><li>a<li>b</ul><pre>x\n  y</pre>"
+    inside = "News\n\nOne\n\nTwo\n\n- a\n- b\n\nx\n  y"
+    assert page_text(f"<table><tr><td>{cell}</table>") == inside
+    assert page_text(f"<table><tr><td>Menu<td>{cell}<td>end</table>") == f"Menu\n\n{inside}\n\nend"
+    assert page_text("<table><tr><td>ab<br>c<td>1<tr><td>d<td>2</table>") == "ab  1\nc\nd   2"
+    assert page_text("<table><tr><td>a<td>b<td>c<tr><td colspan=2>both<td>d</table>") == "a  b  c\nboth  d"
+    assert page_text("<table><tr><td>aa<td>bb<td>c<tr><td colspan=2>both<td>d</table>") == "aa  bb  c\nboth    d"
+
+
+def test_text_grows_with_its_page():
+    cell = "<td>x" * 300
+    long = "<table>" + f"<tr><td>{'word ' * 2000}{cell}" + f"<tr>{cell}" * 200 + "</table>"
+    tall = "<table>" + f"<tr>{cell}<td>{'line<br>' * 3000}<td>y" * 5 + "</table>"
+    spans = "<table>" + f"<tr>{cell}" + "<tr><td colspan=1000>x<td>y" * 3000 + "</table>"
+    nested = "<table><tr><td>a<td>" * 60 + "deep"
+    for page in (long, tall, spans, nested):
+        assert len(page_text(page)) < 12 * len(page)
+
+
+def test_visible_parts_of_hidden_elements_and_drawings():
+    assert page_text("<div style='visibility:hidden'>1<p>2<p style='visibility: visible'>seen</div>") == "seen"
+    assert page_text("<style>.a{visibility:hidden}.b{visibility:visible}</style><ul class=a><li>1<li class=b>2</ul>") == "- 2"
+    assert page_text("<div style='display:none'><p style='visibility:visible'>1</div>2") == "2"
+    assert page_text("a<svg><title>t</title><defs>d</defs><text>one</text><text>two</text></svg>b") == "a\none\ntwo\nb"
+    assert page_text("<ol><li value=5>a<li>b<li value=x>c</ol>") == "5. a\n6. b\n7. c"
 
 
 def test_broken_pages_and_all_pages(spark, sf001):

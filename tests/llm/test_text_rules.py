@@ -8,7 +8,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedpulse.llm.license_scan import PHRASES, TEMPLATES, scan_licenses
-from feedpulse.llm.quality_rules import default_rules, keep_good_documents, order_rules, score_quality
+from feedpulse.llm.quality_rules import (counts_of, default_rules, keep_good_documents, order_rules, rejected, score_quality,
+                                         words_of)
 from feedpulse.llm.url_filter import filter_urls
 
 #: Made up for the tests, deliberately broken in places.
@@ -84,7 +85,13 @@ def test_texts_without_spaces_are_judged_by_characters(spark):
 def test_rule_order_changes_no_verdict(spark, sf001):
     rows = rows_of(spark, sf001)
     rules = default_rules()
-    assert sorted(order_rules(rows, rules)) == sorted(rules)
+    assert sorted(order_rules(rows, rules)) == sorted(order_rules(rows, rules, counted=True)) == sorted(rules)
+    text, words = F.col("text"), F.col("words")
+    counts = counts_of(text, words)
+    verdicts = [rejected(text, words, counts, rules, order) for order in (list(rules), list(rules)[::-1])]
+    any_rule = F.greatest(*[F.coalesce(rule(text, words, counts), F.lit(False)) for rule in rules.values()])
+    judged = rows.withColumn("words", words_of(text)).select(*[v.alias(f"v{k}") for k, v in enumerate([*verdicts, any_rule])])
+    assert {tuple(r) for r in judged.distinct().collect()} == {(True,) * 3, (False,) * 3}
     assert sorted(order_rules(rows.limit(0), rules)) == sorted(rules)
 
 
@@ -102,17 +109,28 @@ def test_license_places_and_templates(spark, sf001):
     texts = {r.doc_id: r.text for r in rows.collect()}
     out = {r.doc_id: r for r in scan_licenses(rows).collect()}
     assert {d: tuple(r)[1:6] for d, r in out.items()} == {d: license_places(t) for d, t in texts.items()}
-    length = max(len(t.split()) for t in TEMPLATES)
+    pairs_of = lambda words: list(zip(words, words[1:]))
     for d, text in texts.items():
-        words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        blocks = [set(words[b:b + 2 * length]) for b in range(0, len(words), length)]
-        found = {label for t, label in TEMPLATES.items() for b in blocks
-                 if 10 * len(b & set(t.split())) >= 9 * len(set(t.split()))}
+        words = pairs_of(re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")))
+        found = set()
+        for template, label in TEMPLATES.items():
+            wanted = set(pairs_of(template.split()))
+            places = [i for i, p in enumerate(words) if p in wanted]
+            if any(10 * len(wanted & set(words[i:i + len(wanted)])) >= 9 * len(wanted) for i in places):
+                found.add(label)
         assert set(filter(None, out[d].labels.split(","))) == found | set(filter(None, out[d].base_labels.split(","))), d
         assert 0 <= out[d].score <= 1
     assert scan_licenses(rows.limit(0)).collect() == []
 
 
+def test_license_labels_are_of_the_row_and_the_notice(spark):
+    texts = ["Licensed under CC BY-NC 4.0", "4 by 0 cc under the licensed umbrella", "licensed under cc-by 4.0", "nothing"]
+    docs = spark.createDataFrame([(k, t) for k in (None, 7) for t in texts], "doc_id long, text string") \
+        .selectExpr("*", "'x' as row", "'y' as places", "1 as label")
+    found = [(r.doc_id, r.labels) for r in scan_licenses(docs).collect()]
+    assert sorted(found, key=str) == sorted([(k, x) for k in (None, 7) for x in ("cc-by-nc", "", "cc-by", "")], key=str)
+
+
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -134,3 +152,15 @@ def test_url_parts_and_rules(spark, sf001):
             spam = re.search("casino|pills|bets|spam|ads-", host)
             assert (got.verdict == "block") == bool(spam), (url, got.score)
     assert filter_urls(pages.limit(0), RULES).collect() == []
+
+
+def test_labelled_urls_teach_words_of_no_list(spark):
+    """Made-up hosts: unseen mixes of the labelled words are judged as these."""
+    good, bad = ("garden", "history", "museum", "library", "river"), ("replica", "jackpot", "cheaprx", "hotdeal", "freecash")
+    urls = lambda words, k: f"http://{words[k % 5]}-{words[(k + k // 5) % 5]}{k}.org/page/{k}"
+    examples = spark.createDataFrame([(urls(words, k), words is good) for k in range(0, 400) if k % 25 != 7 for words in (good, bad)]
+                                     + [(None, True), ("no host", False), ("http://x.org", None)], "url string, accepted boolean")
+    pages = spark.createDataFrame([(2 * k + (words is good), urls(words, k)) for k in range(7, 400, 25) for words in (good, bad)],
+                                  "page_id long, url string")
+    found = filter_urls(pages, {}, examples).collect()
+    assert {(r.page_id % 2, r.verdict) for r in found} == {(1, "allow"), (0, "block")}
