@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedpulse.llm.language_id import fit_language_model, identify_language
+from feedpulse.llm.language_id import fit_language_model, keep_known_languages
 from feedpulse.llm.near_duplicates import near_duplicates
 from feedpulse.llm.packing import pack_documents
 from feedpulse.llm.quality_rules import keep_good_documents
@@ -16,19 +16,12 @@ from feedpulse.llm.source_mixing import mix_sources
 from feedpulse.llm.storage import stored
 
 
-def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """A stored copy as (doc_id, row): each document under a number of its own, as ids can be null or shared."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), name)
-
-
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose text is in none of the languages that the table's labels name.
 
     Without any label to learn from, all documents stay.
     """
-    rows = numbered(docs, "language_rows")
-    found = identify_language(rows.select("doc_id", "row.text"), fit_language_model(docs)).where("known")
-    return rows.join(found.select("doc_id"), "doc_id", "left_semi").select("row.*")
+    return keep_known_languages(docs, fit_language_model(docs))
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,6 +29,11 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return keep_good_documents(docs)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """A stored copy as (doc_id, row): each document under a number of its own, as ids can be null or shared."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), name)
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates, once."""
     rows = numbered(docs, "near_duplicate_rows")
