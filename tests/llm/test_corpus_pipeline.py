@@ -47,7 +47,7 @@ def test_documents_without_or_with_shared_ids_stay(spark, sf001):
 
 def test_all_stages_with_clashing_columns_and_without_rows(spark, tmp_path):
     """Made-up documents in columns of names that stages could use themselves."""
-    text = lambda k: " ".join(f"the word{k}x{i} of the text" for i in range(60))
+    text = lambda k: " ".join(f"the word{k}x{i} is" for i in range(60))
     rows = [(k, text(k), "en", f"s{k % 2}") for k in range(40)] + [(50 + k, text(k) + " end", "en", "s0") for k in range(5)] \
         + [(90, None, None, None), (91, "", "en", "s1"), (None, text(77), None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
