@@ -114,25 +114,30 @@ def first_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def retention(feed: DataFrame, messages: DataFrame, max_n: int = 30) -> DataFrame:
     """Per (cohort_date, source, n): cohort users, those active n days after
-    their first day, and the share, for n up to ``max_n`` within the data."""
-    first = first_activity(feed, messages)
-    ud = active_user_days(feed, messages)
-    n = F.datediff("date", "cohort_date")
-    retained = (ud.join(first, "user_id")
-                  .where(n <= max_n)
-                  .groupBy("cohort_date", "source", n.alias("n"))
-                  .agg(F.count(F.lit(1)).alias("retained")))
-    sizes = first.groupBy("cohort_date", "source").agg(F.count(F.lit(1)).alias("cohort_users"))
-    last = day_span(feed, messages).select("last_day")
-    grid = (with_row(sizes, last)
-                 .select("*", F.explode(F.sequence(F.lit(0), F.lit(max_n))).alias("n"))
-                 .where(F.date_add("cohort_date", F.col("n")) <= F.col("last_day"))
-                 .drop("last_day"))
-    return (grid.join(retained, ["cohort_date", "source", "n"], "left")
-                .fillna(0, subset=["retained"])
-                .select("cohort_date", "source", F.col("n").cast("int").alias("n"),
-                        "cohort_users", "retained",
-                        (F.col("retained") / F.col("cohort_users")).alias("share")))
+    their first day, and the share, for n up to ``max_n`` within the data.
+
+    Each log is read once: events become user days, these one row per user
+    with all active days, and the rest works on a row per cohort.
+    """
+    cols = ["user_id", event_date().alias("date"), F.struct(
+        F.unix_micros("time").alias("t"), F.col("source").isNull().alias("n"), F.col("source").alias("v")).alias("_k")]
+    users = (feed.select(*cols).unionByName(messages.select(*cols))
+                 .groupBy("user_id", "date").agg(F.min("_k").alias("_k"))
+                 .groupBy("user_id").agg(F.min("_k").alias("_k"), F.collect_set("date").alias("days")))
+    first = F.to_date(F.timestamp_micros(F.col("_k.t")))
+    counts = (users.select(first.alias("cohort_date"), F.coalesce(F.col("_k.v"), F.lit("unknown")).alias("source"),
+                           F.array_max("days").alias("last"), F.explode("days").alias("date"))
+                   .groupBy("cohort_date", "source", F.datediff("date", "cohort_date").alias("n"))
+                   .agg(F.count(F.lit(1)).alias("retained"), F.max("last").alias("last")))
+    cohorts = counts.groupBy("cohort_date", "source").agg(
+        F.map_from_entries(F.collect_list(F.struct("n", "retained"))).alias("_at"), F.max("last").alias("last"))
+    # a row per first day and source: one task can hold them all
+    days = F.datediff(F.max("last").over(Window.partitionBy()), "cohort_date")
+    at = lambda n: F.coalesce(F.try_element_at("_at", n), F.lit(0))
+    return (cohorts.withColumn("_days", F.least(days, F.lit(max_n)))
+                   .select("*", F.explode(F.sequence(F.lit(0), F.col("_days"))).alias("n"))
+                   .select("cohort_date", "source", "n", at(F.lit(0)).alias("cohort_users"), at(F.col("n")).alias("retained"))
+                   .withColumn("share", F.col("retained") / F.col("cohort_users")))
 
 
 def campaign_cohort_retention(feed: DataFrame, messages: DataFrame, campaigns: DataFrame,

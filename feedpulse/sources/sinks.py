@@ -26,6 +26,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: str = "event_date") -> None:
     """Create an empty partitioned Parquet table at ``path`` if none exists."""

@@ -190,11 +190,12 @@ def alert_stream(events: DataFrame, state: str, alerts: str, checkpoint: str,
 
     Per-second user activity is kept as state (the previous day's seconds
     are the history each window is compared with). A batch recomputes the
-    alerts of the days it touched, of the days after them (whose previous
-    window it changed) and of the days whose windows closed because event
-    time advanced. A window is closed once an event at or after its end has
-    been seen. Each day's alerts replace that day's partition, so a replay
-    or restart never duplicates an alert.
+    windows it touched, those a day later (whose history it changed) and
+    those that closed because event time advanced, and reads the state of
+    their days only. A window is closed once an event in its last second or
+    later has been seen; rows that come after that change its alerts. Each
+    day's alerts replace that day's partition, so a replay or restart never
+    duplicates an alert.
     """
     spark = events.sparkSession
     progress = os.path.join(state, "_progress")
@@ -220,29 +221,35 @@ def alert_stream(events: DataFrame, state: str, alerts: str, checkpoint: str,
         now = seen_max()
         if now is None:
             return
-        days = mine.select("day").distinct()
-        nxt = days.select(F.date_add("day", 1).alias("day"))
-        lo = F.to_date(F.lit(before)) if before is not None else F.to_date(F.lit(now))
-        closing = spark.range(1).select(F.explode(F.sequence(lo, F.to_date(F.lit(now))))
-                                        .alias("day"))
-        touched = days.unionByName(nxt).unionByName(closing).distinct()
-        needed = touched.unionByName(touched.select(F.date_sub("day", 1).alias("day"))).distinct()
-        st = read_state(spark, seconds_state, _SECOND_STATE).join(
-            F.broadcast(needed), "day", "left_semi")
+        length, day = F.expr(f"INTERVAL {minutes} MINUTES"), F.expr("INTERVAL 1 DAY")
+        window = mon.window_start("time", minutes)
+        own = mine.select(window.alias("window_start")).distinct()
+        since = F.lit(before if before is not None else now)
+        closing = spark.range(1).select(F.explode(F.sequence(
+            mon.window_start(since, minutes), mon.window_start(F.lit(now), minutes), length)).alias("window_start"))
+        # at most the windows that one batch spans, and those since the batch before
+        touched = own.unionByName(own.select((F.col("window_start") + day).alias("window_start"))) \
+            .unionByName(closing).distinct().persist()
+        needed = touched.unionByName(touched.select((F.col("window_start") - day).alias("window_start"))).distinct()
+        days, read = ([r[0] for r in w.select(F.to_date("window_start")).distinct().collect()] for w in (touched, needed))
+        st = (read_state(spark, seconds_state, _SECOND_STATE).where(F.col("day").isin(read))
+              .withColumn("window_start", window).join(F.broadcast(needed), "window_start", "left_semi"))
         # the per-second metrics feed both the band and the shown totals
-        secs = mon.second_metrics(st.drop("batch_id", "day")).persist()
-        out = mon.window_alerts(secs, alpha, minutes)
-        end = F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
-        closed = out.where(end <= F.lit(now)).withColumn("window_day", F.to_date("window_start"))
-        closed = closed.join(F.broadcast(touched.withColumnRenamed("day", "window_day")),
-                             "window_day", "left_semi")
+        secs = mon.second_metrics(st.drop("batch_id", "day", "window_start")).persist()
+        closed = F.col("window_start") + length <= F.lit(now) + F.expr("INTERVAL 1 SECOND")
+        names = [f.name for f in ALERT_SCHEMA.fields]
+        out = (mon.window_alerts(secs, alpha, minutes).where(closed).join(F.broadcast(touched), "window_start", "left_semi")
+               .withColumn("window_day", F.to_date("window_start")).select(*names))
+        if path_exists(spark, alerts):
+            # the days' other alerts stay: a few for each window, os and metric
+            held = (spark.read.schema(ALERT_SCHEMA).parquet(alerts).where(F.col("window_day").isin(days) & F.col("metric").isNotNull())
+                    .join(F.broadcast(touched), "window_start", "left_anti").select(*names))
+            out = out.unionByName(spark.createDataFrame(held.collect(), ALERT_SCHEMA))
         # one marker row (metric null) per touched day, so that a day whose
         # alerts disappeared still has its partition replaced
-        markers = touched.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in ALERT_SCHEMA.fields[:-1]],
-            F.col("day").alias("window_day"))
-        rows = closed.select(*[f.name for f in ALERT_SCHEMA.fields]).unionByName(markers)
-        overwrite_partitions(rows, alerts, "window_day")
+        markers = spark.createDataFrame([(*[None] * (len(names) - 1), d) for d in days], ALERT_SCHEMA)
+        overwrite_partitions(out.unionByName(markers), alerts, "window_day")
+        touched.unpersist()
         secs.unpersist()
 
     w = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

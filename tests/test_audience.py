@@ -1,8 +1,12 @@
 """Audience jobs: exact ones against SQL, approximate ones within bounds."""
 
+import datetime as dt
+
 import pytest
 
+from feedpulse.operators import audience as ops
 from feedpulse.plans import audience as aud
+from feedpulse.sources.tables import load_tables
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -61,3 +65,17 @@ def test_approx_views_quantiles(spark, sf001):
         lo = views[max(0, int(target - 0.01 * n) - 1)]
         hi = views[min(n - 1, int(math.ceil(target + 0.01 * n)) - 1)]
         assert lo <= r["value"] <= hi
+
+
+def test_retention_counted_by_hand_in_one_scan_of_each_log(spark, sf0001):
+    """Made-up users: 1 comes back after a day, 2 never, 3 by a message two days later."""
+    t = load_tables(spark, sf0001)
+    at = lambda day, hour=12: dt.datetime(2024, 3, day, hour)
+    feed = spark.createDataFrame([(at(d, h), u, 1, "view", 0, "iOS", s, None, None, None, None) for d, h, u, s in (
+        (2, 9, 1, "ads"), (2, 10, 1, "organic"), (3, 9, 1, None), (2, 9, 2, "ads"), (3, 9, 3, None))], t.feed.schema)
+    sent = spark.createDataFrame([(at(5), 3, 1, 0, "iOS", "ads", None, None, None, None)], t.messages.schema)
+    got = ops.retention(feed, sent, max_n=2)
+    assert sorted(tuple(r)[1:5] for r in got.collect()) == [
+        ("ads", 0, 2, 2), ("ads", 1, 2, 1), ("ads", 2, 2, 0), ("unknown", 0, 1, 1), ("unknown", 1, 1, 0), ("unknown", 2, 1, 1)]
+    plan = ops.retention(t.feed, t.messages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2

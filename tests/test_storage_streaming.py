@@ -210,8 +210,7 @@ def test_alert_stream_equals_batch_on_closed_windows(spark, split_small, sf0001)
     secs = mon.second_metrics(mon.second_activity(t.feed, t.messages))
     last = t.feed.select("time").unionByName(t.messages.select("time")).agg(F.max("time")).first()[0]
     want = (mon.window_alerts(secs)
-            .where(F.col("window_start") + F.expr("INTERVAL 15 MINUTES") <= F.lit(last))
-            .where(F.col("window_start") <= F.lit(last)))
+            .where(F.col("window_start") + F.expr("INTERVAL 15 MINUTES") <= F.lit(last) + F.expr("INTERVAL 1 SECOND")))
     g, w = _rows(got), _rows(want.select(*got.columns))
     assert len(g) == len(w) and len(g) > 0
     for a, b in zip(g, w):
@@ -219,6 +218,19 @@ def test_alert_stream_equals_batch_on_closed_windows(spark, split_small, sf0001)
         assert all(x == pytest.approx(y) for x, y in zip(a[3:], b[3:]) if x is not None)
 
 
+def test_alert_window_closes_with_its_last_second(spark):
+    """Made-up events: every second of a quarter of an hour on two days, once up to 23:59:59 and once a second less."""
+    for missing, found in ((0, True), (1, False)):
+        folder, work = tempfile.mkdtemp(prefix="alerts-"), tempfile.mkdtemp(prefix="alerts-work-")
+        rows = [(dt.datetime(2024, 3, 2 + day, 23, 45) + dt.timedelta(seconds=s), u, 1, "view", 0, "iOS", None, None, None, None, None)
+                for day in (0, 1) for s in range(900 - missing) for u in range(1 + s % 2 + 5 * day)]
+        t = load_tables(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001")
+        spark.createDataFrame(rows, t.feed.schema).coalesce(1).write.parquet(f"{folder}/feed_actions.parquet")
+        t.messages.limit(0).coalesce(1).write.parquet(f"{folder}/message_actions.parquet")
+        got = streams.alert_stream(spark, folder, work)
+        assert (got.where("window_start = timestamp'2024-03-03 23:45:00'").count() > 0) == found
+
+
 def test_jobs_prune_day_partitions_of_ingested_tables(spark, sf001):
     out = tempfile.mkdtemp(prefix="ingest-")
     storage.ingest_feed_actions(spark, sf001, out_dir=out)
