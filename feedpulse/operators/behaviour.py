@@ -7,10 +7,12 @@ than the period has seconds.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import is_like, is_view, ratio
+from feedpulse.functions.columns import in_period, is_like, is_view, ratio
 from feedpulse.operators.calendar import day_span, end_days, fill_days
 from feedpulse.operators.common import with_row
 from feedpulse.operators.lifecycle import week_of
@@ -152,3 +154,50 @@ def post_lifetime(feed: DataFrame, posts: DataFrame) -> DataFrame:
     return counts.join(seen, ["topic", "n"], "left").fillna(0, ["seen_posts", "views", "likes"]).select(
         "topic", "n", "posts", "seen_posts", "views", "likes", ratio("likes", "views").alias("ctr"),
         (F.col("views") / F.col("posts")).alias("views_per_post"))
+
+
+#: Days that make a user active, days in which they can leave, and the earlier days that risks are learned from.
+ACTIVE_DAYS, LEAVE_DAYS, LEARNED_WEEKS = 28, 14, (2, 3, 4)
+#: Weight, in users, of what is known about wider groups of users.
+PRIOR = 20.0
+
+
+def churn_risk(feed: DataFrame, messages: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+    """Per user active in the 28 days up to ``day``: last active day, active
+    days, the chance that they do nothing in the 14 days after it, and whether
+    that came true (null while it is open).
+
+    The chance is how many users with the same days since their last activity
+    and as many active days left some weeks earlier, drawn towards the share
+    among all with the same last activity where these are few. Nothing after
+    ``day`` is used for it. ``day`` is by default 14 days before the last one.
+    """
+    last = day_span(feed, messages).first()["last_day"] or dt.date(1970, 1, 1)
+    day = dt.date.fromisoformat(str(day)) if day is not None else last - dt.timedelta(days=LEAVE_DAYS)
+    learned = [day - dt.timedelta(days=7 * w) for w in LEARNED_WEEKS]
+    span = min(learned) - dt.timedelta(days=ACTIVE_DAYS - 1), day + dt.timedelta(days=LEAVE_DAYS)
+    rows = [in_period(e, *span).select("user_id", F.to_date("time").alias("date")) for e in (feed, messages)]
+    users = rows[0].unionByName(rows[1]).distinct().groupBy("user_id").agg(F.collect_set("date").alias("days"))
+
+    def seen_from(users: DataFrame) -> DataFrame:
+        """Users at their column ``at``: what was known then, and whether they left."""
+        recent = F.filter("days", lambda d: (d <= F.col("at")) & (d > F.date_sub("at", ACTIVE_DAYS)))
+        later = F.exists("days", lambda d: (d > F.col("at")) & (d <= F.date_add("at", LEAVE_DAYS)))
+        return users.withColumn("recent", recent).where(F.size("recent") > 0).select(
+            "user_id", "at", F.array_max("recent").alias("last_active"), F.size("recent").alias("active_days"),
+            (~later).alias("left")).withColumn("away", F.datediff("at", "last_active"))
+
+    past = seen_from(users.select("*", F.explode(F.lit(learned)).alias("at")))
+    groups = past.groupBy("away", "active_days").agg(F.count(F.lit(1)).alias("n"), F.count_if("left").alias("gone"))
+    # at most a row for each pair of days away and active days
+    every, alike = Window.partitionBy(), Window.partitionBy("away")
+    total = lambda c, w: F.sum(c).over(w)
+    overall = total("gone", every) / total("n", every)
+    wider = (total("gone", alike) + PRIOR * overall) / (total("n", alike) + PRIOR)
+    risks = groups.select("away", "active_days", ((F.col("gone") + PRIOR * wider) / (F.col("n") + PRIOR)).alias("own"))
+    away = groups.select("away", wider.alias("wider")).distinct()
+    now = seen_from(users.withColumn("at", F.lit(day)))
+    came_true = F.when(F.lit(last >= day + dt.timedelta(days=LEAVE_DAYS)), F.col("left"))
+    return (now.join(F.broadcast(risks), ["away", "active_days"], "left").join(F.broadcast(away), "away", "left")
+               .select("user_id", "last_active", "active_days", F.coalesce("own", "wider", F.lit(0.5)).alias("risk"),
+                       came_true.alias("left")))

@@ -104,3 +104,9 @@ SELECT topic, n, count(*) AS posts, count(*) FILTER (WHERE v > 0) AS seen_posts,
        coalesce(sum(v), 0) / count(*) AS views_per_post
 FROM c LEFT JOIN f USING (post_id, n) GROUP BY 1, 2
 """
+
+
+def churn_risk(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
+    """The chance of every active user to leave in the next two weeks."""
+    t = load_tables(spark, folder)
+    return ops.churn_risk(t.feed, t.messages, day)

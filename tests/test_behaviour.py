@@ -44,3 +44,26 @@ def test_replies_counted_by_hand(spark):
     sent = spark.createDataFrame(rows, "time timestamp, user_id long, receiver_id long")
     assert [tuple(r)[1:] for r in ops.message_replies(sent).orderBy("week").collect()] == [
         (5, 2, 0.4, 120.0), (0, 0, None, None), (2, 0, 0.0, None)]
+
+
+def test_churn_risk_is_calibrated_and_beats_days_away(spark):
+    folder = data_dir("sf0.1")
+    rows = p.churn_risk(spark, folder).toPandas()
+    assert rows.user_id.is_unique and rows.left.notna().all() and rows.active_days.between(1, 28).all()
+    left = rows.left.astype(bool)
+    assert min(left.sum(), (~left).sum()) >= 500
+    assert abs(rows.risk.mean() - left.mean()) < 0.05
+    ahead = lambda score: (score.rank()[left].mean() - (left.sum() + 1) / 2) / (~left).sum()
+    assert ahead(rows.risk) > ahead(-rows.last_active.map(lambda d: d.toordinal()))
+
+
+def test_churn_risk_uses_nothing_after_its_day(spark):
+    """Made-up users over ten weeks; the log then ends at the day asked for, or goes on."""
+    rows = [(dt.datetime(2024, 3, 2) + dt.timedelta(days=d), u) for u in range(60) for d in range(70) if (d * (u + 3)) % (u + 2) == 0 and d < 30 + u]
+    feed = spark.createDataFrame(rows, "time timestamp, user_id long")
+    none = feed.limit(0)
+    whole, cut = (sorted((r.user_id, r.last_active, r.active_days, r.risk) for r in ops.churn_risk(f, none, "2024-04-20").collect())
+                  for f in (feed, feed.where("time < '2024-04-21'")))
+    assert whole == cut and len(whole) > 40
+    assert {r.left for r in ops.churn_risk(feed.where("time < '2024-04-21'"), none, "2024-04-20").collect()} == {None}
+    assert ops.churn_risk(none, none).collect() == []
