@@ -6,11 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import audience as ops
+from feedpulse.operators.audience_bitmaps import period_users, trailing_users
 from feedpulse.operators.calendar import last_event_day
+from feedpulse.session import job_dir
+from feedpulse.sources.audience_table import read_bitmaps, refresh_bitmaps
 from feedpulse.sources.tables import load_tables
 
 AUDIENCE_DIMENSIONS = ("os", "source", "country", "city", "gender", "age", "exp_group")
 DRILLDOWN_DIMENSIONS = ("os", "source", "country", "exp_group", "age")
+STORED_DIMENSIONS = ("os", "source", "country", "exp_group")
 
 
 def active_users_dau_wau_mau(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +69,27 @@ def approx_views_quantiles(spark: SparkSession, folder: str, start=None, end=Non
     return ops.approx_views_quantiles(t.feed, start, end)
 
 
+def _stored_users(spark: SparkSession, folder: str, path: str | None) -> DataFrame:
+    """The user bitmaps of a data folder, after taking in days that changed."""
+    t = load_tables(spark, folder)
+    base = path or job_dir(spark, "user_bitmaps", [t.location("feed_actions"), t.location("message_actions")],
+                           by_content=False)
+    refresh_bitmaps(spark, t.feed, t.messages, base, STORED_DIMENSIONS)
+    return read_bitmaps(spark, base)
+
+
+def audience_by_week_and_month(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """How many different people used the app in each calendar week and month,
+    in all and by OS, source, country and experiment group."""
+    return period_users(_stored_users(spark, folder, path))
+
+
+def segment_active_users(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """DAU, WAU and MAU of every segment and day, to see which audiences grow
+    and how often they come back."""
+    return trailing_users(_stored_users(spark, folder, path), {"dau": 1, "wau": 7, "mau": 30})
+
+
 _ACTIVE = """
 ud AS (SELECT DISTINCT CAST(time AS DATE) AS date, user_id FROM feed_actions
        UNION SELECT DISTINCT CAST(time AS DATE), user_id FROM message_actions),
@@ -82,6 +107,27 @@ FROM cal JOIN ud ON ud.date <= cal.date AND ud.date > cal.date - 30
 GROUP BY cal.date
 """
 
+_SEGMENT_DAYS = "sd AS (" + "\nUNION ".join(
+    f"SELECT CAST(time AS DATE) AS date, user_id, '{d}' AS dimension, {v} AS value FROM {log}"
+    " WHERE user_id IS NOT NULL AND time IS NOT NULL"
+    for log in ("feed_actions", "message_actions")
+    for d, v in [("all", "'all'"), *((d, f"coalesce(CAST({d} AS VARCHAR), 'unknown')") for d in STORED_DIMENSIONS)]) + ")"
+
+AUDIENCE_BY_WEEK_AND_MONTH_SQL = f"WITH {_SEGMENT_DAYS}" + "\nUNION ALL".join(f"""
+SELECT '{p}' AS period, CAST(date_trunc('{p}', date) AS DATE) AS start, dimension, value,
+       count(DISTINCT user_id) AS users FROM sd GROUP BY ALL""" for p in ("week", "month"))
+
+SEGMENT_ACTIVE_USERS_SQL = f"""
+WITH {_SEGMENT_DAYS},
+cal AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM sd)
+SELECT cal.date, dimension, value,
+       count(DISTINCT user_id) FILTER (WHERE sd.date = cal.date) AS dau,
+       count(DISTINCT user_id) FILTER (WHERE sd.date > cal.date - 7) AS wau,
+       count(DISTINCT user_id) AS mau
+FROM cal JOIN sd ON sd.date <= cal.date AND sd.date > cal.date - 30
+GROUP BY ALL
+"""
+
 AUDIENCE_BY_DIMENSION_SQL = "\nUNION ALL\n".join(
     f"SELECT '{d}' AS dimension, coalesce(CAST({d} AS VARCHAR), 'unknown') AS value,"
     f" count(DISTINCT user_id) AS users FROM feed_actions GROUP BY 2"
