@@ -24,7 +24,7 @@ from feedpulse.functions.columns import (
 from feedpulse.operators.common import with_row
 from feedpulse.operators.cube import latest_value
 from feedpulse.operators.resampling import poisson_bootstrap
-from feedpulse.operators.stat_tests import mann_whitney, welch_test
+from feedpulse.operators.stat_tests import both_tests, welch_test
 
 
 def user_ctr(feed: DataFrame, start=None, end=None, groups: Sequence[int] | None = None,
@@ -154,33 +154,13 @@ def ab_tests(units: DataFrame, control: int, treatment: int, buckets: int = 50,
     cols = ["n_control", "n_treatment", "mean_control", "mean_treatment", "statistic", "df",
             "p_value"]
 
-    def welch(df, value, name):
-        return (welch_test(df, value, "exp_group", control, treatment, by)
-                .select(*by, F.lit(name).alias("test"), "n_control", "n_treatment",
-                        "mean_control", "mean_treatment", F.col("t").alias("statistic"),
-                        "df", "p_value"))
-
-    def rank(df, value, name):
-        means = df.groupBy(*by).agg(
-            F.avg(F.when(F.col("exp_group") == control, F.col(value))).alias("mean_control"),
-            F.avg(F.when(F.col("exp_group") == treatment, F.col(value))).alias("mean_treatment"))
-        mw = mann_whitney(df, value, "exp_group", control, treatment, by)
-        joined = with_row(mw, means) if not by else mw.join(means, by, "left")
-        return joined.select(*by, F.lit(name).alias("test"), "n_control", "n_treatment",
-                             "mean_control", "mean_treatment", F.col("u1").alias("statistic"),
-                             F.lit(None).cast("double").alias("df"), "p_value")
-
     arms = units.where(F.col("exp_group").isin(control, treatment))
-    smoothed = smooth_ctr(arms, alpha, by)
-    bucketed = bucket_ctr(arms, buckets, by)
-    parts = [welch(arms, "ctr", "ttest"), rank(arms, "ctr", "mannwhitney"),
-             welch(smoothed, "smoothed_ctr", "smoothed_ttest"),
-             welch(bucketed, "bucket_ctr", "bucket_ttest"),
-             rank(bucketed, "bucket_ctr", "bucket_mannwhitney")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*by, "test", *cols)
+    welch = (welch_test(smooth_ctr(arms, alpha, by), "smoothed_ctr", "exp_group", control, treatment, by)
+             .select(*by, F.lit("smoothed_ttest").alias("test"), *cols[:4], F.col("t").alias("statistic"), "df", "p_value"))
+    plain = both_tests(arms, "ctr", "exp_group", control, treatment, by)
+    bucketed = both_tests(bucket_ctr(arms, buckets, by), "bucket_ctr", "exp_group", control, treatment, by)
+    return (plain.unionByName(welch).unionByName(bucketed.withColumn("test", F.concat(F.lit("bucket_"), "test")))
+            .select(*by, "test", *cols))
 
 
 def experiment_units(feed: DataFrame, experiments: DataFrame,
@@ -219,26 +199,11 @@ def experiment_summary(feed: DataFrame, experiments: DataFrame,
     seg_units = (units.select("*", F.explode(F.array(
         F.lit("all"), F.when(F.col("os").isin(list(segments)), F.col("os")))).alias("segment"))
         .where(F.col("segment").isNotNull()))
-    u = seg_units.join(F.broadcast(arms), "experiment_id")
+    u = seg_units.join(arms, "experiment_id")
     # arm 0 = control, 1 = treatment, so one test covers every experiment
     u = u.withColumn("_arm", F.when(F.col("exp_group") == F.col("control_group"), 0)
                      .when(F.col("exp_group") == F.col("treatment_group"), 1))
-    by = ["experiment_id", "segment"]
-    w = (welch_test(u, "ctr", "_arm", 0, 1, by)
-         .select(*by, F.lit("ttest").alias("test"), "n_control", "n_treatment",
-                 "mean_control", "mean_treatment", F.col("t").alias("statistic"), "p_value"))
-    c, t = F.when(F.col("_arm") == 0, F.col("ctr")), F.when(F.col("_arm") == 1, F.col("ctr"))
-    means = u.groupBy(*by).agg(F.avg(c).alias("mean_control"), F.avg(t).alias("mean_treatment"),
-                               F.var_samp(c).alias("_vc"), F.var_samp(t).alias("_vt"))
-    # a segment whose users have no views keeps its row, with counts of 0
-    mw = means.join(mann_whitney(u, "ctr", "_arm", 0, 1, by), by, "left").fillna(
-        0, ["n_control", "n_treatment"])
-    small = ((F.col("n_control") < 2) | (F.col("n_treatment") < 2)
-             | ((F.col("_vc") == 0) & (F.col("_vt") == 0)))
-    mw = mw.select(*by, F.lit("mannwhitney").alias("test"), "n_control", "n_treatment",
-                   "mean_control", "mean_treatment", F.col("u1").alias("statistic"),
-                   F.when(~small, F.col("p_value")).alias("p_value"))
-    return w.unionByName(mw)
+    return both_tests(u, "ctr", "_arm", 0, 1, ["experiment_id", "segment"], strict=True).drop("df")
 
 
 def segment_intervals(feed: DataFrame, experiments: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import experiments as ops
 from feedpulse.operators import power
 from feedpulse.operators import resampling as rs
-from feedpulse.operators.stat_tests import mann_whitney, welch_test
+from feedpulse.operators.stat_tests import both_tests, mann_whitney, welch_test
 from feedpulse.plans import experiments as ex
 from tests.oracle import assert_same, duck
 
@@ -259,6 +259,32 @@ def test_multi_experiment_summary_matches_single_tests(spark, sf001):
             assert r["p_value"] == pytest.approx(single["p_value"])
 
 
+def test_both_tests_equal_the_single_ones(spark):
+    rng = np.random.default_rng(3)
+    rows = [(s, int(a), None if u % 9 == 0 else float(v)) for s, scale, shift in (("small", 1, 0), ("wide", 300, -50), ("far", 1, 1e3))
+            for u, (a, v) in enumerate(zip(rng.integers(0, 3, 400), np.round(rng.random(400), 2) * scale + shift))]
+    rows += [("constant", a, 0.3) for a in (0, 1, 1, 0, 1)] + [("one", 0, 0.5), ("one", 1, 0.25)]
+    rows += [("no values", 0, None), ("no values", 1, None), ("one arm", 0, 0.1), ("one arm", 0, 0.2), ("zeros", 0, -0.0), ("zeros", 1, 0.0)]
+    df = spark.createDataFrame(rows, "s string, arm int, v double")
+    got = {(r.s, r.test): r for r in both_tests(df, "v", "arm", 0, 1, ["s"]).collect()}
+    welch = {r.s: r for r in welch_test(df, "v", "arm", 0, 1, ["s"]).collect()}
+    rank = {r.s: r for r in mann_whitney(df, "v", "arm", 0, 1, ["s"], blocks=4).collect()}
+    assert set(got) == {(s, t) for s in welch for t in ("ttest", "mannwhitney")}
+    near = lambda x: x if x is None else pytest.approx(x, rel=1e-8)
+    for s, w in welch.items():
+        t, m = got[s, "ttest"], got[s, "mannwhitney"]
+        assert (t.n_control, t.n_treatment) == (m.n_control, m.n_treatment) == (w.n_control, w.n_treatment)
+        for a, b in ((t.mean_control, w.mean_control), (t.mean_treatment, w.mean_treatment), (t.statistic, w.t),
+                     (t.df, w.df), (t.p_value, w.p_value)):
+            assert a == near(b), s
+        if s in rank:
+            assert m.p_value == near(rank[s].p_value) and m.statistic == near(rank[s].u1), s
+    strict = both_tests(df, "v", "arm", 0, 1, ["s"], strict=True).where("test = 'mannwhitney' and p_value is null")
+    assert {r.s for r in strict.collect()} == {"constant", "one", "no values", "one arm", "zeros"}
+    whole = both_tests(df.where("s = 'wide'").drop("s"), "v", "arm", 0, 1).collect()
+    assert [r.p_value for r in whole] == [near(got["wide", t].p_value) for t in ("ttest", "mannwhitney")]
+
+
 def test_aa_samples_are_distinct_users_at_any_group_size(spark):
     rows = [(g, u, 0.1) for g, size in ((1, 30), (2, 100), (3, 20000)) for u in range(size)]
     df = spark.createDataFrame(rows, "exp_group int, user_id bigint, ctr double")
