@@ -115,55 +115,42 @@ def backtest(series: DataFrame, model: str = "plain", regressor: str | None = No
     series (keys, date, y[, regressor]).
 
     Fold f trains on the first min_train + f*step days and predicts the next
-    ``horizon``. Each row is sent to exactly the folds that use it, with y
-    blanked on the fold's test days before any Python sees it, so no fold
-    can use data after its train_end. One group per series and fold.
+    ``horizon``. One group per series: the series is smoothed once, and every
+    fold's model is taken from the state on its last training day, so no fold
+    can use data after its train_end.
 
     A missing value in the training days takes the one before it (the first
     ones the one after); a fold without any value, or without a fit, predicts null.
     """
     keys = list(keys)
-    cols = [*keys, "date", "y"] + ([regressor] if regressor else [])
-    days = Window.partitionBy(*keys)  # a series has one row per day
-    s = series.select(*cols).withColumns({
-        "_i": F.datediff("date", F.min("date").over(days)), "_n": F.count(F.lit(1)).over(days)})
-    n_folds = F.floor((F.col("_n") - min_train - horizon) / step) + 1
-    f_min = F.greatest(F.lit(0), F.floor((F.col("_i") - min_train - horizon) / step) + 1)
-    rows = s.select("*", F.explode(F.when(f_min <= n_folds - 1, F.sequence(
-        f_min.cast("int"), (n_folds - 1).cast("int"))).otherwise(
-        F.array().cast("array<int>"))).alias("fold"))
-    train_len = F.lit(min_train) + F.col("fold") * step
-    rows = rows.where(F.col("_i") < train_len + horizon).withColumn(
-        "y", F.when(F.col("_i") < train_len, F.col("y")))
+    s = series.select(*keys, "date", "y", *([regressor] if regressor else []))
     schema = T.StructType(_key_fields(series, keys) + [
         T.StructField("model", T.StringType()), T.StructField("fold", T.IntegerType()),
         T.StructField("date", T.DateType()), T.StructField("train_end", T.DateType()),
         T.StructField("predicted", T.DoubleType())])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_i")
-        fold = int(pdf["fold"].iloc[0])
-        n_train = min_train + fold * step
-        train = pdf[pdf["_i"] < n_train]
-        test = pdf[pdf["_i"] >= n_train]
-        x = train[regressor].to_numpy(dtype=float) if regressor else None
-        xf = test[regressor].to_numpy(dtype=float) if regressor else None
-        y = pd.Series(train["y"].to_numpy(dtype=float)).ffill().bfill().to_numpy()
-        pred = np.nan
-        if not np.isnan(y).any():
-            try:
-                m = fm.fit_dlt(y, x, season, damping)
-                pred, _, _ = fm.forecast_dlt(m, len(test), xf, draws=1,
-                                             seed=fm.series_seed(model, fold))
-            except (ArithmeticError, ValueError, np.linalg.LinAlgError):
-                pred = np.nan  # the other folds and series go on
-        out = pd.DataFrame({"model": model, "fold": fold, "date": test["date"].to_numpy(),
-                            "train_end": train["date"].iloc[-1], "predicted": pred})
-        for i, k in enumerate(keys):
-            out.insert(i, k, pdf[k].iloc[0])
-        return out
-
-    return spread_groups(rows, [*keys, "fold"]).groupBy(*keys, "fold").applyInPandas(run, schema)
+        pdf = pdf.sort_values("date")
+        date = pdf["date"].to_numpy()
+        day = (pd.to_datetime(pdf["date"]) - pd.Timestamp(date[0])).dt.days.to_numpy()
+        filled = pd.Series(pdf["y"].to_numpy(dtype=float)).ffill()
+        known = int(filled.isna().sum())  # rows before the first value
+        y = filled.bfill().to_numpy()
+        x = pdf[regressor].to_numpy(dtype=float) if regressor else None
+        # rows up to the end of each fold's training days, and of its test days
+        ends = [np.searchsorted(day, [min_train + f * step, min_train + f * step + horizon])
+                for f in range(folds(len(pdf), min_train, step, horizon))]
+        fitted = iter(fm.fit_dlt_folds(y, x, [int(n) for n, _ in ends if n > known], season, damping)
+                      if ends and ends[-1][0] > known else [])
+        parts = [pd.DataFrame(columns=schema.names, dtype=object)]
+        for fold, (n, end) in enumerate(ends):
+            m = next(fitted) if n > known else None
+            pred = np.nan if m is None else fm.forecast_dlt(m, end - n, None if x is None else x[n:end], draws=1)[0]
+            parts.append(pd.DataFrame({**{k: pdf[k].iloc[0] for k in keys}, "model": model, "fold": fold,
+                                       "date": date[n:end], "train_end": date[n - 1], "predicted": pred}))
+        return pd.concat(parts[1:] or parts)[schema.names]
+
+    return (spread_groups(s, keys) if keys else s).groupBy(*keys).applyInPandas(run, schema)
 
 
 def with_actuals(bt: DataFrame, series: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import itertools
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -85,6 +86,67 @@ def fit_dlt(y: np.ndarray, x: np.ndarray | None = None, season: int = 7,
     }
 
 
+def fit_dlt_folds(y: np.ndarray, x: np.ndarray | None, lengths: Sequence[int], season: int = 7,
+                  damping: float = 0.8, grid=GRID) -> list[dict | None]:
+    """The models that :func:`fit_dlt` gives for the first n days, for each n in ``lengths``.
+
+    Smoothing is linear in its input and in the seasonality it starts from.
+    So the series, the trend's terms, the regressor and a unit of each
+    season's start are smoothed once for every set of weights; a fold only
+    weighs what they had led to by its last day, and knows nothing later. A
+    fold without a fit gives None.
+    """
+    y = np.asarray(y, dtype=float)
+    models: dict[int, dict | None] = {}
+    for m in {season if season and n >= 2 * season else 0 for n in lengths}:
+        mine = {n for n in lengths if (season if season and n >= 2 * season else 0) == m}
+        terms = _design(max(mine), None if x is None else x[:max(mine)])
+        signals = np.column_stack([y[:max(mine)], terms, np.zeros((max(mine), m))])
+        params = np.array(list(itertools.product(grid, grid, grid if m else (0.0,))))
+        a, b_w, c_w = (params[:, [k]] for k in range(3))
+        g, width = len(params), signals.shape[1]
+        level, trend = np.tile(signals[0], (g, 1)), np.zeros((g, width))
+        seas = np.zeros((max(m, 1), g, width))
+        for k in range(m):
+            seas[k, :, width - m + k] = 1
+        errors = np.zeros((max(mine), g, width))
+        for i in range(max(mine)):
+            if i:
+                k = i % m if m else 0
+                ahead = level + damping * trend
+                errors[i] = signals[i] - ahead - seas[k]
+                new_level = a * (signals[i] - seas[k]) + (1 - a) * ahead
+                trend = b_w * (new_level - level) + (1 - b_w) * damping * trend
+                if m:
+                    seas[k] = c_w * (signals[i] - new_level) + (1 - c_w) * seas[k]
+                level = new_level
+            n = i + 1
+            if n not in mine:
+                continue
+            use_x = x is not None and np.ptp(x[:n]) > 0
+            design = terms[:n, :3 if use_x else 2]
+            try:
+                beta, *_ = np.linalg.lstsq(design, y[:n], rcond=None)
+            except np.linalg.LinAlgError:
+                models[n] = None
+                continue
+            weights = np.zeros(width)
+            weights[0], weights[1:1 + len(beta)] = 1, -beta
+            if m:
+                cycles = n // m
+                phase = (y[:n] - design @ beta)[:cycles * m].reshape(cycles, m).mean(axis=0)
+                weights[width - m:] = phase - phase.mean()
+            sse = ((errors[:n] @ weights) ** 2).sum(axis=0)
+            best = int(np.argmin(sse))
+            models[n] = {
+                "beta": beta, "use_x": use_x, "season": m, "damping": damping,
+                "a": float(a[best, 0]), "b": float(b_w[best, 0]), "c": float(c_w[best, 0]),
+                "level": float(level[best] @ weights), "trend": float(trend[best] @ weights),
+                "seas": seas[:, best] @ weights, "sigma": float(np.sqrt(sse[best] / max(n - 1, 1))), "n": n,
+            }
+    return [models[n] for n in lengths]
+
+
 def forecast_dlt(model: dict, horizon: int, x_future: np.ndarray | None = None,
                  draws: int = 1000, seed: int = 0, lower_q: float = 5.0,
                  upper_q: float = 95.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -180,3 +180,28 @@ def test_local_level_fit_tracks_level():
     pred, lo, hi = fm.forecast_local_level(m, 5)
     assert pred[0] == pytest.approx(50, abs=1.5)
     assert (hi - lo)[-1] >= (hi - lo)[0]
+
+
+@pytest.mark.parametrize("flag", [False, True], ids=["plain", "regressor"])
+def test_models_of_all_folds_equal_separate_fits(flag):
+    rng, t = np.random.default_rng(5), np.arange(60)
+    y = 1e4 + 30 * t + 500 * np.sin(2 * math.pi * t / 7) + rng.normal(0, 200, 60)
+    x = ((t > 30) & (t < 38)).astype(float) if flag else None
+    lengths = [1, 2, 7, 13, 14, 15, 31, 32, 40, 59, 60]
+    for n, model in zip(lengths, fm.fit_dlt_folds(y, x, lengths), strict=True):
+        single = fm.fit_dlt(y[:n], None if x is None else x[:n])
+        assert [model[k] for k in ("a", "b", "c", "season", "use_x", "n")] == [
+            single[k] for k in ("a", "b", "c", "season", "use_x", "n")]
+        assert fm.forecast_dlt(model, 28, draws=1)[0] == pytest.approx(fm.forecast_dlt(single, 28, draws=1)[0], rel=1e-9)
+
+
+def test_backtest_of_short_empty_and_partly_missing_series(spark):
+    day = lambda k: START + dt.timedelta(days=k)
+    rows = [("short", day(k), 1.0) for k in range(20)] + [("none", day(k), None) for k in range(40)]
+    rows += [("late", day(k), 5.0 if k >= 9 else None) for k in range(40)]
+    df = spark.createDataFrame(rows, "s string, date date, y double")
+    found = fc.backtest(df, keys=["s"]).groupBy("s").agg(F.count_distinct("fold"), F.count("*"), F.collect_set("fold").alias("f"))
+    assert {r.s: tuple(r)[1:3] for r in found.collect()} == {"none": (6, 168), "late": (6, 168)}
+    known = fc.backtest(df, keys=["s"]).where("predicted is not null")
+    assert {(r.s, r.fold) for r in known.collect()} == {("late", f) for f in (3, 4, 5)}
+    assert fc.backtest(df.limit(0).drop("s")).count() == 0
