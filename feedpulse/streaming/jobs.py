@@ -7,10 +7,10 @@ Two patterns are used:
   restarts from the checkpoint.
 * **State table + recomputation** (KPIs, window metrics, alerts): distinct
   users cannot be merged from partial counts, and rows may arrive days late,
-  so each micro-batch writes its per-user aggregates into a state table
-  under its batch id (a replayed batch overwrites its own folder, never
+  so each micro-batch writes its per-user aggregates into a state table by
+  day and batch id (a replayed batch overwrites its own folders, never
   adding twice), then recomputes the result partitions it touched from the
-  state and replaces them. The streaming checkpoint records which files
+  state of their days and replaces them. The streaming checkpoint records which files
   are done; the state table is the shared, durable state, not executor
   memory, so it grows with the data without pressure on any task.
 """
@@ -27,6 +27,7 @@ from feedpulse.functions.columns import event_date, is_like, is_view, ratio
 from feedpulse.operators import monitoring as mon
 from feedpulse.sources import ingest as ing
 from feedpulse.sources.sinks import overwrite_partitions, path_exists
+from feedpulse.streaming.state import DayState
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
@@ -61,25 +62,11 @@ def ingest_stream(stream: DataFrame, rule, table: str, quarantine: str, checkpoi
     return queries
 
 
-# ------------------------------------------------------ state helpers ----
-
-def write_state(df: DataFrame, state: str, batch_id: int, partition_by: str) -> None:
-    """Write one micro-batch's aggregates under its batch id; a replay of
-    the same batch replaces the folder instead of adding to it."""
-    (df.write.mode("overwrite").partitionBy(partition_by)
-       .parquet(os.path.join(state, f"batch_id={batch_id}")))
-
-
-def read_state(spark: SparkSession, state: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(state)
-
-
 # ------------------------------------------------------- daily KPIs ----
 
 _DAY_STATE = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("views", T.LongType()),
-    T.StructField("likes", T.LongType()), T.StructField("batch_id", T.LongType()),
-    T.StructField("event_date", T.DateType())])
+    T.StructField("likes", T.LongType()), T.StructField("event_date", T.DateType())])
 
 KPI_SCHEMA = T.StructType([
     T.StructField("dau", T.LongType()), T.StructField("views", T.LongType()),
@@ -91,21 +78,19 @@ def daily_kpis_stream(stream: DataFrame, state: str, table: str, checkpoint: str
                       available_now: bool = True):
     """Keep per-day feed KPIs current as rows stream in, late rows included:
     each touched day is recomputed from the user-day state and upserted."""
-    spark = stream.sparkSession
+
+    def per_user(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("event_date", "user_id").agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+
+    held = DayState(stream.sparkSession, state, _DAY_STATE, "event_date", per_user)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ud = (batch.groupBy(event_date().alias("event_date"), "user_id")
                    .agg(F.count_if(is_view()).alias("views"),
-                        F.count_if(is_like()).alias("likes")))
-        write_state(ud, state, batch_id, "event_date")
-        touched = (spark.read.parquet(os.path.join(state, f"batch_id={batch_id}"))
-                   .select("event_date").distinct())
-        # touched days are at most the days one batch spans
-        st = read_state(spark, state, _DAY_STATE).join(F.broadcast(touched), "event_date",
-                                                       "left_semi")
-        per_user = st.groupBy("event_date", "user_id").agg(
-            F.sum("views").alias("views"), F.sum("likes").alias("likes"))
-        kpis = (per_user.groupBy("event_date")
+                        F.count_if(is_like()).alias("likes"))).persist()
+        days = held.add(ud, batch_id)
+        ud.unpersist()
+        kpis = (per_user(held.read(days, batch_id)).groupBy("event_date")
                         .agg(F.count(F.lit(1)).alias("dau"),
                              F.sum("views").cast("bigint").alias("views"),
                              F.sum("likes").cast("bigint").alias("likes"))
@@ -124,7 +109,7 @@ _WINDOW_STATE = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("views", T.LongType()),
     T.StructField("likes", T.LongType()), T.StructField("sends", T.LongType()),
     T.StructField("in_feed", T.BooleanType()), T.StructField("in_mess", T.BooleanType()),
-    T.StructField("batch_id", T.LongType()), T.StructField("window_day", T.DateType())])
+    T.StructField("window_day", T.DateType())])
 
 WINDOW_METRICS_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("os", T.StringType()),
@@ -144,18 +129,16 @@ def window_metrics_stream(events: DataFrame, state: str, table: str, checkpoint:
                           minutes: int = 15, available_now: bool = True):
     """Per (15-minute window, os) metrics from both streams; every row counts
     however late, by recomputing the touched windows' days from state."""
-    spark = events.sparkSession
+    held = DayState(events.sparkSession, state, _WINDOW_STATE, "window_day",
+                    lambda rows: mon.merge_activity(rows, ["window_day", "window_start", "os", "user_id"]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         act = mon.merge_activity(
             batch.withColumn("window_start", mon.window_start("time", minutes)),
-            ["window_start", "os", "user_id"]).withColumn("window_day", F.to_date("window_start"))
-        write_state(act, state, batch_id, "window_day")
-        touched = (spark.read.parquet(os.path.join(state, f"batch_id={batch_id}"))
-                   .select("window_day").distinct())
-        st = read_state(spark, state, _WINDOW_STATE).join(F.broadcast(touched), "window_day",
-                                                          "left_semi")
-        out = mon.window_activity_metrics(st.drop("batch_id", "window_day"), minutes)
+            ["window_start", "os", "user_id"]).withColumn("window_day", F.to_date("window_start")).persist()
+        days = held.add(act, batch_id)
+        act.unpersist()
+        out = mon.window_activity_metrics(held.read(days, batch_id).drop("window_day"), minutes)
         overwrite_partitions(out.withColumn("window_day", F.to_date("window_start")), table,
                              "window_day")
 
@@ -170,10 +153,9 @@ _SECOND_STATE = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("views", T.LongType()),
     T.StructField("likes", T.LongType()), T.StructField("sends", T.LongType()),
     T.StructField("in_feed", T.BooleanType()), T.StructField("in_mess", T.BooleanType()),
-    T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
+    T.StructField("day", T.DateType())])
 
-_PROGRESS = T.StructType([T.StructField("max_time", T.TimestampType()),
-                          T.StructField("batch_id", T.LongType())])
+_PROGRESS = T.StructType([T.StructField("max_time", T.TimestampType())])
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("os", T.StringType()),
@@ -199,27 +181,24 @@ def alert_stream(events: DataFrame, state: str, alerts: str, checkpoint: str,
     """
     spark = events.sparkSession
     progress = os.path.join(state, "_progress")
-    seconds_state = os.path.join(state, "seconds")
+    seconds = DayState(spark, os.path.join(state, "seconds"), _SECOND_STATE, "day",
+                       lambda rows: mon.merge_activity(rows, ["day", "time", "os", "user_id"]))
 
-    def seen_max(exclude: int | None = None):
-        if not path_exists(spark, progress):
-            return None
-        p = spark.read.schema(_PROGRESS).parquet(progress)
-        if exclude is not None:
-            p = p.where(F.col("batch_id") != exclude)
-        return p.agg(F.max("max_time")).first()[0]
+    def seen_before(batch_id: int):
+        """The latest event time of all earlier batches; each keeps that of those before it."""
+        path = os.path.join(progress, f"batch_id={batch_id - 1}")
+        return spark.read.schema(_PROGRESS).parquet(path).first()["max_time"] if path_exists(spark, path) else None
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        act = (mon.merge_activity(batch, ["time", "os", "user_id"])
-               .withColumn("day", F.to_date("time")))
-        write_state(act, seconds_state, batch_id, "day")
-        mine = spark.read.parquet(os.path.join(seconds_state, f"batch_id={batch_id}"))
-        before = seen_max(exclude=batch_id)
-        batch_max = mine.agg(F.max("time")).first()[0]
-        (spark.createDataFrame([(batch_max, batch_id)], _PROGRESS)
+        mine = (mon.merge_activity(batch, ["time", "os", "user_id"])
+                .withColumn("day", F.to_date("time"))).persist()
+        seconds.add(mine, batch_id)
+        before = seen_before(batch_id)
+        now = max(filter(None, (before, mine.agg(F.max("time")).first()[0])), default=None)
+        (spark.createDataFrame([(now,)], _PROGRESS)
               .write.mode("overwrite").parquet(os.path.join(progress, f"batch_id={batch_id}")))
-        now = seen_max()
         if now is None:
+            mine.unpersist()
             return
         length, day = F.expr(f"INTERVAL {minutes} MINUTES"), F.expr("INTERVAL 1 DAY")
         window = mon.window_start("time", minutes)
@@ -232,10 +211,10 @@ def alert_stream(events: DataFrame, state: str, alerts: str, checkpoint: str,
             .unionByName(closing).distinct().persist()
         needed = touched.unionByName(touched.select((F.col("window_start") - day).alias("window_start"))).distinct()
         days, read = ([r[0] for r in w.select(F.to_date("window_start")).distinct().collect()] for w in (touched, needed))
-        st = (read_state(spark, seconds_state, _SECOND_STATE).where(F.col("day").isin(read))
-              .withColumn("window_start", window).join(F.broadcast(needed), "window_start", "left_semi"))
+        mine.unpersist()
+        st = (seconds.read(read, batch_id).withColumn("window_start", window).join(F.broadcast(needed), "window_start", "left_semi"))
         # the per-second metrics feed both the band and the shown totals
-        secs = mon.second_metrics(st.drop("batch_id", "day", "window_start")).persist()
+        secs = mon.second_metrics(st.drop("day", "window_start")).persist()
         closed = F.col("window_start") + length <= F.lit(now) + F.expr("INTERVAL 1 SECOND")
         names = [f.name for f in ALERT_SCHEMA.fields]
         out = (mon.window_alerts(secs, alpha, minutes).where(closed).join(F.broadcast(touched), "window_start", "left_semi")
