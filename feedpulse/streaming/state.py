@@ -38,6 +38,11 @@ class DayState:
     merge_after: int = 16
     _written: set[str] = field(default_factory=set)
 
+    def __post_init__(self) -> None:
+        fs, by_batch = _fs_path(self.spark, f"{self.path}/batch_id=*")
+        if fs.globStatus(by_batch):
+            raise ValueError(f"{self.path} holds state in an older layout, by batch; start the stream in a new folder")
+
     def add(self, rows: DataFrame, batch_id: int) -> list[dt.date]:
         """Store a batch's rows and return their days; rows without a day are left out.
 

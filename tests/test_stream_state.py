@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,3 +45,9 @@ def test_only_asked_days_are_read(spark, tmp_path):
     files = state.read(DAYS[:1], 0).inputFiles()
     assert files and all(f"day={DAYS[0]}" in f for f in files)
     assert state.add(spark.createDataFrame([], SCHEMA), 1) == []
+
+
+def test_state_in_the_older_layout_is_refused(spark, tmp_path):
+    (tmp_path / "batch_id=0").mkdir()
+    with pytest.raises(ValueError, match="older layout"):
+        new_state(spark, tmp_path)
