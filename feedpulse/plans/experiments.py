@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -351,11 +350,11 @@ def ctr_experiment_tests(spark: SparkSession, folder: str, start=AB_START, end=A
                          control=CONTROL, treatment=TREATMENT, buckets: int = 50,
                          replicates: int = 2000, seed: int = SEED,
                          out_dir: str | None = None) -> DataFrame:
-    """Five tests of the CTR experiment side by side. The users per group and
-    the Poisson bootstrap of both groups' CTR are stored as side tables."""
-    units = _units(spark, folder, start, end, (control, treatment)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    """Five tests of the CTR experiment side by side. The users with their views
+    and likes, which all tests read, the users per group and the Poisson
+    bootstrap of both groups' CTR are stored as side tables."""
     base = out_dir or scratch_dir(spark, "ctr_experiment")
+    units = save_table(_units(spark, folder, start, end, (control, treatment)), os.path.join(base, "users"))
     save_table(ops.group_summary(units), os.path.join(base, "group_sizes"))
     save_table(rs.poisson_bootstrap(units, control, treatment, replicates, seed),
                os.path.join(base, "bootstrap"))

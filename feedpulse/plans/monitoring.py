@@ -33,9 +33,8 @@ def metric_alerts(spark: SparkSession, folder: str, as_of=None, alpha: float = 1
     delivered to the outbox."""
     t, at = _setup(spark, folder, as_of)
     alerts = ops.metric_alerts(ops.window_metrics(t.feed, t.messages, at), alpha)
-    deliver(alerts, outbox or job_dir(
+    return deliver(alerts, outbox or job_dir(
         spark, "outbox", [t.location("feed_actions"), t.location("message_actions")]), "metric_alerts", at)
-    return alerts
 
 
 def alerts_previous_baseline(spark: SparkSession, folder: str, as_of=None,

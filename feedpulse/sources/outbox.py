@@ -17,9 +17,13 @@ def _slug(value) -> str:
     return re.sub(r"[^0-9A-Za-z_-]+", "_", str(value)).strip("_")
 
 
-def deliver(df: DataFrame, outbox: str, job: str, run) -> str:
+def deliver(df: DataFrame, outbox: str, job: str, run) -> DataFrame:
     """Write ``df`` (a report's rows, text included) to the outbox folder of
-    ``job`` for ``run``; one small file per run. Returns the folder."""
+    ``job`` for ``run``; one small file per run.
+
+    Returns the delivered rows read back, so that a report is computed once
+    and what its caller sees is what was sent.
+    """
     target = os.path.join(outbox, f"job={_slug(job)}", f"run={_slug(run)}")
     df.coalesce(1).write.mode("overwrite").json(target)
-    return target
+    return df.sparkSession.read.schema(df.schema).json(target)

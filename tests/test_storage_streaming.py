@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import cube as cube_ops
 from feedpulse.operators import monitoring as mon
+from feedpulse.operators import reports as report_ops
 from feedpulse.operators.calendar import day_span, end_days, last_event_day
 from feedpulse.plans import reports, storage, streams
 from feedpulse.plans import product
@@ -254,12 +255,15 @@ def test_jobs_prune_day_partitions_of_ingested_tables(spark, sf001):
 def test_reports_are_delivered_once_per_run(spark, sf001):
     box = tempfile.mkdtemp(prefix="outbox-")
     reports.feed_morning_report(spark, sf001, outbox=box)
-    reports.feed_morning_report(spark, sf001, outbox=box)
+    returned = reports.feed_morning_report(spark, sf001, outbox=box)
     runs = os.listdir(os.path.join(box, "job=feed_morning_report"))
     assert len(runs) == 1
     sent = spark.read.json(os.path.join(box, "job=feed_morning_report", runs[0]))
     assert sent.count() == 8
     assert sent.where("text IS NOT NULL").count() == 1
+    assert "parquet" not in returned._jdf.queryExecution().executedPlan().toString().lower()
+    feed = load_tables(spark, sf001).feed
+    assert _rows(returned) == _rows(report_ops.feed_morning_report(feed, last_event_day(feed)))
 
 
 def test_ingesting_corrected_files_again_leaves_no_old_rows(spark):
