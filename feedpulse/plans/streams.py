@@ -3,7 +3,8 @@
 Each job reads the tables as file streams, processes everything available
 (``availableNow``), and returns the table it maintains. Run again with the
 same ``work_dir`` it resumes from its checkpoints and processes only new
-files, up to ``max_files`` of each table at a time.
+files: all of them in one batch, or up to ``max_files`` of each table at a
+time, so that a long backlog is checkpointed on the way.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from feedpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, check_schema
 from feedpulse.streaming import jobs
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
     """A file stream of table ``name`` in ``folder``: its own directory of
     files, or a single file picked out of the folder by name. A batch takes
-    up to ``max_files`` files."""
+    all waiting files, or up to ``max_files`` of them."""
     path = table_path(folder, name)
     check_schema(spark.read.parquet(path).schema, schema, name)
     if is_folder(spark, path):
@@ -57,12 +58,12 @@ def streaming_daily_feed_kpis(spark: SparkSession, folder: str, work_dir: str |
             .select(F.col("event_date").alias("date"), "dau", "views", "likes", "ctr"))
 
 
-def _events(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def _events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     return jobs.tagged_union(table_stream(spark, folder, "feed_actions", FEED_ACTIONS, max_files),
                              table_stream(spark, folder, "message_actions", MESSAGE_ACTIONS, max_files))
 
 
-def streaming_window_metrics(spark: SparkSession, folder: str, work_dir: str | None = None, max_files: int = 1
+def streaming_window_metrics(spark: SparkSession, folder: str, work_dir: str | None = None, max_files: int | None = None
                              ) -> DataFrame:
     """Per 15-minute window and OS, feed and messenger metrics from both streams."""
     base = _work(spark, work_dir, "stream_window_metrics")

@@ -31,9 +31,16 @@ from feedpulse.streaming.state import DayState
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
-                max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files under ``path`` in arrival order."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+                max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files under ``path`` in arrival order.
+
+    A micro-batch takes all files that are waiting, or up to ``max_files`` of
+    them. Every batch has a fixed cost and reads the state of the days it
+    touches again, so a backlog taken file by file costs far more than its size.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)

@@ -177,36 +177,36 @@ def test_last_day_of_a_partitioned_table_reads_no_other_day(spark, split_small,
 def test_streaming_ingest_equals_batch_after_restart(spark, split_small, sf0001):
     partial = _first_files_only(split_small, 1)
     work = tempfile.mkdtemp(prefix="stream-work-")
-    streams.streaming_ingest_feed(spark, partial, work_dir=work)
+    streams.streaming_ingest_feed(spark, partial, work_dir=work, max_files=1)
     _add_rest(split_small, partial)
-    got = streams.streaming_ingest_feed(spark, partial, work_dir=work)
+    got = streams.streaming_ingest_feed(spark, partial, work_dir=work, max_files=1)
     assert_same(got, storage.INGEST_FEED_ACTIONS_SQL, sf0001)
 
 
 def test_streaming_kpis_equal_batch_after_restart(spark, split_small, sf0001):
     partial = _first_files_only(split_small, 2)
     work = tempfile.mkdtemp(prefix="stream-work-")
-    streams.streaming_daily_feed_kpis(spark, partial, work_dir=work)
+    streams.streaming_daily_feed_kpis(spark, partial, work_dir=work, max_files=1)
     _add_rest(split_small, partial)
-    got = streams.streaming_daily_feed_kpis(spark, partial, work_dir=work)
+    got = streams.streaming_daily_feed_kpis(spark, partial, work_dir=work, max_files=1)
     assert_same(got, product.DAILY_FEED_KPIS_SQL, sf0001)
 
 
 def test_streaming_window_metrics_equal_batch(spark, split_small, sf0001):
     partial = _first_files_only(split_small, 1)
     work = tempfile.mkdtemp(prefix="stream-work-")
-    streams.streaming_window_metrics(spark, partial, work_dir=work)
+    streams.streaming_window_metrics(spark, partial, work_dir=work, max_files=1)
     _add_rest(split_small, partial)
-    got = streams.streaming_window_metrics(spark, partial, work_dir=work)
+    got = streams.streaming_window_metrics(spark, partial, work_dir=work, max_files=1)
     assert_same(got, streams.STREAMING_WINDOW_METRICS_SQL, sf0001)
 
 
 def test_alert_stream_equals_batch_on_closed_windows(spark, split_small, sf0001):
     partial = _first_files_only(split_small, 2)
     work = tempfile.mkdtemp(prefix="stream-work-")
-    streams.alert_stream(spark, partial, work_dir=work)
+    streams.alert_stream(spark, partial, work_dir=work, max_files=1)
     _add_rest(split_small, partial)
-    got = streams.alert_stream(spark, partial, work_dir=work)
+    got = streams.alert_stream(spark, partial, work_dir=work, max_files=1)
     t = load_tables(spark, sf0001)
     secs = mon.second_metrics(mon.second_activity(t.feed, t.messages))
     last = t.feed.select("time").unionByName(t.messages.select("time")).agg(F.max("time")).first()[0]
@@ -219,6 +219,14 @@ def test_alert_stream_equals_batch_on_closed_windows(spark, split_small, sf0001)
         assert all(x == pytest.approx(y) for x, y in zip(a[3:], b[3:]) if x is not None)
 
 
+@pytest.mark.parametrize("job", [
+    streams.streaming_window_metrics,
+])
+def test_waiting_files_are_taken_in_one_batch(spark, split_small, job, tmp_path):
+    job(spark, split_small, str(tmp_path))
+    assert {f.name for f in tmp_path.glob("**/commits/[0-9]*")} == {"0"}
+
+
 def test_alert_window_closes_with_its_last_second(spark):
     """Made-up events: every second of a quarter of an hour on two days, once up to 23:59:59 and once a second less."""
     for missing, found in ((0, True), (1, False)):
