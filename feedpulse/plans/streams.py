@@ -47,7 +47,7 @@ def streaming_ingest_feed(spark: SparkSession, folder: str, work_dir: str | None
     return read_partitioned(spark, table, ing.FEED_TABLE)
 
 
-def streaming_daily_feed_kpis(spark: SparkSession, folder: str, work_dir: str | None = None, max_files: int = 1
+def streaming_daily_feed_kpis(spark: SparkSession, folder: str, work_dir: str | None = None, max_files: int | None = None
                               ) -> DataFrame:
     """Daily feed KPIs kept current as rows stream in, late rows included."""
     base = _work(spark, work_dir, "stream_daily_kpis")
