@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import in_period, is_like, is_view, ratio
 from feedpulse.operators.calendar import day_span, end_days, fill_days
-from feedpulse.operators.common import with_row
+from feedpulse.operators.common import tasks_for, with_row
 from feedpulse.operators.lifecycle import week_of
 
 DAY = 86400
@@ -28,9 +28,11 @@ def sessions(feed: DataFrame, messages: DataFrame, minutes: int = 30) -> DataFra
     """Per visit: (user_id, start, end, feed_at, message_at), the last two being
     the first action in each log. A visit ends when its user does nothing in
     either log for more than ``minutes``."""
-    acts = feed.select("user_id", "time", F.lit(True).alias("f")).unionByName(
-        messages.select("user_id", "time", F.lit(False).alias("f"))).groupBy("user_id", "time").agg(
-        F.bool_or("f").alias("feed"), F.bool_or(~F.col("f")).alias("sent"))
+    rows = feed.select("user_id", "time", F.lit(True).alias("f")).unionByName(
+        messages.select("user_id", "time", F.lit(False).alias("f")))
+    tasks = tasks_for(rows)
+    acts = rows.repartition(tasks, "user_id", "time").groupBy("user_id", "time").agg(
+        F.bool_or("f").alias("feed"), F.bool_or(~F.col("f")).alias("sent")).repartition(tasks, "user_id")
     own = Window.partitionBy("user_id").orderBy("time")
     starts = F.coalesce(F.col("time") > F.lag("time").over(own) + F.expr(f"INTERVAL {int(minutes)} MINUTES"), F.lit(True))
     return (acts.withColumn("starts", starts.cast("int"))

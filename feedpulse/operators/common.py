@@ -38,3 +38,12 @@ def spread_groups(df: DataFrame, keys, groups: int | None = None) -> DataFrame:
     if groups is not None:
         n = max(1, min(n, groups))
     return df.repartition(n, *[F.col(k) if isinstance(k, str) else k for k in keys])
+
+
+def tasks_for(rows: DataFrame, per_task: int = 500_000) -> int:
+    """How many tasks share ``rows`` so that each gets about ``per_task`` of them.
+
+    Grouping rows that are dealt over this many tasks takes the memory of one
+    task's share, however long the history is.
+    """
+    return -(-rows.count() // per_task) or 1
