@@ -36,7 +36,7 @@ def _work(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return work_dir or scratch_dir(spark, name)
 
 
-def streaming_ingest_feed(spark: SparkSession, folder: str, work_dir: str | None = None, max_files: int = 1
+def streaming_ingest_feed(spark: SparkSession, folder: str, work_dir: str | None = None, max_files: int | None = None
                           ) -> DataFrame:
     """Ingest feed files as they arrive into the day-partitioned table."""
     base = _work(spark, work_dir, "stream_ingest_feed")

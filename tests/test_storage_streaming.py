@@ -222,6 +222,7 @@ def test_alert_stream_equals_batch_on_closed_windows(spark, split_small, sf0001)
 @pytest.mark.parametrize("job", [
     streams.streaming_window_metrics,
     streams.streaming_daily_feed_kpis,
+    streams.streaming_ingest_feed,
 ])
 def test_waiting_files_are_taken_in_one_batch(spark, split_small, job, tmp_path):
     job(spark, split_small, str(tmp_path))
