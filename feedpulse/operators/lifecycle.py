@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import event_date, is_like, is_view, ratio
 from feedpulse.operators.calendar import calendar, day_span
-from feedpulse.operators.common import with_row
+from feedpulse.operators.common import tasks_for, with_row
 
 
 def week_of(time: str | Column = "time") -> Column:
@@ -138,7 +138,7 @@ def log_quality(logs: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
     span = day_span(*[rows for rows, _ in logs.values()])
     found = None
     for name, (rows, valid) in logs.items():
-        copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+        copies = rows.repartition(tasks_for(rows), *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
         one = copies.groupBy(event_date().alias("date")).agg(
             F.sum("_n").alias("row_count"), F.sum(F.col("_n") - 1).alias("repeated"),
             F.sum(F.when(~valid, F.col("_n"))).alias("rejected"),

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from feedpulse.operators import behaviour
+from feedpulse.operators import behaviour, lifecycle
 
 ROWS, TASKS = 1_600_000, 4
 
@@ -27,3 +27,9 @@ def test_visits(spark):
     log = made_up_log(spark)
     found = shuffled_to(behaviour.sessions(log, log.limit(0)), "user_id")
     assert found == [TASKS, TASKS]
+
+
+def test_log_quality(spark):
+    log = made_up_log(spark, "receiver_id", *[F.lit(1).alias(c) for c in ("source", "country", "city", "gender", "age")])
+    found = shuffled_to(lifecycle.log_quality({"messages": (log, F.col("receiver_id").isNotNull())}), "receiver_id")
+    assert found == [TASKS]
