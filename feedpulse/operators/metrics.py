@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import event_date, in_period, is_like, is_view, ratio
 from feedpulse.operators.calendar import campaign_days, day_span, fill_days
-from feedpulse.operators.common import with_row
+from feedpulse.operators.common import tasks_for, with_row
 
 
 def daily_feed_kpis(feed: DataFrame, start=None, end=None,
@@ -194,36 +194,29 @@ def user_day_feed(feed: DataFrame, start=None, end=None) -> DataFrame:
                      F.count_if(is_like()).alias("likes")))
 
 
-def message_pairs(messages: DataFrame, start=None, end=None) -> DataFrame:
-    """Rows per (day, sender, receiver); the receiver may be null.
-
-    Distinct counterparts then become plain counts of pairs, so sent and
-    received measures come from one shuffle instead of two distinct counts.
-    """
-    return (in_period(messages, start, end)
-                    .groupBy(event_date().alias("event_date"), "user_id", "receiver_id")
-                    .agg(F.count(F.lit(1)).alias("_rows")))
-
-
 def user_day_messages(messages: DataFrame, start=None, end=None) -> DataFrame:
     """Per user and day, for senders and receivers alike: messages_sent,
     users_sent (distinct receivers), messages_received, users_received
-    (distinct senders). Missing sides are 0; a self-message counts twice."""
-    pairs = message_pairs(messages, start, end)
-    sent = pairs.groupBy("event_date", "user_id").agg(
-        F.coalesce(F.sum(F.when(F.col("receiver_id").isNotNull(), F.col("_rows"))),
-                   F.lit(0)).alias("messages_sent"),
-        F.count("receiver_id").alias("users_sent"),
-        F.lit(0).cast("bigint").alias("messages_received"),
-        F.lit(0).cast("bigint").alias("users_received"))
-    received = (pairs.where(F.col("receiver_id").isNotNull())
-                     .groupBy("event_date", F.col("receiver_id").alias("user_id"))
-                     .agg(F.lit(0).cast("bigint").alias("messages_sent"),
-                          F.lit(0).cast("bigint").alias("users_sent"),
-                          F.sum("_rows").alias("messages_received"),
-                          F.count(F.lit(1)).alias("users_received")))
+    (distinct senders). Missing sides are 0; a self-message counts twice.
+
+    Rows are first reduced to one per day, sender and receiver, so distinct
+    counterparts become plain counts and nobody brings more rows to a task
+    than they have counterparts. Each pair then counts for both its ends.
+    """
+    rows = in_period(messages, start, end).select(event_date().alias("event_date"), "user_id", "receiver_id")
+    tasks, pair = tasks_for(rows), ["event_date", "user_id", "receiver_id"]
+    pairs = rows.repartition(tasks, *pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("_rows"))
     measures = ["messages_sent", "users_sent", "messages_received", "users_received"]
-    return (sent.unionByName(received)
+    known, none = F.col("receiver_id").isNotNull(), F.lit(0).cast("bigint")
+
+    def side(user: str, counts: list) -> Column:
+        return F.struct(F.col(user).alias("user_id"), *[c.alias(m) for c, m in zip(counts, measures)])
+
+    count, one = F.when(known, F.col("_rows")).otherwise(none), known.cast("bigint")
+    sender, receiver = side("user_id", [count, one, none, none]), side("receiver_id", [none, none, count, one])
+    # a message without a receiver has its sender's side only
+    ends = pairs.select("event_date", F.explode(F.when(known, F.array(sender, receiver)).otherwise(F.array(sender))).alias("_end"))
+    return (ends.select("event_date", "_end.*").repartition(tasks, "event_date", "user_id")
                 .groupBy("event_date", "user_id")
                 .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
 

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from feedpulse.operators import behaviour, lifecycle
+from feedpulse.operators import behaviour, lifecycle, metrics
 
 ROWS, TASKS = 1_600_000, 4
 
@@ -33,3 +33,9 @@ def test_log_quality(spark):
     log = made_up_log(spark, "receiver_id", *[F.lit(1).alias(c) for c in ("source", "country", "city", "gender", "age")])
     found = shuffled_to(lifecycle.log_quality({"messages": (log, F.col("receiver_id").isNotNull())}), "receiver_id")
     assert found == [TASKS]
+
+
+def test_user_days_of_messages(spark):
+    days = metrics.user_day_messages(made_up_log(spark, "receiver_id"))
+    assert shuffled_to(days, "user_id") == [TASKS, TASKS]
+    assert days.selectExpr("sum(messages_sent)", "sum(users_received)").first()[:] == (ROWS, ROWS)
