@@ -76,7 +76,7 @@ def streaming_window_metrics(spark: SparkSession, folder: str, work_dir: str | N
 
 
 def alert_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
-                 alpha: float = 1.0, max_files: int = 1) -> DataFrame:
+                 alpha: float = 1.0, max_files: int | None = None) -> DataFrame:
     """Sigma alerts on every closed 15-minute window of both streams."""
     base = _work(spark, work_dir, "alert_stream")
     table = os.path.join(base, "alerts")

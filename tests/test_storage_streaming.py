@@ -221,6 +221,7 @@ def test_alert_stream_equals_batch_on_closed_windows(spark, split_small, sf0001)
 
 @pytest.mark.parametrize("job", [
     streams.streaming_window_metrics,
+    streams.alert_stream,
     streams.streaming_daily_feed_kpis,
     streams.streaming_ingest_feed,
 ])
